@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in this library.  They are applied by
@@ -27,7 +29,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Lineage is cut with reliable checkpoints, which must live on storage every
     executor can reach.  The folder comes from ``spark.checkpoint.dir`` (or a
-    folder already set on the context); nothing is invented here.
+    folder already set on the context).  Only a ``local`` master, where the
+    one machine is the whole cluster, gets a fresh local folder when neither
+    is set; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="cinestar-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

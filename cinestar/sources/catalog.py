@@ -31,17 +31,18 @@ def table_location(spark: SparkSession, namespace: str, name: str,
     return f"{base.rstrip('/')}/{namespace}.db/{name}"
 
 
-def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = None) -> DataFrame:
+def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = None,
+            append: bool = False) -> DataFrame:
     """Write ``df`` as table ``namespace.name``, creating the namespace if missing.
 
-    The data folder is overwritten whole, then the catalog entry is (re)created
-    over it, so the table always holds exactly the last published rows.
-    Returns the published table.
+    The data folder is overwritten whole (or, with ``append``, added to), then
+    the catalog entry is (re)created over it, so the table always holds
+    exactly the published rows.  Returns the published table.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     location = table_location(spark, namespace, name, base_dir)
-    df.write.mode("overwrite").parquet(location)
+    df.write.mode("append" if append else "overwrite").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(namespace, name)}")
     spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
     return spark.table(_quoted(namespace, name))

@@ -40,30 +40,39 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TOO_LONG, BAD_VALUE, FIELD_COUNT = "too_long", "bad_value", "field_count"
 
 
-def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
+def read_staged_files(spark: SparkSession, path: str, whole_folders: bool = False) -> DataFrame:
     """Read staged text files (plain or gzip) into ``(file, line_no, line)`` rows.
 
+    ``path`` is a file, a folder of files, or a folder of folders.  By
+    default each file is one staged file, named by its file name.  With
+    ``whole_folders`` each folder is one staged file, named by the folder,
+    whose lines run through its part files in name order; this reads folders
+    written by Spark (``write_tsv``), where only the first part holds the
+    header.
+
     Line numbers come from the scan itself: each split of a file is read in
     order, so ``monotonically_increasing_id`` counts lines within a split.
     The scan is checkpointed once so that those ids are fixed; per-split line
-    counts (one row per split, broadcast) then give each split's first line
-    number.  ``file`` is the file name without its folder.
+    counts (one row per split, broadcast) then give each split's first line.
     """
     checkpoint_dir(spark)
-    scan = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-        F.col("value").alias("line"),
-    ).checkpoint(eager=True)
-    splits = scan.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),
-                                                 F.count(F.lit(1)).alias("_n"))
+    path_parts = F.split(F.col("_metadata.file_path"), "/")
+    name = F.element_at(path_parts, -2) if whole_folders else F.col("_metadata.file_name")
+    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(
+                F.col("_metadata.file_path").alias("_path"),
+                name.alias("file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_mid"),
+                F.col("value").alias("line"),
+            ).checkpoint(eager=True))
+    splits = scan.groupBy("file", "_path", "_block").agg(F.min("_mid").alias("_first"),
+                                                         F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_path", "_block").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_block", "_first",
-        F.coalesce(F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
     return scan.join(F.broadcast(offsets), ["_path", "_block"]).select(
         "file",
@@ -108,7 +117,10 @@ def _parse(field: Field, value: Column):
 
 
 def check_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Judge every data line of ``table``'s files against its layout.
+    """Judge every data line of ``lines`` against the layout of ``table``.
+
+    ``lines`` are the staged lines of that table's files (see
+    ``lines_of_table``); line 1 of every file is skipped as its header.
 
     Returns ``file, line_no, line, loaded, kind, column, position, character``
     followed by the typed staging columns (NULL on rejected lines).  ``kind``
@@ -130,7 +142,7 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
             F.lit(field.name).alias("column"),
             fault.alias("kind"))))
     first = F.coalesce(*faults)
-    data = lines_of_table(lines, table).where(F.col("line_no") != 1).select(
+    data = lines.where(F.col("line_no") != 1).select(
         "file", F.col("line_no").cast("long").alias("line_no"), "line",
         count_ok.alias("_count_ok"), first.alias("_first"), *typed)
     ok, fault = F.col("_count_ok"), F.col("_first")
@@ -203,7 +215,7 @@ def check_all(lines: DataFrame) -> DataFrame:
     """``check_lines`` for every staging table: file, line_no, line, loaded, kind, column, position, character, table_name."""
     parts = []
     for table in FILE_KINDS.values():
-        parts.append(check_lines(lines, table).select(
+        parts.append(check_lines(lines_of_table(lines, table), table).select(
             "file", "line_no", "line", "loaded", "kind", "column", "position", "character",
             F.lit(table).alias("table_name")))
     out = parts[0]
@@ -214,7 +226,7 @@ def check_all(lines: DataFrame) -> DataFrame:
 
 def load_report_all(lines: DataFrame) -> DataFrame:
     """``load_report`` for every staged file of every kind."""
-    parts = [load_report(check_lines(lines, t), t) for t in FILE_KINDS.values()]
+    parts = [load_report(check_lines(lines_of_table(lines, t), t), t) for t in FILE_KINDS.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
