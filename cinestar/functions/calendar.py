@@ -109,8 +109,9 @@ def seconds_of_day(ts: Column) -> Column:
 
 
 def month_abbrev(d: Column) -> Column:
-    """English three-letter month of a date (zone-free)."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(d))
+    """English three-letter month of a date (zone-free); NULL stays NULL."""
+    return F.when(d.isNotNull(),
+                  F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(d)))
 
 
 def timestamp_text(ts: Column) -> Column:
