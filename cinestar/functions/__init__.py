@@ -1,29 +1,31 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and column-adding helpers shared by the operators."""
 
 from cinestar.functions.draws import draw_hex, draw_slot, uniform_int
 from cinestar.functions.calendar import (
-    impute_date,
-    impute_date_parts,
-    impute_time_parts,
-    impute_time_text,
-    impute_timestamp,
-    time_text,
-    seconds_of_day,
+    days_in_month,
     month_abbrev,
+    seconds_of_day,
+    time_parts,
+    time_text,
     timestamp_text,
+    with_imputed_date,
+    with_imputed_time_text,
+    with_imputed_timestamp,
+    year_window,
 )
 
 __all__ = [
     "draw_hex",
     "draw_slot",
     "uniform_int",
-    "impute_date",
-    "impute_date_parts",
-    "impute_time_parts",
-    "impute_time_text",
-    "impute_timestamp",
-    "time_text",
-    "seconds_of_day",
+    "days_in_month",
     "month_abbrev",
+    "seconds_of_day",
+    "time_parts",
+    "time_text",
     "timestamp_text",
+    "with_imputed_date",
+    "with_imputed_time_text",
+    "with_imputed_timestamp",
+    "year_window",
 ]

@@ -20,6 +20,18 @@ def _as_col(part) -> Column:
     return F.lit(str(part))
 
 
+def draw_hex_sql(seed: int, key_sql: str, purpose: str) -> str:
+    """SQL form of ``draw_hex(seed, key, purpose)`` for a key given as SQL."""
+    return f"md5(concat_ws('|', '{int(seed)}', CAST({key_sql} AS STRING), '{purpose}'))"
+
+
+def draw_slot_sql(hex_sql: str, slot: int) -> str:
+    """SQL form of ``draw_slot``."""
+    if not 0 <= slot <= 3:
+        raise ValueError("an MD5 digest holds four 32-bit slots (0..3)")
+    return f"CAST(conv(substring({hex_sql}, {1 + 8 * slot}, 8), 16, 10) AS BIGINT)"
+
+
 def draw_hex(seed: int, *parts) -> Column:
     """Hex MD5 digest of ``seed|part1|part2...`` (parts are columns or literals)."""
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *[_as_col(p) for p in parts]))

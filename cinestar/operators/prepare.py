@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.functions.calendar import (
-    impute_date,
-    impute_time_text,
-    impute_timestamp,
+    with_imputed_date,
+    with_imputed_time_text,
+    with_imputed_timestamp,
 )
 from cinestar.functions.draws import draw_hex, draw_slot, uniform_int
 
 DEFAULT_SEED = 42
 DEFAULT_AS_OF_YEAR = 2024
 # Individual ratings are stamped in a window that opens in this year (and is
-# then clamped to the last ten years by ``impute_timestamp``).
+# then clamped to the last ten years by ``with_imputed_timestamp``).
 RATING_WINDOW_START = 2004
 MIN_RATINGS, MAX_RATINGS = 5, 10
 MAX_RATING = 10
@@ -52,28 +52,26 @@ def year_to_date(titles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
     The same draw as ``enrich_titles`` uses for ``startDate``.
     """
-    return titles.where(F.col("startYear").isNotNull()).select(
-        "tconst",
-        F.col("startYear").cast("long").alias("start_year"),
-        impute_date(F.col("startYear"), seed, F.col("tconst"), "start_date").alias("start_date"),
-    )
+    base = titles.where(F.col("startYear").isNotNull()).select(
+        "tconst", F.col("startYear").cast("long").alias("start_year"))
+    return with_imputed_date(base, "start_date", "start_year", seed, "tconst", "start_date")
 
 
 def impute_time_of_day(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform whole-second time of day per row, keyed by ``tconst``."""
-    return rows.select("tconst", impute_time_text(seed, F.col("tconst"), "time_of_day").alias("time_of_day"))
+    return with_imputed_time_text(rows.select("tconst"), "time_of_day", seed, "tconst",
+                                  "time_of_day")
 
 
 def bounded_timestamp(titles: DataFrame, seed: int = DEFAULT_SEED,
                       as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Imputed last-update timestamp of every title with a start year."""
-    return titles.where(F.col("startYear").isNotNull()).select(
+    base = titles.where(F.col("startYear").isNotNull()).select(
         "tconst",
         F.col("startYear").cast("long").alias("start_year"),
-        F.col("endYear").cast("long").alias("end_year"),
-        impute_timestamp(F.col("startYear"), F.col("endYear"), seed, F.col("tconst"),
-                         as_of_year, "last_update").alias("last_update"),
-    )
+        F.col("endYear").cast("long").alias("end_year"))
+    return with_imputed_timestamp(base, "last_update", "start_year", "end_year",
+                                  seed, "tconst", as_of_year, "last_update")
 
 
 def enrich_titles(titles: DataFrame, seed: int = DEFAULT_SEED,
@@ -81,19 +79,18 @@ def enrich_titles(titles: DataFrame, seed: int = DEFAULT_SEED,
     """Raw nine-column titles -> prepared ten-column titles.
 
     Drops rows failing the year filter, turns start and end years into dates
-    (a NULL end year stays NULL) and adds ``lastUpdate``.  One filter and one
-    projection: the plan stays inside a single codegen stage.
+    (a NULL end year stays NULL) and adds ``lastUpdate``.  One filter and a
+    few narrow projections: no shuffle.
     """
-    key = F.col("tconst")
-    return filter_valid_years(titles).select(
-        "tconst", "titleType", "primaryTitle", "originalTitle", "isAdult",
-        impute_date(F.col("startYear"), seed, key, "start_date").alias("startDate"),
-        impute_date(F.col("endYear"), seed, key, "end_date").alias("endDate"),
-        F.col("runtimeMinutes").cast("long").alias("runtimeMinutes"),
-        "genres",
-        impute_timestamp(F.col("startYear"), F.col("endYear"), seed, key,
-                         as_of_year, "last_update").alias("lastUpdate"),
-    )
+    kept = filter_valid_years(titles).select(*RAW_TITLE_COLUMNS)
+    dated = with_imputed_date(kept, "startDate", "startYear", seed, "tconst", "start_date")
+    dated = with_imputed_date(dated, "endDate", "endYear", seed, "tconst", "end_date")
+    stamped = with_imputed_timestamp(dated, "lastUpdate", "startYear", "endYear",
+                                     seed, "tconst", as_of_year, "last_update")
+    return stamped.select(
+        "tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startDate",
+        "endDate", F.col("runtimeMinutes").cast("long").alias("runtimeMinutes"), "genres",
+        "lastUpdate")
 
 
 def mean_in_tenths(mean: Column) -> Column:
@@ -116,57 +113,60 @@ def expand_ratings(means: DataFrame, seed: int = DEFAULT_SEED,
     row holding it unchanged.  ``numVotes`` is ignored.
 
     Every row is stamped with a timestamp in the window that opens in 2004
-    (``impute_timestamp``), drawn from the title id and the row index.
+    (``with_imputed_timestamp``), drawn from the title id and the row index.
+    The expansion is a narrow ``explode``: at most ten rows per input row.
     """
     tconst = F.col("tconst")
-    tenths = mean_in_tenths(F.col("averageRating"))
+    tenths = F.col("_tenths")
     choices = F.filter(
         F.sequence(F.lit(MIN_RATINGS), F.lit(MAX_RATINGS)),
-        lambda n: (F.lit(0) + n * tenths) % 10 == 0,
+        lambda n: (n * tenths) % 10 == 0,
     )
     pick = draw_slot(draw_hex(seed, tconst, "rating_count"), 0)
-    count = F.when(
-        tenths.isNotNull(),
-        F.element_at(choices, (pick % F.size(choices) + 1).cast("int")),
-    ).otherwise(F.lit(1))
-
-    sized = means.select(
-        tconst,
-        F.col("averageRating").alias("_mean"),
-        tenths.alias("_tenths"),
-        count.cast("long").alias("_n"),
-    ).withColumn("_sum", F.col("_tenths") * F.col("_n") / 10)
-
+    sized = (
+        means.select(tconst, F.col("averageRating").alias("_mean"))
+        .withColumn("_tenths", mean_in_tenths(F.col("_mean")))
+        .withColumn("_n", F.when(
+            tenths.isNotNull(),
+            F.element_at(choices, (pick % F.size(choices) + 1).cast("int")),
+        ).otherwise(F.lit(1)).cast("long"))
+        .withColumn("_sum", (tenths * F.col("_n") / 10).cast("long"))
+    )
+    n, s = F.col("_n"), F.col("_sum")
     rows = sized.select(
         "tconst", "_mean", "_tenths", "_n",
-        F.col("_sum").cast("long").alias("_sum"),
-        F.posexplode(F.sequence(F.lit(0), (F.col("_n") - 1).cast("int"))).alias("_i", "_unused"),
-    ).drop("_unused")
+        F.floor(s / n).cast("long").alias("_q"),
+        (s - F.floor(s / n).cast("long") * n).alias("_r"),
+        F.posexplode(F.sequence(F.lit(0), (n - 1).cast("int"))).alias("_i", "_unused"),
+    ).drop("_unused").withColumn("_i", F.col("_i").cast("long"))
 
-    n, s, i = F.col("_n"), F.col("_sum"), F.col("_i").cast("long")
-    q, r = F.floor(s / n).cast("long"), s - F.floor(s / n).cast("long") * n
+    q, r, i = F.col("_q"), F.col("_r"), F.col("_i")
 
     def base(idx: Column) -> Column:
         return q + F.when(idx < r, F.lit(1)).otherwise(F.lit(0))
 
     j = F.floor(i / 2).cast("long")
-    a, b = base(2 * j), base(2 * j + 1)
-    shift = uniform_int(
-        draw_slot(draw_hex(seed, F.concat_ws("|", tconst, j.cast("string")), "rating_pair"), 0),
-        F.lit(0),
-        F.least(F.lit(MAX_RATING) - a, b),
-    )
-    paired = 2 * j + 1 < n
+    paired = rows.withColumns({
+        "_a": base(2 * j),
+        "_b": base(2 * j + 1),
+        "_paired": 2 * j + 1 < n,
+        "_pair_draw": draw_slot(
+            draw_hex(seed, F.concat_ws("|", tconst, j.cast("string")), "rating_pair"), 0),
+    })
+    a, b = F.col("_a"), F.col("_b")
+    shift = uniform_int(F.col("_pair_draw"), F.lit(0), F.least(F.lit(MAX_RATING) - a, b))
     value = (
-        F.when(~paired, base(i))
+        F.when(~F.col("_paired"), base(i))
         .when(i % 2 == 0, a + shift)
         .otherwise(b - shift)
     )
-    rating = F.when(F.col("_tenths").isNull(), F.col("_mean")).otherwise(value.cast("double"))
-    row_key = F.concat_ws("|", tconst, i.cast("string"))
-    stamp = impute_timestamp(F.lit(RATING_WINDOW_START), F.lit(None).cast("long"), seed,
-                             row_key, as_of_year, "rating")
-    return rows.select(tconst, rating.alias("rating"), stamp.alias("timestamp"))
+    rated = paired.withColumn(
+        "rating", F.when(tenths.isNull(), F.col("_mean")).otherwise(value.cast("double")))
+    stamped = with_imputed_timestamp(
+        rated.select("tconst", "_i", "rating"), "timestamp", str(RATING_WINDOW_START),
+        "CAST(NULL AS BIGINT)", seed, "concat_ws('|', tconst, CAST(_i AS STRING))", as_of_year,
+        "rating")
+    return stamped.select("tconst", "rating", "timestamp")
 
 
 def prep_counts(raw_titles: DataFrame, means: DataFrame) -> DataFrame:

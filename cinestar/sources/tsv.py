@@ -96,26 +96,60 @@ def scan_tsv(lines: DataFrame) -> DataFrame:
         "file", F.col("line_no").cast("long").alias("line_no"), fields.alias("fields"))
 
 
-def _parse(field: Field, value: Column):
-    """(typed value, fault kind or NULL) for one field's text (NULL when absent)."""
+def _sql_text(value: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _parse_sql(field: Field, v: str) -> str:
+    """SQL of the typed value of one field's text ``v`` (NULL when it does not convert)."""
     if field.kind == TEXT:
-        fault = F.when(F.length(value) > field.limit, F.lit(TOO_LONG)) if field.limit else F.lit(None)
-        return value, fault.cast("string")
+        return v
     if field.kind == BOOLEAN:
-        low = F.lower(value)
-        parsed = F.when(low.isin("1", "true"), F.lit(True)).when(low.isin("0", "false"), F.lit(False))
-    elif field.kind == BIGINT:
-        parsed = F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
-    elif field.kind == DOUBLE:
-        parsed = F.when(value.rlike(_DECIMAL), value.try_cast("double"))
-    elif field.kind == DATE:
-        parsed = F.when(value.rlike(_DATE), value.try_cast("date"))
-    elif field.kind == TIMESTAMP:
-        parsed = F.when(value.rlike(_TIMESTAMP), value.try_cast("timestamp_ntz"))
-    else:
-        raise ValueError(field.kind)
-    fault = F.when(value.isNotNull() & parsed.isNull(), F.lit(BAD_VALUE))
-    return parsed.cast(field.spark_type), fault
+        return (f"CASE WHEN lower({v}) IN ('1', 'true') THEN true "
+                f"WHEN lower({v}) IN ('0', 'false') THEN false END")
+    pattern = {BIGINT: _INTEGER, DOUBLE: _DECIMAL, DATE: _DATE, TIMESTAMP: _TIMESTAMP}[field.kind]
+    return f"CASE WHEN {v} RLIKE {_sql_text(pattern)} THEN try_cast({v} AS {field.spark_type}) END"
+
+
+def _fault_sql(field: Field, v: str, t: str) -> str:
+    """SQL of the fault kind of one field (NULL when it is fine); ``t`` is its typed value."""
+    if field.kind == TEXT:
+        if not field.limit:
+            return "CAST(NULL AS STRING)"
+        return f"CASE WHEN length({v}) > {field.limit} THEN '{TOO_LONG}' END"
+    return f"CASE WHEN {v} IS NOT NULL AND {t} IS NULL THEN '{BAD_VALUE}' END"
+
+
+_MAX_FIELDS = max(len(layout) for layout in LAYOUTS.values())
+
+
+def _with_values(lines: DataFrame, count: int) -> DataFrame:
+    """Data lines with ``_f`` (raw split fields), ``_nf`` and ``_v1.._v<count>`` (NULL for \\N or empty)."""
+    keep = [f"`{c}`" for c in lines.columns if c != "line_no"]
+    split = lines.where(F.col("line_no") != 1).selectExpr(
+        *keep, "CAST(line_no AS BIGINT) AS line_no", "split(line, '\\t', -1) AS _f")
+    values = [f"CASE WHEN get(_f, {i}) NOT IN ({_sql_text(NULL_MARK)}, '') THEN get(_f, {i}) END AS _v{i + 1}"
+              for i in range(count)]
+    return split.selectExpr("*", "size(_f) AS _nf", *values)
+
+
+def _first_fault_sql(faults: list[str], names: list[str]) -> str:
+    """SQL of the first fault in field order as a struct (position, column, kind)."""
+    parts = [f"CASE WHEN {e} IS NOT NULL THEN named_struct('position', CAST({i + 1} AS BIGINT), "
+             f"'column', {n}, 'kind', {e}) END" for i, (e, n) in enumerate(zip(faults, names))]
+    return f"coalesce({', '.join(parts)})"
+
+
+_VERDICT = [
+    "_count_ok AND _first IS NULL AS loaded",
+    f"CASE WHEN NOT _count_ok THEN '{FIELD_COUNT}' ELSE _first.kind END AS kind",
+    "CASE WHEN _count_ok THEN _first.column END AS column",
+    "CASE WHEN _count_ok THEN _first.position END AS position",
+    "CASE WHEN NOT _count_ok OR _first IS NULL THEN NULL WHEN _first.position = 1 THEN CAST(1 AS BIGINT) "
+    "ELSE CAST(length(array_join(slice(_f, 1, CAST(_first.position - 1 AS INT)), '\\t')) + 2 AS BIGINT) "
+    "END AS character",
+]
 
 
 def check_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -123,45 +157,69 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
 
     ``lines`` are the staged lines of that table's files (see
     ``lines_of_table``); line 1 of every file is skipped as its header.
-
     Returns ``file, line_no, line, loaded, kind, column, position, character``
     followed by the typed staging columns (NULL on rejected lines).  ``kind``
     is ``field_count``, ``too_long`` or ``bad_value`` for the first fault in
     field order; ``column`` and ``position`` (1-based) name the failing field
     and ``character`` is the 1-based offset where it starts in the line.
+
+    The work is staged in narrow projections (split once, one value column
+    per field, then typed values and faults, then the verdict), so every
+    field is parsed once.
     """
     layout = LAYOUTS[table]
-    raw = F.split(F.col("line"), "\t", -1)
-    count_ok = F.size(raw) == len(layout)
-    typed, faults = [], []
-    for idx, field in enumerate(layout):
-        text = F.get(raw, idx)
-        value = F.when((text != F.lit(NULL_MARK)) & (text != F.lit("")), text)
-        parsed, fault = _parse(field, value)
-        typed.append(parsed.alias(field.name))
-        faults.append(F.when(fault.isNotNull(), F.struct(
-            F.lit(idx + 1).cast("long").alias("position"),
-            F.lit(field.name).alias("column"),
-            fault.alias("kind"))))
-    first = F.coalesce(*faults)
-    data = lines.where(F.col("line_no") != 1).select(
-        "file", F.col("line_no").cast("long").alias("line_no"), "line",
-        count_ok.alias("_count_ok"), first.alias("_first"), *typed)
-    ok, fault = F.col("_count_ok"), F.col("_first")
-    position = F.when(ok, fault["position"])
-    character = F.when(position == 1, F.lit(1).cast("long")).otherwise(
-        F.length(F.array_join(F.slice(raw, F.lit(1), (position - 1).cast("int")), "\t")) + 2
-    ).cast("long")
-    loaded = ok & fault.isNull()
-    return data.select(
-        "file", "line_no", "line",
-        loaded.alias("loaded"),
-        F.when(~ok, F.lit(FIELD_COUNT)).otherwise(fault["kind"]).alias("kind"),
-        F.when(ok, fault["column"]).alias("column"),
-        position.alias("position"),
-        F.when(position.isNotNull(), character).alias("character"),
-        *[F.when(loaded, F.col(f.name)).alias(f.name) for f in layout],
-    )
+    n = len(layout)
+    values = _with_values(lines.select("file", "line_no", "line"), n)
+    typed = values.selectExpr(
+        "file", "line_no", "line", "_f", "_nf", *[f"_v{i + 1}" for i in range(n)],
+        *[f"{_parse_sql(f, f'_v{i + 1}')} AS _t{i + 1}" for i, f in enumerate(layout)])
+    faults = [f"_e{i + 1}" for i in range(n)]
+    judged = typed.selectExpr(
+        "file", "line_no", "line", "_f", *[f"_t{i + 1}" for i in range(n)],
+        f"_nf = {n} AS _count_ok",
+        *[f"{_fault_sql(f, f'_v{i + 1}', f'_t{i + 1}')} AS _e{i + 1}" for i, f in enumerate(layout)])
+    first = judged.selectExpr(
+        "file", "line_no", "line", "_f", "_count_ok", *[f"_t{i + 1}" for i in range(n)],
+        f"{_first_fault_sql(faults, [_sql_text(f.name) for f in layout])} AS _first")
+    verdict = first.selectExpr("file", "line_no", "line", *[f"_t{i + 1}" for i in range(n)], *_VERDICT)
+    return verdict.selectExpr(
+        "file", "line_no", "line", "loaded", "kind", "column", "position", "character",
+        *[f"CASE WHEN loaded THEN _t{i + 1} END AS `{f.name}`" for i, f in enumerate(layout)])
+
+
+def judge_all(lines: DataFrame) -> DataFrame:
+    """Judge the lines of every staged file kind in one pass.
+
+    Returns ``file, line_no, line, table_name, loaded, kind, column, position,
+    character`` for the data lines of files of a known kind.  The layout of
+    each line is chosen by its file kind, so the staged lines are scanned
+    once whatever the number of kinds.
+    """
+    kind_of = "CASE " + " ".join(
+        f"WHEN startswith(file, {_sql_text(prefix)}) THEN '{table}'"
+        for prefix, table in FILE_KINDS.items()) + " END"
+    known = lines.selectExpr("file", "line_no", "line", f"{kind_of} AS table_name").where(
+        F.col("table_name").isNotNull())
+    values = _with_values(known, _MAX_FIELDS)
+    faults, names = [], []
+    for i in range(_MAX_FIELDS):
+        fault_cases, name_cases = [], []
+        for t, layout in LAYOUTS.items():
+            if i < len(layout):
+                field, v = layout[i], f"_v{i + 1}"
+                fault_cases.append(
+                    f"WHEN '{t}' THEN {_fault_sql(field, v, '(' + _parse_sql(field, v) + ')')}")
+                name_cases.append(f"WHEN '{t}' THEN {_sql_text(field.name)}")
+        faults.append(f"CASE table_name {' '.join(fault_cases)} END AS _e{i + 1}")
+        names.append(f"CASE table_name {' '.join(name_cases)} END")
+    expected = "CASE table_name " + " ".join(
+        f"WHEN '{t}' THEN {len(layout)}" for t, layout in LAYOUTS.items()) + " END"
+    judged = values.selectExpr("file", "line_no", "line", "table_name", "_f",
+                               f"_nf = {expected} AS _count_ok", *faults)
+    first = judged.selectExpr(
+        "file", "line_no", "line", "table_name", "_f", "_count_ok",
+        f"{_first_fault_sql([f'_e{i + 1}' for i in range(_MAX_FIELDS)], names)} AS _first")
+    return first.selectExpr("file", "line_no", "line", "table_name", *_VERDICT)
 
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
@@ -175,7 +233,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
         "file", "line_no", "line", "kind", "column", "position")
 
 
-def _first_error_message(table: str) -> Column:
+def _first_error_message() -> Column:
     kind, col = F.col("_e.kind"), F.col("_e.column")
     return (
         F.when(kind == FIELD_COUNT, F.lit(
@@ -186,18 +244,25 @@ def _first_error_message(table: str) -> Column:
     )
 
 
-def load_report(checked: DataFrame, table: str) -> DataFrame:
-    """Per file: status, lines parsed and loaded, errors, and the first error's place."""
+def load_report(checked: DataFrame, table: str | None = None) -> DataFrame:
+    """Per file: status, lines parsed and loaded, errors, and the first error's place.
+
+    ``checked`` are judged lines of one table (named by ``table``) or of
+    several, carrying ``table_name``.  One small aggregate: a row per file.
+    """
+    if table is not None:
+        checked = checked.withColumn("table_name", F.lit(table))
     first_error = F.min(F.when(~F.col("loaded"), F.struct(
         "line_no", "kind", "column", "position", "character")))
-    g = checked.groupBy("file").agg(
+    g = checked.groupBy("file", "table_name").agg(
         F.count(F.lit(1)).alias("rows_parsed"),
         F.count_if(F.col("loaded")).alias("rows_loaded"),
         first_error.alias("_e"),
     )
     errors = F.col("rows_parsed") - F.col("rows_loaded")
     column_name = F.when(F.col("_e.column").isNotNull(), F.format_string(
-        '"%s"["%s":%d]', F.lit(table.upper()), F.upper(F.col("_e.column")), F.col("_e.position")))
+        '"%s"["%s":%d]', F.upper(F.col("table_name")), F.upper(F.col("_e.column")),
+        F.col("_e.position")))
     return g.select(
         "file",
         F.when(errors == 0, F.lit("LOADED"))
@@ -206,7 +271,7 @@ def load_report(checked: DataFrame, table: str) -> DataFrame:
         F.col("rows_parsed").cast("long").alias("rows_parsed"),
         F.col("rows_loaded").cast("long").alias("rows_loaded"),
         errors.cast("long").alias("errors_seen"),
-        F.when(F.col("_e").isNotNull(), _first_error_message(table)).alias("first_error"),
+        F.when(F.col("_e").isNotNull(), _first_error_message()).alias("first_error"),
         F.col("_e.line_no").alias("first_error_line"),
         F.col("_e.character").alias("first_error_character"),
         column_name.alias("first_error_column_name"),
@@ -214,25 +279,13 @@ def load_report(checked: DataFrame, table: str) -> DataFrame:
 
 
 def check_all(lines: DataFrame) -> DataFrame:
-    """``check_lines`` for every staging table: file, line_no, line, loaded, kind, column, position, character, table_name."""
-    parts = []
-    for table in FILE_KINDS.values():
-        parts.append(check_lines(lines_of_table(lines, table), table).select(
-            "file", "line_no", "line", "loaded", "kind", "column", "position", "character",
-            F.lit(table).alias("table_name")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Verdict for every data line of every staged file kind (``judge_all``)."""
+    return judge_all(lines)
 
 
 def load_report_all(lines: DataFrame) -> DataFrame:
-    """``load_report`` for every staged file of every kind."""
-    parts = [load_report(check_lines(lines_of_table(lines, t), t), t) for t in FILE_KINDS.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``load_report`` for every staged file of every kind, from one pass over the lines."""
+    return load_report(judge_all(lines))
 
 
 def tsv_lines(df: DataFrame) -> DataFrame:
