@@ -49,7 +49,7 @@ def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = Non
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(f"`{namespace}`.`{name}`")
 
 
 def drop_tables(spark: SparkSession, namespace: str, names: list[str]) -> None:
