@@ -33,7 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.functions.calendar import seconds_of_day
-from cinestar.operators.star import credit_counts, known_for_pairs, title_rows
+from cinestar.operators.joins import lookup_join
+from cinestar.operators.star import credit_counts, known_for_pairs, known_for_pieces, title_rows
 
 MOVIE, SERIES, EPISODE = "movie", "tvSeries", "tvEpisode"
 
@@ -47,12 +48,15 @@ class DashboardInputs:
     minute_facts: hour, minute, fact_rows, rated
     people:       nconst, primaryName, primaryProfession, tconst (known-for pairs)
     aliases:      tconst, title, region (one row per alias row)
+    people_heat:  a cheap frame with the key distribution of ``people.tconst``,
+                  used to find hot titles before joining people to titles
     """
 
     title_facts: DataFrame
     minute_facts: DataFrame
     people: DataFrame
     aliases: DataFrame
+    people_heat: DataFrame | None = None
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -118,11 +122,13 @@ def inputs_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFra
                         akas: DataFrame | None = None) -> DashboardInputs:
     """Dashboard inputs computed directly from (prepared) staging tables."""
     title_facts, minute_facts = title_facts_from_staging(titles, episodes, ratings, principals)
-    people = (known_for_pairs(names, "primaryName", "primaryProfession")
-              if names is not None else None)
+    people = heat = None
+    if names is not None:
+        people = known_for_pairs(names, "primaryName", "primaryProfession")
+        heat = known_for_pieces(names)
     aliases = (akas.select(F.col("titleId").alias("tconst"), "title", "region")
                if akas is not None else None)
-    return DashboardInputs(title_facts, minute_facts, people, aliases)
+    return DashboardInputs(title_facts, minute_facts, people, aliases, heat)
 
 
 def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
@@ -157,7 +163,8 @@ def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
                .join(star["dim_akas"].select("dim_akas_id", "title", "region"), "dim_akas_id")
                .join(title_keys, "dim_title_id")
                .select("tconst", "title", "region"))
-    return DashboardInputs(title_facts, minute_facts, people, aliases)
+    heat = star["bridge_title_names"].join(title_keys, "dim_title_id").select("tconst")
+    return DashboardInputs(title_facts, minute_facts, people, aliases, heat)
 
 
 # ---------------------------------------------------------------------------
@@ -217,7 +224,7 @@ def series_by_episode_count(inputs: DashboardInputs, k: int = 50) -> DataFrame:
 def _movie_people(inputs: DashboardInputs, people: DataFrame) -> DataFrame:
     movies = inputs.title_facts.where(F.col("titleType") == MOVIE).select(
         "tconst", "fact_rows", "rated", "rating_sum")
-    return people.join(movies, "tconst")
+    return lookup_join(people, movies, "tconst", heat=inputs.people_heat)
 
 
 def most_prolific_actors(inputs: DashboardInputs,

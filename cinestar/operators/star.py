@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.functions.calendar import month_abbrev, seconds_of_day, time_text
+from cinestar.operators.joins import lookup_join
 from cinestar.operators.keys import materialize, small_dense_key, with_surrogate_key
 
 DIM_TITLE_TYPES = ("movie", "tvSeries")
@@ -119,7 +120,8 @@ def title_rows(titles: DataFrame, episodes: DataFrame) -> DataFrame:
     kept = t.join(e, "tconst", "left").where(
         F.col("titleType").isin(*DIM_TITLE_TYPES) | ((F.col("titleType") == EPISODE_TYPE) & has_ep)
     )
-    with_parent = kept.join(parents, "parentTconst", "left")
+    with_parent = lookup_join(kept, parents, "parentTconst", "left",
+                              heat=episodes.select("parentTconst"))
     is_episode_type = F.col("titleType") == EPISODE_TYPE
     return with_parent.select(
         "tconst", "titleType", "originalTitle", "genres",
@@ -173,8 +175,8 @@ def dim_names(names: DataFrame) -> DataFrame:
                         "primaryProfession")
 
 
-def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
-    """Distinct (nconst, tconst) pairs from comma-joined ``knownForTitles``.
+def known_for_pieces(names: DataFrame, *extra: str) -> DataFrame:
+    """(nconst, tconst) for every piece of comma-joined ``knownForTitles``.
 
     Pieces lose leading and trailing spaces only; empty pieces are dropped.
     ``extra`` person columns are carried along (they depend on nconst alone).
@@ -182,18 +184,20 @@ def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
     piece = F.explode(F.split(F.col("knownForTitles"), ",", -1)).alias("_piece")
     exploded = names.where(F.col("knownForTitles").isNotNull()).select("nconst", *extra, piece)
     tconst = F.expr("trim(BOTH ' ' FROM _piece)")
-    return (exploded.select("nconst", *extra, tconst.alias("tconst"))
-            .where(F.col("tconst") != "")
-            .dropDuplicates(["nconst", "tconst"]))
+    return exploded.select("nconst", *extra, tconst.alias("tconst")).where(F.col("tconst") != "")
+
+
+def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
+    """Distinct (nconst, tconst) pairs of ``known_for_pieces`` (a title listed twice counts once)."""
+    return known_for_pieces(names, *extra).dropDuplicates(["nconst", "tconst"])
 
 
 def bridge_title_names(names: DataFrame, dim_names_df: DataFrame,
                        dim_titles_df: DataFrame) -> DataFrame:
     """(dim_name_id, dim_title_id) for known-for titles found in the title dimension."""
-    pairs = known_for_pairs(names)
-    return (pairs.join(dim_names_df.select("nconst", "dim_name_id"), "nconst")
-            .join(dim_titles_df.select("tconst", "dim_title_id"), "tconst")
-            .select("dim_name_id", "dim_title_id"))
+    pairs = known_for_pairs(names).join(dim_names_df.select("nconst", "dim_name_id"), "nconst")
+    return lookup_join(pairs, dim_titles_df.select("tconst", "dim_title_id"), "tconst",
+                       heat=known_for_pieces(names)).select("dim_name_id", "dim_title_id")
 
 
 def credit_counts(principals: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def fact_ratings(ratings: DataFrame, fact_title_rows: DataFrame, time_lookup: Da
     """
     ts = F.col("timestamp")
     rated = ratings.where(ts.isNotNull()).select("tconst", "rating", "timestamp")
-    joined = rated.join(fact_title_rows, "tconst")
+    joined = lookup_join(rated, fact_title_rows, "tconst", heat=ratings)
     time_rows = time_lookup.select("sod", "dim_postedTime_id")
     date_rows = date_dim.select(F.col("date").alias("_date"), "dim_postedDate_id")
     with_time = joined.withColumn("sod", seconds_of_day(ts)).join(

@@ -39,3 +39,19 @@ def test_hot_tied_rows_still_dense(spark):
     df = spark.createDataFrame(rows, "tconst string, rating double, timestamp timestamp_ntz")
     keys = sorted(r["k"] for r in with_surrogate_key(df, ORDER, "k").collect())
     assert keys == list(range(1, 901))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from cinestar.operators.joins import hot_keys, lookup_join
+    # Made-up rows: one key holds half of the big side, one lookup key is repeated.
+    big = spark.createDataFrame([("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(3000)]
+                                + [(None, 1)], "k string, v bigint")
+    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(0, 3000, 2)]
+                                   + [("k0", "again")], "k string, label string")
+    assert hot_keys(big, "k", hot_share=0.1, sample_fraction=1.0, min_sampled_rows=10).count() == 1
+    for how in ("inner", "left"):
+        salted = lookup_join(big, lookup, "k", how, hot_share=0.1, sample_fraction=1.0,
+                             min_sampled_rows=10)
+        plain = big.join(lookup, "k", how)
+        assert salted.columns == plain.columns
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
