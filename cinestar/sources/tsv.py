@@ -233,15 +233,14 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
         "file", "line_no", "line", "kind", "column", "position")
 
 
+FIELD_COUNT_MESSAGE = "field_count: the line does not have the number of fields of the layout"
+
+
 def _first_error_message() -> Column:
-    kind, col = F.col("_e.kind"), F.col("_e.column")
-    return (
-        F.when(kind == FIELD_COUNT, F.lit(
-            "Number of columns in file does not match that of the corresponding table"))
-        .when(kind == TOO_LONG, F.format_string(
-            "User character length limit exceeded by string in column %s", col))
-        .otherwise(F.format_string("Value in column %s cannot be converted to its type", col))
-    )
+    """``<kind> in column <name> (field <n>)``, or the field-count message."""
+    return F.when(F.col("_e.kind") == FIELD_COUNT, F.lit(FIELD_COUNT_MESSAGE)).otherwise(
+        F.format_string("%s in column %s (field %d)", F.col("_e.kind"), F.col("_e.column"),
+                        F.col("_e.position")))
 
 
 def load_report(checked: DataFrame, table: str | None = None) -> DataFrame:

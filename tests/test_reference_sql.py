@@ -11,8 +11,6 @@ from reference import compare
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "cinestar" / "plans"
 MODULES = [star_jobs, dashboard_jobs, prepare_jobs, load_jobs]
-# Free-text columns that have no reference value.
-FREE_TEXT = ("first_error",)
 
 
 def _job(name: str):
@@ -28,5 +26,5 @@ SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 def test_job_matches_reference_sql(spark, sf001, sql_file):
     df = _job(sql_file.stem)(spark, sf001)
-    problems = compare(df.collect(), df.columns, sql_file.read_text(), sf001, ignore=FREE_TEXT)
+    problems = compare(df.collect(), df.columns, sql_file.read_text(), sf001)
     assert not problems, problems
