@@ -40,15 +40,18 @@ _SALT, _BUCKETS = "_salt", "_buckets"
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
              sample_fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 11,
-             min_sampled_rows: int = MIN_SAMPLED_ROWS) -> DataFrame:
+             min_sampled_rows: int = MIN_SAMPLED_ROWS) -> DataFrame | None:
     """(key, buckets) for keys of ``df`` holding at least ``hot_share`` of its rows.
 
     Shares are estimated on a seeded sample.  At most ``1 / hot_share`` keys
-    can qualify, whatever the size of ``df``.
+    can qualify, whatever the size of ``df``.  Returns None when the sample
+    is too small for any key to qualify.
     """
     sampled = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNotNull())
     total = sampled.count()
+    if total < min_sampled_rows:
+        return None
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNotNull())
     per_bucket = max(total * hot_share, 1.0)
     return counts.where((F.col("_n") >= per_bucket) & (F.col("_n") >= min_sampled_rows)).select(
         key, F.least(F.ceil(F.col("_n") / F.lit(per_bucket)), F.lit(MAX_BUCKETS)).cast("int").alias(_BUCKETS))
@@ -69,8 +72,10 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     source = (heat if heat is not None else big).select(key)
-    hot = F.broadcast(hot_keys(source, key, hot_share, sample_fraction,
-                               min_sampled_rows=min_sampled_rows))
+    found = hot_keys(source, key, hot_share, sample_fraction, min_sampled_rows=min_sampled_rows)
+    if found is None:
+        return big.join(lookup, key, how)
+    hot = F.broadcast(found)
     buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     salted_big = big.join(hot, key, "left").withColumn(

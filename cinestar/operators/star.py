@@ -24,6 +24,7 @@ one row per day), and are broadcast only after their row count is checked.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -264,25 +265,71 @@ class StagingTables:
     names: DataFrame
 
 
+class StarBuilder:
+    """Builds star tables on demand, sharing keyed intermediate results.
+
+    Each table is computed the first time it is asked for, so a job that
+    needs only the fact does not key aliases or people.
+    """
+
+    def __init__(self, staging: StagingTables):
+        self.staging = staging
+
+    @cached_property
+    def dim_postedDate(self) -> DataFrame:
+        return materialize(dim_posted_date(self.staging.ratings))
+
+    @cached_property
+    def posted_time_lookup(self) -> DataFrame:
+        return materialize(posted_time_lookup(self.staging.ratings))
+
+    @cached_property
+    def dim_postedTime(self) -> DataFrame:
+        return self.posted_time_lookup.drop("sod")
+
+    @cached_property
+    def dim_titleStartDate(self) -> DataFrame:
+        return materialize(dim_title_start_date(self.staging.titles))
+
+    @cached_property
+    def keyed_titles(self) -> DataFrame:
+        return keyed_title_rows(self.staging.titles, self.staging.episodes)
+
+    @cached_property
+    def dim_titles(self) -> DataFrame:
+        return self.keyed_titles.select(*DIM_TITLE_COLUMNS)
+
+    @cached_property
+    def dim_akas(self) -> DataFrame:
+        return dim_akas(self.staging.akas)
+
+    @cached_property
+    def bridge_title_akas(self) -> DataFrame:
+        return bridge_title_akas(self.dim_titles, self.dim_akas)
+
+    @cached_property
+    def dim_names(self) -> DataFrame:
+        return dim_names(self.staging.names)
+
+    @cached_property
+    def bridge_title_names(self) -> DataFrame:
+        return bridge_title_names(self.staging.names, self.dim_names, self.dim_titles)
+
+    @cached_property
+    def fact_ratings(self) -> DataFrame:
+        s = self.staging
+        return fact_ratings(s.ratings, fact_titles(self.keyed_titles, s.principals, self.dim_titleStartDate),
+                            self.posted_time_lookup, self.dim_postedDate)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in STAR_TABLES:
+            raise KeyError(name)
+        return getattr(self, name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in STAR_TABLES}
+
+
 def build_star(staging: StagingTables) -> dict[str, DataFrame]:
-    """All nine star tables, lazily, sharing their keyed intermediate results."""
-    date_dim = materialize(dim_posted_date(staging.ratings))
-    time_lookup = materialize(posted_time_lookup(staging.ratings))
-    start_dim = materialize(dim_title_start_date(staging.titles))
-    keyed_titles = keyed_title_rows(staging.titles, staging.episodes)
-    titles_dim = keyed_titles.select(*DIM_TITLE_COLUMNS)
-    akas_dim = dim_akas(staging.akas)
-    names_dim = dim_names(staging.names)
-    facts = fact_ratings(staging.ratings, fact_titles(keyed_titles, staging.principals, start_dim),
-                         time_lookup, date_dim)
-    return {
-        "dim_postedDate": date_dim,
-        "dim_postedTime": time_lookup.drop("sod"),
-        "dim_titleStartDate": start_dim,
-        "dim_titles": titles_dim,
-        "dim_akas": akas_dim,
-        "bridge_title_akas": bridge_title_akas(titles_dim, akas_dim),
-        "dim_names": names_dim,
-        "bridge_title_names": bridge_title_names(staging.names, names_dim, titles_dim),
-        "fact_ratings": facts,
-    }
+    """All nine star tables, sharing their keyed intermediate results."""
+    return StarBuilder(staging).tables()

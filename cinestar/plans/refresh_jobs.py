@@ -36,10 +36,10 @@ def _expected_fact_rows(s: star.StagingTables) -> DataFrame:
 
 def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, DataFrame]:
     """Build, check and publish the nine star tables (dimensions first)."""
-    built = star.build_star(s)
+    builder = star.StarBuilder(s)
     published = {}
     for name in star.STAR_TABLES:
-        published[name] = publish(built[name], namespace, name)
+        published[name] = publish(builder.table(name), namespace, name)
     audits.assert_star_valid(audits.star_key_check(published, _expected_fact_rows(s)))
     return published
 

@@ -60,8 +60,7 @@ def bridge_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating fact at rating x credit grain with its four dimension keys."""
-    s = prepared_staging(spark, data_dir)
-    return star.build_star(s)["fact_ratings"]
+    return star.StarBuilder(prepared_staging(spark, data_dir)).fact_ratings
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
