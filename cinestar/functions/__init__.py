@@ -1,31 +1,23 @@
 """Column expressions and column-adding helpers shared by the operators."""
 
-from cinestar.functions.draws import draw_hex, draw_slot, uniform_int
+from cinestar.functions.draws import draw_hex, draw_hex_sql, draw_slot, draw_slot_sql, uniform_int
 from cinestar.functions.calendar import (
-    days_in_month,
     month_abbrev,
     seconds_of_day,
-    time_parts,
-    time_text,
-    timestamp_text,
     with_imputed_date,
     with_imputed_time_text,
     with_imputed_timestamp,
-    year_window,
 )
 
 __all__ = [
     "draw_hex",
+    "draw_hex_sql",
     "draw_slot",
+    "draw_slot_sql",
     "uniform_int",
-    "days_in_month",
     "month_abbrev",
     "seconds_of_day",
-    "time_parts",
-    "time_text",
-    "timestamp_text",
     "with_imputed_date",
     "with_imputed_time_text",
     "with_imputed_timestamp",
-    "year_window",
 ]

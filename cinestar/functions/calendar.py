@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestar.functions.draws import draw_hex_sql, draw_slot, draw_slot_sql, uniform_int
+from cinestar.functions.draws import draw_hex_sql, draw_slot_sql
 
 # English three-letter month names, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -31,15 +31,6 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 MIN_YEAR, MAX_YEAR = 1, 9999
 
 
-def days_in_month(month: Column) -> Column:
-    """Month length with February fixed at 28 days."""
-    return (
-        F.when(month == 2, F.lit(28))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def _days_sql(month: str) -> str:
     return f"CASE WHEN {month} = 2 THEN 28 WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
 
@@ -71,15 +62,6 @@ def with_imputed_date(df: DataFrame, out: str, year: str, seed: int, key: str,
         f"CAST(1 + {d} % ({_days_sql(m)}) AS INT)) END AS `{out}`")
 
 
-def time_parts(digest: Column):
-    """(hour 0-23, minute 0-59, second 0-59) from three slots of one digest."""
-    return (
-        uniform_int(draw_slot(digest, 0), 0, 23),
-        uniform_int(draw_slot(digest, 1), 0, 59),
-        uniform_int(draw_slot(digest, 2), 0, 59),
-    )
-
-
 def _time_sql(h: str) -> tuple[str, str, str]:
     return (f"{draw_slot_sql(h, 0)} % 24", f"{draw_slot_sql(h, 1)} % 60", f"{draw_slot_sql(h, 2)} % 60")
 
@@ -94,21 +76,13 @@ def with_imputed_time_text(df: DataFrame, out: str, seed: int, key: str,
             .selectExpr(*keep, f"format_string('%02d:%02d:%02d', {hour}, {minute}, {second}) AS `{out}`"))
 
 
-def year_window(start_year: Column, end_year: Column, as_of_year: int):
-    """Year bounds for an imputed update time.
-
-    ``hi = min(end or Y, Y)`` and ``lo = max(start, Y - 10)``, swapped when
-    ``lo > hi``; so the window normally covers the last ten years.
-    """
-    hi = F.least(F.coalesce(end_year, F.lit(as_of_year)), F.lit(as_of_year))
-    lo = F.greatest(start_year, F.lit(as_of_year - 10))
-    return F.least(lo, hi), F.greatest(lo, hi)
-
-
 def with_imputed_timestamp(df: DataFrame, out: str, start_year: str, end_year: str,
                            seed: int, key: str, as_of_year: int, purpose: str) -> DataFrame:
-    """Add ``out``: a whole-second ``TIMESTAMP_NTZ`` whose year is uniform in ``year_window``.
+    """Add ``out``: a whole-second ``TIMESTAMP_NTZ`` in a window of years.
 
+    With ``hi = min(end or Y, Y)`` and ``lo = max(start, Y - 10)`` (swapped
+    when ``lo > hi``), the year is uniform in ``[lo, hi]``, so the window
+    normally covers the last ten years; month, day and time of day follow.
     ``start_year``, ``end_year`` and ``key`` are SQL expressions over ``df``.
     """
     lo, hi, hd, ht = f"_{out}_lo", f"_{out}_hi", f"_{out}_hd", f"_{out}_ht"
@@ -134,14 +108,6 @@ def with_imputed_timestamp(df: DataFrame, out: str, start_year: str, end_year: s
         f"CAST({second} AS INT)) END AS `{out}`")
 
 
-def time_text(ts: Column) -> Column:
-    """``HH:mm:ss`` of a zone-less timestamp; NULL stays NULL."""
-    return F.when(
-        ts.isNotNull(),
-        F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)),
-    )
-
-
 def seconds_of_day(ts: Column) -> Column:
     """Seconds since midnight, the integer form of ``time_text``."""
     return (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
@@ -152,7 +118,3 @@ def month_abbrev(d: Column) -> Column:
     return F.when(d.isNotNull(),
                   F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(d)))
 
-
-def timestamp_text(ts: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` text of a whole-second zone-less timestamp."""
-    return F.translate(ts.cast("timestamp_ntz").cast("string"), " ", "T")

@@ -33,8 +33,6 @@ MAX_RATING = 10
 
 RAW_TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult",
                      "startYear", "endYear", "runtimeMinutes", "genres"]
-PREPARED_TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult",
-                          "startDate", "endDate", "runtimeMinutes", "genres", "lastUpdate"]
 
 
 def valid_years(start_year: Column, end_year: Column) -> Column:

@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestar.functions.calendar import month_abbrev, seconds_of_day, time_text
+from cinestar.functions.calendar import month_abbrev, seconds_of_day
 from cinestar.operators.joins import lookup_join
 from cinestar.operators.keys import materialize, small_dense_key, with_surrogate_key
 

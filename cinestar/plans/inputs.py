@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinestar.operators.prepare import DEFAULT_AS_OF_YEAR, DEFAULT_SEED, enrich_titles
 from cinestar.operators.star import StagingTables
-from cinestar.session import configure, read_table
+from cinestar.session import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    configure(spark)
     return read_table(spark, data_dir, name)
 
 

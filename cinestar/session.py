@@ -6,24 +6,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that suit every job in this library.  They are applied by
-# ``configure`` only where the session has not set them itself.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``RECOMMENDED_CONF`` where the session leaves a setting unset."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 

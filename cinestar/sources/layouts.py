@@ -79,6 +79,3 @@ def file_prefix(table: str) -> str:
             return prefix
     raise KeyError(f"unknown staging table {table!r}")
 
-
-def schema_ddl(table: str) -> str:
-    return ", ".join(f"{f.name} {f.spark_type}" for f in LAYOUTS[table])
