@@ -43,9 +43,10 @@ MOVIE, SERIES, EPISODE = "movie", "tvSeries", "tvEpisode"
 class DashboardInputs:
     """Everything the dashboards read, at title (or minute) grain.
 
-    title_facts:  tconst, titleType, originalTitle, seriesTitle, runtimeMinutes,
+    title_facts:  tconst, titleType, originalTitle, seriesTitle, genres, runtimeMinutes,
                   episodeNumber, release_year, fact_rows, rated, rating_sum
     minute_facts: hour, minute, fact_rows, rated
+    quarter_facts: year, quarter (of the posting date), fact_rows, rated, rating_sum
     people:       nconst, primaryName, primaryProfession, tconst (known-for pairs)
     aliases:      tconst, title, region (one row per alias row)
     people_heat:  a cheap frame with the key distribution of ``people.tconst``,
@@ -57,6 +58,7 @@ class DashboardInputs:
     people: DataFrame
     aliases: DataFrame
     people_heat: DataFrame | None = None
+    quarter_facts: DataFrame | None = None
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -76,14 +78,14 @@ def _fact_title_attributes(titles: DataFrame, episodes: DataFrame,
     rows = title_rows(titles, episodes).where(
         F.col("runtimeMinutes").isNotNull() & F.col("startDate").isNotNull())
     return rows.select(
-        "tconst", "titleType", "originalTitle", "seriesTitle", "runtimeMinutes",
+        "tconst", "titleType", "originalTitle", "seriesTitle", "genres", "runtimeMinutes",
         "episodeNumber", F.year("startDate").cast("long").alias("release_year"),
     ).join(credit_counts(principals), "tconst")
 
 
 def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFrame,
-                             principals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(title_facts, minute_facts) from staging tables, without expanding the fact."""
+                             principals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(title_facts, minute_facts, quarter_facts) from staging tables, without expanding the fact."""
     ts = F.col("timestamp")
     stamped = ratings.where(ts.isNotNull())
     attrs = _fact_title_attributes(titles, episodes, principals)
@@ -95,7 +97,7 @@ def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: Da
     )
     p = F.col("p")
     title_facts = attrs.join(per_title, "tconst").select(
-        "tconst", "titleType", "originalTitle", "seriesTitle", "runtimeMinutes",
+        "tconst", "titleType", "originalTitle", "seriesTitle", "genres", "runtimeMinutes",
         "episodeNumber", "release_year",
         (F.col("_rows") * p).alias("fact_rows"),
         (F.col("_rated") * p).alias("rated"),
@@ -114,21 +116,34 @@ def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: Da
         .agg(F.sum(F.col("_rows") * p).alias("fact_rows"),
              F.sum(F.col("_rated") * p).alias("rated"))
     )
-    return title_facts, minute_facts
+
+    per_quarter = stamped.groupBy(
+        "tconst", F.year(ts).cast("long").alias("year"), F.quarter(ts).cast("long").alias("quarter"),
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.count("rating").alias("_rated"),
+          F.sum("rating").alias("_sum"))
+    quarter_facts = (
+        per_quarter.join(attrs.select("tconst", "p"), "tconst")
+        .groupBy("year", "quarter")
+        .agg(F.sum(F.col("_rows") * p).alias("fact_rows"),
+             F.sum(F.col("_rated") * p).alias("rated"),
+             F.sum(F.col("_sum") * p).alias("rating_sum"))
+    )
+    return title_facts, minute_facts, quarter_facts
 
 
 def inputs_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFrame,
                         principals: DataFrame, names: DataFrame | None = None,
                         akas: DataFrame | None = None) -> DashboardInputs:
     """Dashboard inputs computed directly from (prepared) staging tables."""
-    title_facts, minute_facts = title_facts_from_staging(titles, episodes, ratings, principals)
+    title_facts, minute_facts, quarter_facts = title_facts_from_staging(
+        titles, episodes, ratings, principals)
     people = heat = None
     if names is not None:
         people = known_for_pairs(names, "primaryName", "primaryProfession")
         heat = known_for_pieces(names)
     aliases = (akas.select(F.col("titleId").alias("tconst"), "title", "region")
                if akas is not None else None)
-    return DashboardInputs(title_facts, minute_facts, people, aliases, heat)
+    return DashboardInputs(title_facts, minute_facts, people, aliases, heat, quarter_facts)
 
 
 def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
@@ -144,7 +159,7 @@ def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
     start = star["dim_titleStartDate"].select("dim_titleStartDate_id",
                                               F.col("year").alias("release_year"))
     title_facts = (per_title.join(titles, "dim_title_id").join(start, "dim_titleStartDate_id")
-                   .select("tconst", "titleType", "originalTitle", "seriesTitle",
+                   .select("tconst", "titleType", "originalTitle", "seriesTitle", "genres",
                            F.col("titleRuntimeMinutes").alias("runtimeMinutes"),
                            "episodeNumber", "release_year", "fact_rows", "rated", "rating_sum"))
     times = star["dim_postedTime"].select("dim_postedTime_id", "hour", "minute")
@@ -164,7 +179,15 @@ def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
                .join(title_keys, "dim_title_id")
                .select("tconst", "title", "region"))
     heat = star["bridge_title_names"].join(title_keys, "dim_title_id").select("tconst")
-    return DashboardInputs(title_facts, minute_facts, people, aliases, heat)
+    dates = star["dim_postedDate"].select("dim_postedDate_id", "year", "quarter")
+    quarter_facts = (fact.groupBy("dim_postedDate_id")
+                     .agg(F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"),
+                          F.sum("rating").alias("rating_sum"))
+                     .join(dates, "dim_postedDate_id")
+                     .groupBy("year", "quarter")
+                     .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("rated").alias("rated"),
+                          F.sum("rating_sum").alias("rating_sum")))
+    return DashboardInputs(title_facts, minute_facts, people, aliases, heat, quarter_facts)
 
 
 # ---------------------------------------------------------------------------
@@ -264,6 +287,49 @@ def top_directors(inputs: DashboardInputs, profession: str = "director", k: int
         F.col("director").asc_nulls_last()).limit(k)
 
 
+def ratings_by_genre(inputs: DashboardInputs) -> DataFrame:
+    """Fact rows and mean rating per genre; a title counts once for each of its genres."""
+    genre = F.explode(F.split(F.col("genres"), ",", -1)).alias("genre")
+    g = (inputs.title_facts.where(F.col("genres").isNotNull())
+         .select(genre, "fact_rows", "rated", "rating_sum")
+         .groupBy("genre")
+         .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("rating_sum").alias("s"),
+              F.sum("rated").alias("n")))
+    return g.select("genre", F.col("fact_rows").cast("long").alias("fact_rows"),
+                    _round2(_mean(F.col("s"), F.col("n"))).alias("avg_rating")).orderBy(
+        F.col("fact_rows").desc_nulls_last(), F.col("genre").asc_nulls_last())
+
+
+def ratings_by_release_decade(inputs: DashboardInputs) -> DataFrame:
+    """Fact rows and mean rating per release century and decade, with their labels.
+
+    Decades and centuries follow the release-date dimension:
+    ``decade = (floor(year / 10) * 10) % 100``, ``century = floor(year / 100) + 1``.
+    """
+    year = F.col("release_year")
+    g = inputs.title_facts.groupBy(
+        (F.floor(year / 100) + 1).cast("long").alias("century"),
+        (F.floor(year / 10) * 10 % 100).cast("long").alias("decade"),
+    ).agg(F.sum("fact_rows").alias("fact_rows"), F.sum("rating_sum").alias("s"),
+          F.sum("rated").alias("n"))
+    return g.select(
+        "century", "decade",
+        F.concat(F.col("decade").cast("string"), F.lit("s")).alias("decadeStr"),
+        F.concat(F.col("century").cast("string"), F.lit(". century")).alias("centuryStr"),
+        F.col("fact_rows").cast("long").alias("fact_rows"),
+        _round2(_mean(F.col("s"), F.col("n"))).alias("avg_rating"),
+    ).orderBy(F.col("century").asc_nulls_last(), F.col("decade").asc_nulls_last())
+
+
+def ratings_by_posting_quarter(inputs: DashboardInputs) -> DataFrame:
+    """Fact rows and mean rating per year and quarter of the posting date."""
+    q = inputs.quarter_facts
+    return q.select(
+        "year", "quarter", F.col("fact_rows").cast("long").alias("fact_rows"),
+        _round2(_mean(F.col("rating_sum"), F.col("rated"))).alias("avg_rating"),
+    ).orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last())
+
+
 DASHBOARDS = {
     "avg_rating_by_release_year": avg_rating_by_release_year,
     "hourly_activity": hourly_activity,

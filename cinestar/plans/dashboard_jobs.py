@@ -55,3 +55,18 @@ def longest_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 people whose profession mentions director, by rating count then mean."""
     return dashboards.top_directors(_inputs(spark, data_dir, people=True))
+
+
+def ratings_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows and mean rating per genre."""
+    return dashboards.ratings_by_genre(_inputs(spark, data_dir))
+
+
+def ratings_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows and mean rating per release century and decade."""
+    return dashboards.ratings_by_release_decade(_inputs(spark, data_dir))
+
+
+def ratings_by_posting_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows and mean rating per year and quarter of posting."""
+    return dashboards.ratings_by_posting_quarter(_inputs(spark, data_dir))

@@ -9,7 +9,8 @@ last committed batch ended, never duplicating or losing a line.  The judging
 is a stateless projection, so arrival order and batch sizes do not matter.
 
 ``start_hourly_activity`` keeps, per (hour, minute) of the day, the number
-of facts and of rated facts as ratings arrive.  State is bounded by the
+of facts and of rated facts as ratings arrive (each rating counts once per
+credit of its title, as in the rating fact).  State is bounded by the
 1,440 minutes of a day whatever the volume, lives in the checkpoint, and
 survives restarts; late ratings simply update their minute.  After every
 batch the hourly averages are recomputed from that small state and the
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinestar.functions.calendar import seconds_of_day
 from cinestar.operators import dashboards
+from cinestar.operators.keys import materialize
 from cinestar.operators.star import credit_counts, title_rows
 from cinestar.sources.tsv import accepted_rows, check_lines, lines_of_table, rejected_lines
 
@@ -75,8 +77,14 @@ def minute_counts(ratings: DataFrame, weights: DataFrame) -> DataFrame:
 
 def start_hourly_activity(ratings: DataFrame, weights: DataFrame, result_path: str,
                           checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the hourly-activity dashboard at ``result_path`` as ratings stream in."""
-    counts = minute_counts(ratings, weights)
+    """Maintain the hourly-activity dashboard at ``result_path`` as ratings stream in.
+
+    ``weights`` (the fixed title side, ``eligible_credit_weights``) is
+    computed once into the checkpoint folder when the stream starts, so
+    micro-batches join against stored rows instead of recomputing the
+    title and credit joins.
+    """
+    counts = minute_counts(ratings, materialize(weights))
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         inputs = dashboards.DashboardInputs(None, batch, None, None)

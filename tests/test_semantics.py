@@ -38,6 +38,7 @@ RATINGS = [
 EPISODES = [("t4", "t3", 1, 12), ("t5", "t99", None, 3)]
 AKAS = [("t3", 1, "Rieka", "SK"), ("t3", 2, "Rieka", "SK"), ("t3", 3, "River", "US"),
         ("t7", 1, "Blink", "SK")]
+GENRES = {"t1": "Drama,History", "t2": "Drama", "t3": "Comedy"}
 PEOPLE = [("n1", "Ada", "actress", "t1, t2,t1"), ("n2", "Bo", "actor,director", "t1"),
           ("n3", "Bo", "casting_director", "t2,t7"), ("n4", "Cy", "actor", None)]
 
@@ -45,7 +46,7 @@ PEOPLE = [("n1", "Ada", "actress", "t1, t2,t1"), ("n2", "Bo", "actor,director",
 @pytest.fixture(scope="module")
 def staging(spark):
     titles = spark.createDataFrame(
-        [(t, ty, o, o, a, sd, None, rt, None, None) for t, ty, o, a, sd, rt in TITLES],
+        [(t, ty, o, o, a, sd, None, rt, GENRES.get(t), None) for t, ty, o, a, sd, rt in TITLES],
         "tconst string, titleType string, primaryTitle string, originalTitle string, "
         "isAdult boolean, startDate date, endDate date, runtimeMinutes bigint, genres string, "
         "lastUpdate timestamp_ntz")
@@ -143,12 +144,27 @@ def test_top_directors_merge_namesakes(inputs):
     assert rows(dashboards.top_directors(inputs)) == [("Bo", 5.8, 5)]
 
 
+def test_ratings_by_genre_splits_genres(inputs):
+    assert rows(dashboards.ratings_by_genre(inputs)) == [("Drama", 5, 5.8), ("History", 4, 7.0),
+                                                         ("Comedy", 1, 9.0)]
+
+
+def test_ratings_by_release_decade_labels(inputs):
+    assert rows(dashboards.ratings_by_release_decade(inputs)) == [
+        (19, 90, "90s", "19. century", 4, 7.0), (21, 0, "0s", "21. century", 5, 6.2),
+        (21, 20, "20s", "21. century", 1, 4.0)]
+
+
+def test_ratings_by_posting_quarter(inputs):
+    assert rows(dashboards.ratings_by_posting_quarter(inputs)) == [(2020, 1, 9, 6.56), (2021, 2, 1, 4.0)]
+
+
 def test_ties_break_on_group_key(spark):
     facts = spark.createDataFrame(
-        [("a", "movie", "Zeta", None, 100, None, 2000, 1, 1, 5.0),
-         ("b", "movie", "Alpha", None, 100, None, 2000, 1, 1, 5.0)],
+        [("a", "movie", "Zeta", None, None, 100, None, 2000, 1, 1, 5.0),
+         ("b", "movie", "Alpha", None, None, 100, None, 2000, 1, 1, 5.0)],
         "tconst string, titleType string, originalTitle string, seriesTitle string, "
-        "runtimeMinutes bigint, episodeNumber bigint, release_year bigint, fact_rows bigint, "
+        "genres string, runtimeMinutes bigint, episodeNumber bigint, release_year bigint, fact_rows bigint, "
         "rated bigint, rating_sum double")
     inputs = dashboards.DashboardInputs(facts, None, None, None)
     assert rows(dashboards.longest_movie(inputs)) == [("Alpha", 100.0, 100)]
