@@ -46,23 +46,26 @@ def _sort_columns(order_by: Sequence) -> list[Column]:
 
 
 def with_surrogate_key(df: DataFrame, order_by: Sequence, name: str,
-                       weight: str | None = None, seed: int = 7) -> DataFrame:
+                       weight: str | None = None, seed: int = 7,
+                       keep: Sequence[str] | None = None) -> DataFrame:
     """Add column ``name`` numbering rows 1..N in ``order_by`` order.
 
     ``order_by`` items are column names (ascending, nulls last) or sort
     columns.  When ``weight`` names a positive integer column, each row is
     repeated that many times and every copy gets its own key; the weight
     column is dropped from the result.  The result has the input's columns
-    followed by ``name``.
+    (or only ``keep``, which spares storing sort-only columns) followed by
+    ``name``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    out_cols = [c for c in df.columns if c != weight]
+    out_cols = [c for c in (keep or df.columns) if c != weight]
+    stored = out_cols + ([weight] if weight else [])
 
     ordered = (
         df.withColumn(_SALT, F.rand(seed))
         .orderBy(*_sort_columns(order_by), F.col(_SALT))
-        .drop(_SALT)
+        .select(*stored)
     )
     fixed = ordered.checkpoint(eager=True)
 

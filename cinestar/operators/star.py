@@ -189,8 +189,13 @@ def known_for_pieces(names: DataFrame, *extra: str) -> DataFrame:
 
 
 def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
-    """Distinct (nconst, tconst) pairs of ``known_for_pieces`` (a title listed twice counts once)."""
-    return known_for_pieces(names, *extra).dropDuplicates(["nconst", "tconst"])
+    """Distinct (nconst, tconst) pairs of ``known_for_pieces`` (a title listed twice counts once).
+
+    The ``extra`` columns depend on the person alone, so a plain ``distinct``
+    gives one row per pair; unlike a de-duplication on the pair, it lets a
+    later filter on those columns (a profession) reach the scan.
+    """
+    return known_for_pieces(names, *extra).distinct()
 
 
 def bridge_title_names(names: DataFrame, dim_names_df: DataFrame,
@@ -246,11 +251,11 @@ def fact_ratings(ratings: DataFrame, fact_title_rows: DataFrame, time_lookup: Da
         "episodeNumber", "seasonNumber", "dim_title_id", "dim_postedTime_id",
         "dim_postedDate_id", "dim_titleStartDate_id", "p",
     )
-    keyed = with_surrogate_key(rows, ["timestamp", "tconst", "rating"], "fact_rating_id", weight="p")
-    return keyed.select(
-        "fact_rating_id", "rating", "titleRuntimeMinutes", "episodeNumber", "seasonNumber",
-        "dim_title_id", "dim_postedTime_id", "dim_postedDate_id", "dim_titleStartDate_id",
-    )
+    columns = ["rating", "titleRuntimeMinutes", "episodeNumber", "seasonNumber", "dim_title_id",
+               "dim_postedTime_id", "dim_postedDate_id", "dim_titleStartDate_id"]
+    keyed = with_surrogate_key(rows, ["timestamp", "tconst", "rating"], "fact_rating_id",
+                               weight="p", keep=columns)
+    return keyed.select("fact_rating_id", *columns)
 
 
 @dataclass
