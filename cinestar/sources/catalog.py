@@ -2,13 +2,16 @@
 
 Tables are Parquet folders registered in the session catalog under a
 namespace (``staging``, ``star``, ``dashboards``).  ``publish`` replaces a
-table whole, so a rerun never appends a second copy; it also works when a
-new session finds the folder of an earlier run.  Dropping a table removes
-the catalog entry only: the library never deletes data it was handed.
+table whole: it writes the rows into a new version folder and only then
+points the table at it, so a rerun never appends a second copy, a failed or
+interrupted write leaves the previous version in place, and no existing
+data is deleted.  Dropping a table removes the catalog entry only.  Old
+version folders stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ def _quoted(namespace: str, name: str) -> str:
 
 def table_location(spark: SparkSession, namespace: str, name: str,
                    base_dir: str | None = None) -> str:
-    """Folder holding a published table: ``<base>/<namespace>.db/<name>``.
+    """Folder holding the versions of a published table: ``<base>/<namespace>.db/<name>``.
 
     ``base_dir`` defaults to the session's warehouse folder.
     """
@@ -31,23 +34,35 @@ def table_location(spark: SparkSession, namespace: str, name: str,
     return f"{base.rstrip('/')}/{namespace}.db/{name}"
 
 
-def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = None,
-            append: bool = False) -> DataFrame:
-    """Write ``df`` as table ``namespace.name``, creating the namespace if missing.
+def new_version(spark: SparkSession, namespace: str, name: str,
+                base_dir: str | None = None) -> str:
+    """A new, unused version folder for table ``namespace.name``."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{table_location(spark, namespace, name, base_dir)}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
-    The data folder is overwritten whole (or, with ``append``, added to), then
-    the catalog entry is (re)created over it, so the table always holds
-    exactly the published rows.  Returns the published table.
-    """
-    spark = df.sparkSession
+
+def register(spark: SparkSession, namespace: str, name: str, location: str) -> DataFrame:
+    """Point table ``namespace.name`` at the Parquet folder ``location``."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    location = table_location(spark, namespace, name, base_dir)
-    df.write.mode("append" if append else "overwrite").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(namespace, name)}")
     spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}")):
+        spark.catalog.recoverPartitions(f"{namespace}.{name}")
     return spark.table(_quoted(namespace, name))
 
 
+def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``namespace.name``, creating the namespace if missing.
+
+    The rows go to a new version folder; the table is re-pointed only after
+    the write succeeded.  Returns the published table.
+    """
+    spark = df.sparkSession
+    location = new_version(spark, namespace, name, base_dir)
+    df.write.mode("errorifexists").parquet(location)
+    return register(spark, namespace, name, location)
+
+
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"`{namespace}`.`{name}`")
 

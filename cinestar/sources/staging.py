@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.sources.catalog import publish
+from cinestar.sources.catalog import new_version, publish, register
 from cinestar.sources.layouts import STAGING_TABLES
 from cinestar.sources.tsv import (
     accepted_rows, check_lines, lines_of_table, load_report, rejected_lines,
@@ -37,25 +37,26 @@ class TableLoad:
 
 
 def load_table(lines: DataFrame, table: str, namespace: str = "staging",
-               rejects_append: bool | None = None) -> TableLoad:
+               rejects_folder: str | None = None) -> TableLoad:
     """Load the staged lines of ``table``'s files and publish the typed rows.
 
     Rejected lines are skipped and counted; the load carries on past them.
     The judged lines are computed once (persisted while the three outputs
-    are written).  Rejects go to ``namespace.load_rejects`` (replaced, or
-    appended to when ``rejects_append``); when ``rejects_append`` is None
-    they are not published.  The per-file report is small (one row per
-    file) and is returned as a local frame.
+    are written).  With ``rejects_folder`` the rejected lines are written
+    into its ``table_name=<table>`` part.  The per-file report is small (one
+    row per file) and is returned as a local frame.
     """
     spark = lines.sparkSession
     checked = check_lines(lines_of_table(lines, table), table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = publish(accepted_rows(checked, table), namespace, table)
         report_rows = load_report(checked, table).collect()
-        rejects = rejected_lines(checked).withColumn("table_name", F.lit(table))
-        if rejects_append is not None:
-            rejects = publish(rejects, namespace, REJECTS_TABLE, append=rejects_append).where(
-                F.col("table_name") == table)
+        rejects = rejected_lines(checked)
+        if rejects_folder is not None:
+            part = f"{rejects_folder}/table_name={table}"
+            rejects.write.mode("errorifexists").parquet(part)
+            rejects = spark.read.parquet(part)
+        rejects = rejects.withColumn("table_name", F.lit(table))
     finally:
         checked.unpersist()
     for r in report_rows:
@@ -71,10 +72,15 @@ REPORT_SCHEMA = ("file string, status string, rows_parsed bigint, rows_loaded bi
 
 
 def load_all(lines: DataFrame, namespace: str = "staging") -> dict[str, TableLoad]:
-    """Load every staging table; publish rejects and per-file reports beside them."""
-    loads = {}
-    for i, t in enumerate(STAGING_TABLES):
-        loads[t] = load_table(lines, t, namespace, rejects_append=i > 0)
+    """Load every staging table; publish rejects and per-file reports beside them.
+
+    Rejects of all tables form one table, ``load_rejects``, with one part
+    folder per staging table; it is registered once every load is written.
+    """
+    spark = lines.sparkSession
+    rejects_folder = new_version(spark, namespace, REJECTS_TABLE)
+    loads = {t: load_table(lines, t, namespace, rejects_folder) for t in STAGING_TABLES}
+    register(spark, namespace, REJECTS_TABLE, rejects_folder)
     reports = _union([ld.report.withColumn("table_name", F.lit(t)) for t, ld in loads.items()])
     publish(reports, namespace, REPORT_TABLE)
     return loads

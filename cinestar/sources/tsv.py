@@ -309,15 +309,15 @@ def tsv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write ``df`` as one folder of tab-separated text with a single header line.
+    """Write ``df`` as one new folder of tab-separated text with a single header line.
 
     The header is its own one-line part (partition 0, so it is the first file
     of the folder); data rows are written in parallel by their own tasks, with
-    no quoting, escaping or trimming.
+    no quoting, escaping or trimming.  ``path`` must not exist yet.
     """
     spark = df.sparkSession
     header = spark.createDataFrame([("\t".join(df.columns),)], "value string").coalesce(1)
-    writer = header.unionByName(tsv_lines(df)).write.mode("overwrite")
+    writer = header.unionByName(tsv_lines(df)).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

@@ -13,13 +13,17 @@ of facts and of rated facts as ratings arrive (each rating counts once per
 credit of its title, as in the rating fact).  State is bounded by the
 1,440 minutes of a day whatever the volume, lives in the checkpoint, and
 survives restarts; late ratings simply update their minute.  After every
-batch the hourly averages are recomputed from that small state and the
-result table is replaced, which makes the sink idempotent.
+batch the hourly averages are recomputed from that small state and written
+as a new result folder named by the batch; ``read_hourly_activity`` reads
+the newest complete one.  Nothing is overwritten, so a replayed batch can
+only add a folder holding the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +34,7 @@ from cinestar.operators.star import credit_counts, title_rows
 from cinestar.sources.tsv import accepted_rows, check_lines, lines_of_table, rejected_lines
 
 STAGED_LINE_SCHEMA = "file string, line_no bigint, line string"
+HOURLY_SCHEMA = "hour bigint, avg_ratings_per_minute double"
 RATING_SCHEMA = "tconst string, rating double, timestamp timestamp_ntz"
 
 
@@ -88,10 +93,24 @@ def start_hourly_activity(ratings: DataFrame, weights: DataFrame, result_path: s
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         inputs = dashboards.DashboardInputs(None, batch, None, None)
-        dashboards.hourly_activity(inputs).coalesce(1).write.mode("overwrite").parquet(result_path)
+        folder = f"{result_path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        dashboards.hourly_activity(inputs).coalesce(1).write.mode("errorifexists").parquet(folder)
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_hourly_activity(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest complete hourly result written by ``start_hourly_activity``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(result_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [st.getPath().toString() for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("batch-")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return spark.read.parquet(max(done)).orderBy("hour")

@@ -45,6 +45,7 @@ def test_staged_files_are_numbered_per_file_and_folder(spark):
 
 
 def test_publish_replaces_and_cleanup_is_idempotent(spark):
+    # A made-up episode row for the test.
     df = spark.createDataFrame([("tt1", "tt0", 1, 2)], "tconst string, parentTconst string, "
                                "seasonNumber bigint, episodeNumber bigint")
     for t in STAGING_TABLES:
@@ -56,3 +57,18 @@ def test_publish_replaces_and_cleanup_is_idempotent(spark):
     second = sorted(tuple(r) for r in drop_staging(spark).collect())
     assert first == second and all(not present for _, present in first)
     assert table_exists(spark, "keep_ns", "other")
+
+
+def test_staging_load_publishes_rejects_and_reports(spark, sf0001):
+    from cinestar.sources.staging import load_all, load_counts
+    lines = spark.read.parquet(os.path.join(sf0001, "staged_lines.parquet"))
+    counts = {r["table_name"]: tuple(r)[1:] for r in load_counts(load_all(lines, "load_ns")).collect()}
+    rejects = {r["table_name"]: r["count"] for r in
+               spark.table("load_ns.load_rejects").groupBy("table_name").count().collect()}
+    for table, (parsed, loaded, rejected) in counts.items():
+        assert parsed == loaded + rejected
+        assert rejects.get(table, 0) == rejected
+        assert spark.table(f"load_ns.{table}").count() == loaded
+    assert spark.table("load_ns.load_report").count() == 7
+    load_all(lines, "load_ns")
+    assert spark.table("load_ns.title_basics").count() == counts["title_basics"][1]

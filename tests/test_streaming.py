@@ -7,8 +7,8 @@ import os
 import tempfile
 
 from cinestar.streaming.ratings import (
-    RATING_SCHEMA, STAGED_LINE_SCHEMA, eligible_credit_weights, start_hourly_activity,
-    start_rating_line_load,
+    RATING_SCHEMA, STAGED_LINE_SCHEMA, eligible_credit_weights, read_hourly_activity,
+    start_hourly_activity, start_rating_line_load,
 )
 
 
@@ -62,6 +62,6 @@ def test_hourly_stream_counts_each_rating_once(spark):
         spark.createDataFrame(batch, RATING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(RATING_SCHEMA).parquet(landing)
         start_hourly_activity(stream, weights, result, os.path.join(run, "checkpoint")).awaitTermination()
-    got = [tuple(r) for r in spark.read.parquet(result).collect()]
+    got = [tuple(r) for r in read_hourly_activity(spark, result).collect()]
     # Hour 10 has minutes 0, 1, 2 with 2, 2 and 0 rated facts: mean 4/3 rounds to 1.
     assert got == [(10, 1.0)]
