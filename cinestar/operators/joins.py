@@ -34,6 +34,10 @@ DEFAULT_SAMPLE_FRACTION = 0.01
 # A key needs at least this many sampled rows to count as hot, so small
 # inputs (where no key can be costly) are joined plainly.
 MIN_SAMPLED_ROWS = 1000
+# Session settings that override the three defaults above.
+HOT_SHARE_CONF = "cinestar.skew.hotShare"
+SAMPLE_FRACTION_CONF = "cinestar.skew.sampleFraction"
+MIN_SAMPLED_ROWS_CONF = "cinestar.skew.minSampledRows"
 MAX_BUCKETS = 4096
 _SALT, _BUCKETS = "_salt", "_buckets"
 
@@ -58,19 +62,29 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                heat: DataFrame | None = None, hot_share: float = DEFAULT_HOT_SHARE,
-                sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-                min_sampled_rows: int = MIN_SAMPLED_ROWS) -> DataFrame:
+                heat: DataFrame | None = None, hot_share: float | None = None,
+                sample_fraction: float | None = None,
+                min_sampled_rows: int | None = None) -> DataFrame:
     """``big.join(lookup, key, how)`` with hot keys of ``big`` salted over several tasks.
 
     ``lookup`` normally has one row per key.  ``how`` is ``inner`` or
     ``left``.  Key shares are estimated on ``heat`` (a cheaper frame with the
     same key distribution, such as the raw table ``big`` is derived from),
     or on ``big`` itself.  The result has ``big``'s columns followed by
-    ``lookup``'s other columns, as the plain join would.
+    ``lookup``'s other columns, as the plain join would.  Thresholds not
+    given come from the session settings ``cinestar.skew.hotShare``,
+    ``cinestar.skew.sampleFraction`` and ``cinestar.skew.minSampledRows``,
+    else from the module defaults.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
+    conf = big.sparkSession.conf
+    if hot_share is None:
+        hot_share = float(conf.get(HOT_SHARE_CONF, str(DEFAULT_HOT_SHARE)))
+    if sample_fraction is None:
+        sample_fraction = float(conf.get(SAMPLE_FRACTION_CONF, str(DEFAULT_SAMPLE_FRACTION)))
+    if min_sampled_rows is None:
+        min_sampled_rows = int(conf.get(MIN_SAMPLED_ROWS_CONF, str(MIN_SAMPLED_ROWS)))
     source = (heat if heat is not None else big).select(key)
     found = hot_keys(source, key, hot_share, sample_fraction, min_sampled_rows=min_sampled_rows)
     if found is None:
