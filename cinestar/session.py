@@ -35,5 +35,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Raw tables are read with their declared layout (``sources.raw``).
+    """
+    from cinestar.sources.raw import RAW_SCHEMAS
+
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
