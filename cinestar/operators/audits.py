@@ -136,13 +136,21 @@ RESOLVING_KEYS = [
 ]
 
 
-def dense_violations(table: DataFrame, key: str, name: str) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables, fetched in one job (one small row per table)."""
+    parts = [df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"))
+             for name, df in tables.items()]
+    return {r["name"]: r["rows"] for r in _union(parts).collect()}
+
+
+def dense_violations(table: DataFrame, key: str, name: str, rows: int | None = None) -> DataFrame:
     """Keys missing from 1..N plus repeated keys (0 when the key is exactly 1..N).
 
-    N, the row count, is a single number fetched first; the check itself is
-    one aggregate over the distinct keys.
+    N, the row count, is a single number (fetched first unless given); the
+    check itself is one aggregate over the distinct keys.
     """
-    rows = table.count()
+    if rows is None:
+        rows = table.count()
     per_key = table.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     k, n = F.col("_k"), F.col("_n")
     return per_key.agg(
@@ -163,9 +171,10 @@ def resolve_violations(child: DataFrame, child_name: str, col: str, parent: Data
 
 def star_key_check(star: dict[str, DataFrame], expected_fact_rows: DataFrame) -> DataFrame:
     """The 16 star checks; ``expected_fact_rows`` has one column ``fact_rows`` per title."""
-    parts = [dense_violations(star[t], k, t) for t, k in DENSE_KEYS]
+    counts = row_counts({t: star[t] for t, _ in DENSE_KEYS})
+    parts = [dense_violations(star[t], k, t, counts[t]) for t, k in DENSE_KEYS]
     parts += [resolve_violations(star[c], c, col, star[p]) for c, col, p in RESOLVING_KEYS]
-    actual = star["fact_ratings"].count()
+    actual = counts["fact_ratings"]
     expected = expected_fact_rows.agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("_e"))
     parts.append(expected.select(
         F.lit("fact_count").alias("check"),
