@@ -9,9 +9,11 @@ Semantics kept on purpose:
   alone, so a title with r ratings and p credits gives r * p identical facts
   and a title without credits gives none.  Counts and means over the fact are
   therefore weighted by credits.
-- Keys follow total orders (``tconst``; ``nconst``; six alias columns;
-  ``timestamp, tconst, rating``), ascending with NULLs last; rows tied on a
-  whole order are identical, so the numbering is reproducible.
+- Keys follow their natural orders (``tconst``; ``nconst``; six alias
+  columns; ``timestamp, tconst, rating``), ascending with NULLs last, and
+  then the remaining output columns: staged files may repeat an id for
+  different rows, and the extra sort columns keep the numbering
+  reproducible even then (rows tied on the whole order are identical).
 
 Plan shape: credits are reduced to one ``(tconst, p)`` row per title before
 any join (partial aggregation absorbs hot titles), every join runs at rating
@@ -140,9 +142,13 @@ DIM_TITLE_COLUMNS = ["dim_title_id", "tconst", "titleType", "originalTitle", "ge
                      "rating", "episodeTitle", "seriesTitle"]
 
 
+TITLE_ROW_ORDER = ["tconst", "titleType", "originalTitle", "genres", "rating", "episodeTitle",
+                   "seriesTitle", "runtimeMinutes", "startDate", "seasonNumber", "episodeNumber"]
+
+
 def keyed_title_rows(titles: DataFrame, episodes: DataFrame) -> DataFrame:
     """``title_rows`` with ``dim_title_id`` in tconst order (all columns kept)."""
-    return with_surrogate_key(title_rows(titles, episodes), ["tconst"], "dim_title_id")
+    return with_surrogate_key(title_rows(titles, episodes), TITLE_ROW_ORDER, "dim_title_id")
 
 
 def dim_titles(titles: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -171,7 +177,8 @@ def dim_names(names: DataFrame) -> DataFrame:
         F.col("deathYear").cast("string").alias("deathYear"),
         "primaryProfession",
     )
-    keyed = with_surrogate_key(base, ["nconst"], "dim_name_id")
+    keyed = with_surrogate_key(base, ["nconst", "primaryName", "birthYear", "deathYear",
+                                      "primaryProfession"], "dim_name_id")
     return keyed.select("dim_name_id", "nconst", "primaryName", "birthYear", "deathYear",
                         "primaryProfession")
 
@@ -253,7 +260,7 @@ def fact_ratings(ratings: DataFrame, fact_title_rows: DataFrame, time_lookup: Da
     )
     columns = ["rating", "titleRuntimeMinutes", "episodeNumber", "seasonNumber", "dim_title_id",
                "dim_postedTime_id", "dim_postedDate_id", "dim_titleStartDate_id"]
-    keyed = with_surrogate_key(rows, ["timestamp", "tconst", "rating"], "fact_rating_id",
+    keyed = with_surrogate_key(rows, ["timestamp", "tconst", *columns], "fact_rating_id",
                                weight="p", keep=columns)
     return keyed.select("fact_rating_id", *columns)
 
