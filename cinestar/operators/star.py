@@ -169,18 +169,25 @@ def bridge_title_akas(dim_titles_df: DataFrame, dim_akas_df: DataFrame) -> DataF
     ).select("dim_title_id", "dim_akas_id")
 
 
-def dim_names(names: DataFrame) -> DataFrame:
-    """Every person keyed in nconst order; birth and death years as text."""
+NAME_COLUMNS = ["dim_name_id", "nconst", "primaryName", "birthYear", "deathYear",
+                "primaryProfession"]
+
+
+def keyed_name_rows(names: DataFrame) -> DataFrame:
+    """Every person row keyed in nconst order, with its ``knownForTitles`` kept for the bridge."""
     base = names.select(
         "nconst", "primaryName",
         F.col("birthYear").cast("string").alias("birthYear"),
         F.col("deathYear").cast("string").alias("deathYear"),
-        "primaryProfession",
+        "primaryProfession", "knownForTitles",
     )
-    keyed = with_surrogate_key(base, ["nconst", "primaryName", "birthYear", "deathYear",
-                                      "primaryProfession"], "dim_name_id")
-    return keyed.select("dim_name_id", "nconst", "primaryName", "birthYear", "deathYear",
-                        "primaryProfession")
+    order = ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"]
+    return with_surrogate_key(base, order, "dim_name_id")
+
+
+def dim_names(names: DataFrame) -> DataFrame:
+    """Every person keyed in nconst order; birth and death years as text."""
+    return keyed_name_rows(names).select(*NAME_COLUMNS)
 
 
 def known_for_pieces(names: DataFrame, *extra: str) -> DataFrame:
@@ -205,12 +212,16 @@ def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
     return known_for_pieces(names, *extra).distinct()
 
 
-def bridge_title_names(names: DataFrame, dim_names_df: DataFrame,
-                       dim_titles_df: DataFrame) -> DataFrame:
-    """(dim_name_id, dim_title_id) for known-for titles found in the title dimension."""
-    pairs = known_for_pairs(names).join(dim_names_df.select("nconst", "dim_name_id"), "nconst")
+def bridge_title_names(keyed_names: DataFrame, dim_titles_df: DataFrame) -> DataFrame:
+    """(dim_name_id, dim_title_id) for known-for titles found in the title dimension.
+
+    ``keyed_names`` comes from ``keyed_name_rows``: each person row's own list
+    is split, so its key travels with its own pieces.
+    """
+    pieces = known_for_pieces(keyed_names, "dim_name_id")
+    pairs = pieces.select("dim_name_id", "tconst").distinct()
     return lookup_join(pairs, dim_titles_df.select("tconst", "dim_title_id"), "tconst",
-                       heat=known_for_pieces(names)).select("dim_name_id", "dim_title_id")
+                       heat=pieces.select("tconst")).select("dim_name_id", "dim_title_id")
 
 
 def credit_counts(principals: DataFrame) -> DataFrame:
@@ -319,13 +330,17 @@ class StarBuilder:
     def bridge_title_akas(self) -> DataFrame:
         return bridge_title_akas(self.dim_titles, self.dim_akas)
 
+    @cached_property
+    def keyed_names(self) -> DataFrame:
+        return keyed_name_rows(self.staging.names)
+
     @cached_property
     def dim_names(self) -> DataFrame:
-        return dim_names(self.staging.names)
+        return self.keyed_names.select(*NAME_COLUMNS)
 
     @cached_property
     def bridge_title_names(self) -> DataFrame:
-        return bridge_title_names(self.staging.names, self.dim_names, self.dim_titles)
+        return bridge_title_names(self.keyed_names, self.dim_titles)
 
     @cached_property
     def fact_ratings(self) -> DataFrame:

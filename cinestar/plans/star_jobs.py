@@ -53,9 +53,7 @@ def dim_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person-to-known-for-title bridge."""
-    s = prepared_staging(spark, data_dir)
-    return star.bridge_title_names(s.names, star.dim_names(s.names),
-                                   star.dim_titles(s.titles, s.episodes))
+    return star.StarBuilder(prepared_staging(spark, data_dir)).bridge_title_names
 
 
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
