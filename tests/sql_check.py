@@ -1,4 +1,4 @@
-"""Run a reference SQL file in DuckDB over the same Parquet tables and compare results."""
+"""Run a query's DuckDB SQL over the same Parquet tables and compare the results."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from cinestar.operators.keys import with_surrogate_key
 ORDER = ["timestamp", "tconst", "rating"]
 
 
-def reference_keys(df):
+def expected_keys(df):
     w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ORDER])
     return df.withColumn("k", F.row_number().over(w).cast("long"))
 
@@ -20,7 +20,7 @@ def reference_keys(df):
 def test_keys_equal_row_number(spark, sf001):
     r = spark.read.parquet(os.path.join(sf001, "title_ratings.parquet")).repartition(13)
     keyed = with_surrogate_key(r, ORDER, "k")
-    ref = reference_keys(r)
+    ref = expected_keys(r)
     assert keyed.count() == r.count()
     assert keyed.exceptAll(ref).count() == 0
 
@@ -30,7 +30,7 @@ def test_weighted_keys_expand_each_row(spark, sf001):
     w = r.withColumn("p", (F.abs(F.xxhash64("tconst")) % 4 + 1).cast("long"))
     keyed = with_surrogate_key(w, ORDER, "k", weight="p")
     expanded = w.withColumn("_x", F.explode(F.sequence(F.lit(1), F.col("p").cast("int")))).drop("_x", "p")
-    assert keyed.exceptAll(reference_keys(expanded)).count() == 0
+    assert keyed.exceptAll(expected_keys(expanded)).count() == 0
 
 
 def test_hot_tied_rows_still_dense(spark):

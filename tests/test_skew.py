@@ -8,8 +8,8 @@ from cinestar.operators.joins import (
     HOT_SHARE_CONF, MIN_SAMPLED_ROWS_CONF, SAMPLE_FRACTION_CONF, hot_keys,
 )
 from cinestar.plans import dashboard_jobs, star_jobs
-from reference import compare
-from test_reference_sql import SQL_DIR
+from sql_check import compare
+from test_sql_agreement import SQL_DIR
 
 SALTED = {HOT_SHARE_CONF: "0.01", SAMPLE_FRACTION_CONF: "0.5", MIN_SAMPLED_ROWS_CONF: "50"}
 JOBS = [star_jobs.fact_ratings, star_jobs.dim_titles, star_jobs.bridge_title_names,
@@ -37,7 +37,7 @@ def test_hot_keys_found(spark, sf001):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_salted_results_match_reference(salted, sf001, job):
+def test_salted_results_match_sql(salted, sf001, job):
     df = job(salted, sf001)
     sql = (SQL_DIR / f"{job.__name__}.sql").read_text()
     assert not compare(df.collect(), df.columns, sql, sf001)
