@@ -109,7 +109,7 @@ def with_imputed_timestamp(df: DataFrame, out: str, start_year: str, end_year: s
 
 
 def seconds_of_day(ts: Column) -> Column:
-    """Seconds since midnight, the integer form of ``time_text``."""
+    """Seconds since midnight of a zone-less timestamp (the integer form of HH:mm:ss)."""
     return (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
 
 
