@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,13 +105,16 @@ def start_hourly_activity(ratings: DataFrame, weights: DataFrame, result_path: s
 
 
 def read_hourly_activity(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest complete hourly result written by ``start_hourly_activity``."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(result_path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = [st.getPath().toString() for st in fs.listStatus(root)
-            if st.isDirectory() and st.getPath().getName().startswith("batch-")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not done:
+    """The newest hourly result written by ``start_hourly_activity``.
+
+    Each batch folder holds one file, written and committed whole, so the
+    rows of the highest-numbered batch folder are the current dashboard.
+    """
+    try:
+        rows = spark.read.schema(HOURLY_SCHEMA).parquet(f"{result_path}/batch-*")
+    except AnalysisException:
         return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.parquet(max(done)).orderBy("hour")
+    tagged = rows.withColumn(
+        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/(batch-[^/]+)/[^/]+$", 1))
+    latest = tagged.agg(F.max("_batch").alias("_batch"))
+    return tagged.join(F.broadcast(latest), "_batch").drop("_batch").orderBy("hour")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from cinestar.plans import dashboard_jobs, load_jobs, prepare_jobs, star_jobs
@@ -15,7 +18,10 @@ JOBS = [dashboard_jobs.avg_rating_by_release_year, dashboard_jobs.hourly_activit
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
