@@ -30,6 +30,7 @@ SPAN = 12
 _GROUPS = [range(i, SPAN, 4) for i in range(4)]
 MASKS = [sorted({*range(SPAN)} - {*_GROUPS[i], *_GROUPS[j]}) for i in range(4) for j in range(i)]
 LEAKS = "doc_id long, leaks array<struct<item_id:long,start:long,length:long,matched:long>>"
+_LEAK_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "start", "length", "matched")]))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _FILTER_BITS = 22
 
@@ -127,15 +128,7 @@ def _searcher(index, share: float):
                         start, stop = words.offsets[doc], words.offsets[doc + 1]
                         run = items.verify(words.hashes[start:stop], item, int(begin - start), share) if stop - start >= SPAN else None
                         if run:
-                            leaks[doc].append({"item_id": int(items.ids[item]), "start": run[0], "length": run[1], "matched": run[2]})
+                            leaks[doc].append((int(items.ids[item]), *run))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), pa.array([_distinct(x) for x in leaks], _LEAK_TYPE)], ["doc_id", "leaks"])
+                    [batch["doc_id"].slice(a, b - a), pa.array([sorted(set(x), key=lambda r: (r[1], r[0])) for x in leaks], _LEAK_TYPE)], ["doc_id", "leaks"])
     return run
-
-
-_LEAK_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "start", "length", "matched")]))
-
-
-def _distinct(leaks: list[dict]) -> list[dict]:
-    """Leaks in text order, each passage of an item once."""
-    return [dict(x) for x in sorted({tuple(sorted(leak.items(), key=lambda p: "start item_id length matched".index(p[0]))) for leak in leaks})]

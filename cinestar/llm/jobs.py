@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.llm import bpe, context_tree, order_minhash, substring_dedup, token_counts
+from cinestar.llm import (bpe, context_tree, decontaminate, jaccard_join, order_minhash, private_data, quality,
+                          substring_dedup, token_counts, toxicity)
 from cinestar.session import read_table
 
 
@@ -39,6 +40,44 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data and the words that give it away; count it by kind and list its places."""
+    found = private_data.find_private_data(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS),
+                        F.sha2(listed(of_kind(*private_data.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List benchmark passages in every document, also with some words replaced."""
+    found = decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"),
+                        F.array_sort(F.array_distinct("leaks.item_id")).alias("item_ids"), "leaks")
+
+
+def _classified(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every text; a third of the documents is held out from learning."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return _classified(quality.score_quality(docs, labels, lambda doc_id: fold_of(doc_id, 3) != 1), 0.5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every text; a third of the documents is held out from learning."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return _classified(toxicity.score_toxicity(docs, labels, lambda doc_id: fold_of(doc_id, 3) != 1), toxicity.REJECT)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every text under a context tree and under word frequencies; a seventh is held out."""
     found = context_tree.score_texts(read_table(spark, data_dir, "documents"), lambda doc_id: fold_of(doc_id, 7) != 2)
