@@ -143,12 +143,13 @@ def sanitise(docs: DataFrame, **settings) -> DataFrame:
     """
     spans = find_private_data(docs, **settings).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
+    columns = docs.columns
     both = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [sanitised(t, [(s["kind"], s["start"], s["end"]) for s in spans]) if spans else t
                      for t, spans in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in docs.columns], docs.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns], columns)
 
     return both.drop("_id", "_key").mapInArrow(run, docs.schema)
