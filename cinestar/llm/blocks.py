@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 ENTRIES = "range long, block long, keys array<long>, vals array<long>"
-ANSWERS = "block long, keys array<long>, vals array<long>, sums array<long>"
+ANSWERS = "block long, keys array<long>, vals array<long>"
 
 
 def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
@@ -63,14 +63,12 @@ def flat(column: pa.ChunkedArray, dtype=np.int64) -> np.ndarray:
     return (np.concatenate(parts) if parts else np.empty(0, np.int64)).astype(np.int64, copy=False).view(dtype)
 
 
-def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]],
-           measure: Callable[[np.ndarray, np.ndarray], list[int]] = lambda keys, vals: []) -> DataFrame:
+def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
     """Answer blocks about their keys.
 
     ``combine(keys, vals)`` gets all entries of a range ordered by key (no
     ``vals`` if the blocks sent none) and returns a mask of the entries to answer
     and the values for all entries, or None to answer with the keys alone.
-    Every block also gets what ``measure`` finds for each range, as ``sums``.
     """
 
     def reply(table: pa.Table) -> pa.Table:
@@ -80,7 +78,6 @@ def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray], tuple[np
         senders = np.repeat(blocks, sizes)
         order = np.argsort(keys, kind="stable")
         keys, vals, senders = keys[order], vals[order] if len(vals) else vals, senders[order]
-        sums = measure(keys, vals)
         mask, values = combine(keys, vals)
         keys, senders = keys[mask], senders[mask]
         order = np.argsort(senders, kind="stable")
@@ -88,8 +85,7 @@ def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray], tuple[np
         ends = np.searchsorted(senders[order], who, side="right")
         return pa.table({"block": who, "keys": lists(keys[order], ends),
                          "vals": pa.nulls(len(who), pa.list_(pa.int64())) if values is None
-                         else lists(values[mask][order], ends),
-                         "sums": pa.array([sums] * len(who), pa.list_(pa.int64()))})
+                         else lists(values[mask][order], ends)})
 
     return sent.groupBy("range").applyInArrow(reply, ANSWERS)
 

@@ -32,7 +32,10 @@ from cinestar.llm.words import chunks, hash_words, mix
 DEPTH = 5
 SCORES = ("doc_id long, training boolean, n_bytes long, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double, bits_per_byte double")
+BLOCK_BYTES = 16 << 20
 _GRAMS = "part long, keys array<long>, vals array<long>"
+#: Values for the keys that a block sent to a range, in their order.
+_REPLIES = "block long, range long, vals array<long>, sums array<long>"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _END = mix(np.array([0xE4D], np.uint64))[0]
@@ -209,7 +212,7 @@ def score_texts(docs: DataFrame, training: Callable[[Column], Column]) -> DataFr
     ``score`` is the log10 probability of the text under the context tree, ``base_score`` that of its words
     under add-one smoothed word frequencies, with one end token per text.
     """
-    count = B.block_count(docs)
+    count = B.block_count(docs, BLOCK_BYTES)
     spark = docs.sparkSession
     short = spark.sparkContext.broadcast(_short_table(docs, training(F.col("doc_id"))))
     groups = B.in_blocks(docs, count).withColumn("training", training(F.col("doc_id"))).groupBy("block")
@@ -219,17 +222,20 @@ def score_texts(docs: DataFrame, training: Callable[[Column], Column]) -> DataFr
         for a, b in chunks(texts):
             yield table.slice(a, b - a), texts[a:b], table["training"].slice(a, b - a).to_numpy()
 
-    def words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def word_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The block's distinct words in order, and how often training texts hold them."""
         keys, counts = [], []
-        for part, texts, learn in parts(table):
+        for _, texts, learn in parts(table):
             found = hash_words(texts, fold=True)
-            keys += [found.hashes, np.array([_END])]
-            counts += [learn[found.text_of()].astype(np.int64), np.array([learn.sum()], np.int64)]
-        return B.entries(key[0].as_py(), *_counted(keys, counts), count)
+            names, n = _counted([found.hashes, np.array([_END])], [learn[found.text_of()].astype(np.int64), np.array([learn.sum()])])
+            keys.append(names)
+            counts.append(n)
+        return _counted(keys, counts)
 
-    def grams(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def run_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The block's distinct byte runs in the order of their mixed values, and their training counts."""
         keys, counts = [], []
-        for part, texts, learn in parts(table):
+        for _, texts, learn in parts(table):
             for some, weight in ((learn, 1), (~learn, 0)):
                 chosen = [t for t, s in zip(texts, some) if s]
                 if chosen:
@@ -239,15 +245,23 @@ def score_texts(docs: DataFrame, training: Callable[[Column], Column]) -> DataFr
         names, total = _counted(keys, counts)
         names = mix(names.view(np.uint64))
         order = np.argsort(names)
-        return B.entries(key[0].as_py(), names[order], total[order], count)
+        return names[order], total[order]
 
-    def summed(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = B.runs(keys)
-        total = np.add.reduceat(vals, starts) if len(starts) else vals
-        return np.ones(len(keys), bool), np.repeat(total, np.diff(np.append(starts, len(keys))))
+    def words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return B.entries(key[0].as_py(), *word_counts(table), count)
 
-    def totals(keys: np.ndarray, vals: np.ndarray) -> list[int]:
-        return [int(vals.sum()), len(np.unique(keys[vals > 0]))]
+    def grams(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return B.entries(key[0].as_py(), *run_counts(table), count)
+
+    def replies(asked: pa.Table, keys: np.ndarray, vals: np.ndarray, sums: list[int]) -> pa.Table:
+        ends = np.cumsum([len(k) for k in asked["keys"]])
+        return pa.table({"block": asked["block"], "range": asked["range"],
+                         "vals": B.lists(vals[np.searchsorted(keys, B.flat(asked["keys"], np.uint64))], ends),
+                         "sums": pa.array([sums] * len(ends), pa.list_(pa.int64()))})
+
+    def summed(table: pa.Table) -> pa.Table:
+        keys, vals = _counted([B.flat(table["keys"], np.uint64)], [B.flat(table["vals"])])
+        return replies(table, keys, vals, [int(vals.sum()), int(np.count_nonzero(vals))])
 
     def packed(part: np.ndarray, keys: np.ndarray, vals: np.ndarray) -> pa.Table:
         order = np.argsort(part, kind="stable")
@@ -264,23 +278,18 @@ def score_texts(docs: DataFrame, training: Callable[[Column], Column]) -> DataFr
         runs, counts = B.flat(table["keys"]), B.flat(table["vals"])
         found = long_contexts(runs, counts.astype(np.float64), short.value)
         keys = mix(runs.view(np.uint64))
-        return packed(B.range_of(keys, count), keys, found)
+        return packed(B.range_of(keys, count), keys, found.astype(np.float32).view(np.int32).astype(np.int64))
 
     def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, vals = B.lookup(known)
-        out = B.flat(asked["keys"], np.uint64)
-        ends = np.cumsum([len(k) for k in asked["keys"]])
-        return pa.table({"block": asked["block"], "keys": B.lists(out, ends),
-                         "vals": B.lists(vals[np.searchsorted(keys, out)], ends),
-                         "sums": pa.nulls(len(ends), pa.list_(pa.int64()))})
+        return replies(asked, *B.lookup(known), [])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         kinds = answers["kind"].to_numpy(zero_copy_only=False)
-        about_words = answers.filter(pa.array(kinds == "word"))
-        names, counts = B.lookup(about_words)
+        about_words, about_runs = (answers.filter(pa.array(kinds == k)).sort_by("range") for k in ("word", "run"))
+        (names, _), (runs, _) = word_counts(table), run_counts(table)
+        counts, chances = B.flat(about_words["vals"]), B.flat(about_runs["vals"]).astype(np.int32).view(np.float32).astype(np.float64)
         tokens, distinct = B.flat(about_words["sums"]).reshape(-1, 2).sum(0).tolist()
-        runs, chances = B.lookup(answers.filter(pa.array(kinds == "run")))
-        chances, names_at, runs_at = chances.view(np.float64), _Slots(names), _Slots(runs)
+        names_at, runs_at = _Slots(names), _Slots(runs)
         end = counts[np.searchsorted(names, _END)]
         out = []
         for part, texts, learn in parts(table):
@@ -301,6 +310,7 @@ def score_texts(docs: DataFrame, training: Callable[[Column], Column]) -> DataFr
 
     sent_words, sent_grams = groups.applyInArrow(words, B.ENTRIES), groups.applyInArrow(grams, B.ENTRIES)
     weighed = sent_grams.groupBy("range").applyInArrow(by_context, _GRAMS).groupBy("part").applyInArrow(weigh, _GRAMS)
-    chances = sent_grams.groupBy("range").cogroup(weighed.groupBy("part")).applyInArrow(reply, B.ANSWERS)
-    notes = B.answer(sent_words, summed, totals).withColumn("kind", F.lit("word")).unionByName(chances.withColumn("kind", F.lit("run")))
+    chances = sent_grams.groupBy("range").cogroup(weighed.groupBy("part")).applyInArrow(reply, _REPLIES)
+    counts = sent_words.groupBy("range").applyInArrow(summed, _REPLIES)
+    notes = counts.withColumn("kind", F.lit("word")).unionByName(chances.withColumn("kind", F.lit("run")))
     return groups.cogroup(notes.groupBy("block")).applyInArrow(score, SCORES)
