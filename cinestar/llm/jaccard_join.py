@@ -33,6 +33,8 @@ from cinestar.llm.words import chunks, hash_words, mix
 from cinestar.operators.keys import materialize
 
 PAIRWISE = 64
+#: Blocks whose short lists one task compares; they hold little, as most documents have none.
+BLOCKS_PER_LIST_RANGE = 24
 _SET = ["n_shingles", "set_a", "set_b"]
 
 
@@ -73,6 +75,25 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
+def _spanning(links: np.ndarray) -> np.ndarray:
+    """As few of ``links`` as connect the same documents: less than one per document."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    parent = list(range(len(nodes)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    kept = []
+    for row, (a, b) in enumerate(ends.reshape(-1, 2).tolist()):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            kept.append(row)
+    return links[kept]
+
+
 class InvertedLists:
     """Inverted lists over the distinct shingle sets of one block."""
 
@@ -140,7 +161,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                 rows.append(np.stack([own[order[place]].view(np.int64), np.full(len(place), doc_id),
                                       np.full(len(place), len(own)), place], 1))
         token, doc, n, place = np.concatenate(rows).T
-        return pa.table({"range": B.range_of(np.ascontiguousarray(token).view(np.uint64), count), "token": token, "doc_id": doc,
+        return pa.table({"range": B.range_of(np.ascontiguousarray(token).view(np.uint64), -(-count // BLOCKS_PER_LIST_RANGE)), "token": token, "doc_id": doc,
                          "block": np.full(len(doc), key[0].as_py()), "n": n, "place": place})
 
     def routes(table: pa.Table) -> pa.Table:
@@ -182,6 +203,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
             for doc_id, own in zip(visitors["doc_id"].to_pylist(), shingle_sets(visitors["text"].to_pylist(), size)):
                 near = ids[lists.search(own, percent)]
                 links.append(np.stack([np.full(len(near), doc_id), near], 1))
+            links = [_spanning(np.concatenate(links))]
         a, b = np.concatenate(links).T
         return pa.table({"a": a, "b": b})
 
