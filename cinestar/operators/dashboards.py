@@ -74,8 +74,8 @@ def _round2(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def _fact_title_attributes(titles: DataFrame, episodes: DataFrame,
-                           principals: DataFrame) -> DataFrame:
-    rows = title_rows(titles, episodes).where(
+                           principals: DataFrame, series_titles: bool) -> DataFrame:
+    rows = title_rows(titles, episodes, series_titles).where(
         F.col("runtimeMinutes").isNotNull() & F.col("startDate").isNotNull())
     return rows.select(
         "tconst", "titleType", "originalTitle", "seriesTitle", "genres", "runtimeMinutes",
@@ -84,11 +84,13 @@ def _fact_title_attributes(titles: DataFrame, episodes: DataFrame,
 
 
 def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFrame,
-                             principals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+                             principals: DataFrame,
+                             series_titles: bool = True,
+                             minutes: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame]:
     """(title_facts, minute_facts, quarter_facts) from staging tables, without expanding the fact."""
     ts = F.col("timestamp")
     stamped = ratings.where(ts.isNotNull())
-    attrs = _fact_title_attributes(titles, episodes, principals)
+    attrs = _fact_title_attributes(titles, episodes, principals, series_titles)
 
     per_title = stamped.groupBy("tconst").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -104,18 +106,19 @@ def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: Da
         (F.col("_sum") * p).alias("rating_sum"),
     )
 
+    # Titles and minutes together are nearly unique, so ratings meet their title before they are counted.
     sod = seconds_of_day(ts)
-    per_minute = stamped.groupBy(
+    timed = stamped.select(
         "tconst",
         F.floor(sod / 3600).cast("long").alias("hour"),
         F.floor((sod % 3600) / 60).cast("long").alias("minute"),
-    ).agg(F.count(F.lit(1)).alias("_rows"), F.count("rating").alias("_rated"))
+        F.col("rating").isNotNull().cast("long").alias("_rated"),
+    )
     minute_facts = (
-        per_minute.join(attrs.select("tconst", "p"), "tconst")
+        lookup_join(timed, attrs.select("tconst", "p"), "tconst", heat=ratings)
         .groupBy("hour", "minute")
-        .agg(F.sum(F.col("_rows") * p).alias("fact_rows"),
-             F.sum(F.col("_rated") * p).alias("rated"))
-    )
+        .agg(F.sum(p).alias("fact_rows"), F.sum(F.col("_rated") * p).alias("rated"))
+    ) if minutes else None
 
     per_quarter = stamped.groupBy(
         "tconst", F.year(ts).cast("long").alias("year"), F.quarter(ts).cast("long").alias("quarter"),
@@ -133,10 +136,15 @@ def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: Da
 
 def inputs_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFrame,
                         principals: DataFrame, names: DataFrame | None = None,
-                        akas: DataFrame | None = None) -> DashboardInputs:
-    """Dashboard inputs computed directly from (prepared) staging tables."""
+                        akas: DataFrame | None = None, series_titles: bool = True,
+                        minutes: bool = True) -> DashboardInputs:
+    """Dashboard inputs computed directly from (prepared) staging tables.
+
+    ``series_titles=False`` skips looking up each episode's series, and
+    ``minutes=False`` leaves out the facts per minute of the day.
+    """
     title_facts, minute_facts, quarter_facts = title_facts_from_staging(
-        titles, episodes, ratings, principals)
+        titles, episodes, ratings, principals, series_titles, minutes)
     people = heat = None
     if names is not None:
         people = known_for_pairs(names, "primaryName", "primaryProfession")
@@ -339,3 +347,30 @@ DASHBOARDS = {
     "longest_movie": longest_movie,
     "top_directors": top_directors,
 }
+
+
+def ratings_by_region(inputs: DashboardInputs) -> DataFrame:
+    """Titles, rated facts and mean rating per region in which a title has an alias."""
+    places = inputs.aliases.where(F.col("region").isNotNull()).select("tconst", "region").distinct()
+    g = places.join(inputs.title_facts, "tconst").groupBy("region").agg(
+        F.countDistinct("tconst").alias("titles"), F.sum("rated").alias("rating_count"), F.sum("rating_sum").alias("_sum"))
+    return g.select("region", "titles", "rating_count", _round2(_mean(F.col("_sum"), F.col("rating_count"))).alias("avg_rating"))
+
+
+def crew_ratings(crews: DataFrame, ratings: DataFrame, names: DataFrame) -> DataFrame:
+    """How the titles of every director and writer are rated, from the comma-joined crew lists.
+
+    Ratings become one row per title before they meet the crews, so a title
+    that holds a large share of all ratings costs one row per crew member.
+    """
+    roles = F.explode(F.array(F.struct(F.lit("director").alias("role"), F.col("directors").alias("people")),
+                              F.struct(F.lit("writer").alias("role"), F.col("writers").alias("people")))).alias("r")
+    people = (crews.select("tconst", roles).select("tconst", "r.role", F.explode(F.split("r.people", ",")).alias("nconst"))
+              .select("tconst", "role", F.expr("trim(BOTH ' ' FROM nconst)").alias("nconst"))
+              .where(F.col("nconst") != "").distinct())
+    rated = ratings.where(F.col("rating").isNotNull()).groupBy("tconst").agg(
+        F.count("rating").alias("_n"), F.sum("rating").alias("_sum"))
+    g = people.join(rated, "tconst").groupBy("nconst", "role").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("_n").alias("rating_count"), F.sum("_sum").alias("_sum"))
+    return g.join(names.select("nconst", F.col("primaryName").alias("name")), "nconst", "left").select(
+        "nconst", "role", "name", "titles", "rating_count", _round2(F.col("_sum") / F.col("rating_count")).alias("avg_rating"))

@@ -31,34 +31,31 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SAMPLE_FRACTION = 0.01
-# A key needs at least this many sampled rows to count as hot, so small
-# inputs (where no key can be costly) are joined plainly.
-MIN_SAMPLED_ROWS = 1000
+# A share estimated from fewer sampled rows of a key is noise.
+MIN_SAMPLED_ROWS = 30
 # Session settings that override the three defaults above.
 HOT_SHARE_CONF = "cinestar.skew.hotShare"
 SAMPLE_FRACTION_CONF = "cinestar.skew.sampleFraction"
 MIN_SAMPLED_ROWS_CONF = "cinestar.skew.minSampledRows"
-MAX_BUCKETS = 4096
 _SALT, _BUCKETS = "_salt", "_buckets"
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
              sample_fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 11,
-             min_sampled_rows: int = MIN_SAMPLED_ROWS) -> DataFrame | None:
+             min_sampled_rows: int = MIN_SAMPLED_ROWS) -> DataFrame:
     """(key, buckets) for keys of ``df`` holding at least ``hot_share`` of its rows.
 
     Shares are estimated on a seeded sample.  At most ``1 / hot_share`` keys
-    can qualify, whatever the size of ``df``.  Returns None when the sample
-    is too small for any key to qualify.
+    can qualify, whatever the size of ``df``.  The list is computed once and
+    returned as stored rows, so all its readers see the same keys.
     """
     sampled = df.select(key).sample(fraction=sample_fraction, seed=seed)
     total = sampled.count()
-    if total < min_sampled_rows:
-        return None
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNotNull())
     per_bucket = max(total * hot_share, 1.0)
-    return counts.where((F.col("_n") >= per_bucket) & (F.col("_n") >= min_sampled_rows)).select(
-        key, F.least(F.ceil(F.col("_n") / F.lit(per_bucket)), F.lit(MAX_BUCKETS)).cast("int").alias(_BUCKETS))
+    found = counts.where((F.col("_n") >= per_bucket) & (F.col("_n") >= min_sampled_rows)).select(
+        key, F.ceil(F.col("_n") / F.lit(per_bucket)).cast("int").alias(_BUCKETS))
+    return df.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
@@ -87,8 +84,6 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
         min_sampled_rows = int(conf.get(MIN_SAMPLED_ROWS_CONF, str(MIN_SAMPLED_ROWS)))
     source = (heat if heat is not None else big).select(key)
     found = hot_keys(source, key, hot_share, sample_fraction, min_sampled_rows=min_sampled_rows)
-    if found is None:
-        return big.join(lookup, key, how)
     hot = F.broadcast(found)
     buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])

@@ -106,27 +106,33 @@ def dim_title_start_date(titles: DataFrame) -> DataFrame:
     )
 
 
-def title_rows(titles: DataFrame, episodes: DataFrame) -> DataFrame:
+def title_rows(titles: DataFrame, episodes: DataFrame, series_titles: bool = True) -> DataFrame:
     """Titles of the title dimension with their attributes, before keying.
 
     Movies and series, plus episodes that have an episode row.  Besides the
     dimension's columns it carries what the fact needs: ``runtimeMinutes``,
     ``startDate`` and, for episodes, ``seasonNumber``/``episodeNumber``.
+
+    Series are looked up for the episodes alone, so titles without a parent
+    take no part in that join.  ``series_titles=False`` leaves ``seriesTitle``
+    null and saves the join; use it where title ids are unique.
     """
     t = titles.select("tconst", "titleType", "originalTitle", "genres", "isAdult",
                       "runtimeMinutes", "startDate")
     e = episodes.select("tconst", "parentTconst", "seasonNumber", "episodeNumber",
                         F.lit(True).alias("_has_episode"))
-    parents = titles.select(F.col("tconst").alias("parentTconst"),
-                            F.col("originalTitle").alias("_parent_title"))
+    if series_titles:
+        parents = titles.select(F.col("tconst").alias("parentTconst"),
+                                F.col("originalTitle").alias("_parent_title"))
+        e = lookup_join(e, parents, "parentTconst", "left")
+    else:
+        e = e.withColumn("_parent_title", F.lit(None).cast("string"))
     has_ep = F.col("_has_episode").isNotNull()
     kept = t.join(e, "tconst", "left").where(
         F.col("titleType").isin(*DIM_TITLE_TYPES) | ((F.col("titleType") == EPISODE_TYPE) & has_ep)
     )
-    with_parent = lookup_join(kept, parents, "parentTconst", "left",
-                              heat=episodes.select("parentTconst"))
     is_episode_type = F.col("titleType") == EPISODE_TYPE
-    return with_parent.select(
+    return kept.select(
         "tconst", "titleType", "originalTitle", "genres",
         F.when(F.col("isAdult"), F.lit("18+")).otherwise(F.lit("PG")).alias("rating"),
         F.when(has_ep, F.concat(F.lit("S"), F.col("seasonNumber").cast("string"),

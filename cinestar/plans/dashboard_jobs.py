@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestar.operators import dashboards
-from cinestar.plans.inputs import prepared_staging
+from cinestar.plans.inputs import prepared_staging, tables
 
 
 def _inputs(spark: SparkSession, data_dir: str, people: bool = False,
-            aliases: bool = False) -> dashboards.DashboardInputs:
+            aliases: bool = False, series_titles: bool = False,
+            minutes: bool = False) -> dashboards.DashboardInputs:
     s = prepared_staging(spark, data_dir)
     return dashboards.inputs_from_staging(
         s.titles, s.episodes, s.ratings, s.principals,
-        names=s.names if people else None, akas=s.akas if aliases else None)
+        names=s.names if people else None, akas=s.akas if aliases else None,
+        series_titles=series_titles, minutes=minutes)
 
 
 def avg_rating_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def avg_rating_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average ratings per minute for each hour of the day."""
-    return dashboards.hourly_activity(_inputs(spark, data_dir))
+    return dashboards.hourly_activity(_inputs(spark, data_dir, minutes=True))
 
 
 def top_regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def top_regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_by_episode_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 50 series by highest episode number, with their mean rating."""
-    return dashboards.series_by_episode_count(_inputs(spark, data_dir))
+    return dashboards.series_by_episode_count(_inputs(spark, data_dir, series_titles=True))
 
 
 def most_prolific_actors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,14 @@ def ratings_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_by_posting_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows and mean rating per year and quarter of posting."""
     return dashboards.ratings_by_posting_quarter(_inputs(spark, data_dir))
+
+
+def ratings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles, facts and mean rating per region in which titles have an alias."""
+    return dashboards.ratings_by_region(_inputs(spark, data_dir, aliases=True))
+
+
+def crew_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles, ratings and mean rating of every director and writer."""
+    t = tables(spark, data_dir, "title_crew", "title_ratings", "name_basics")
+    return dashboards.crew_ratings(t["title_crew"], t["title_ratings"], t["name_basics"])

@@ -27,12 +27,12 @@ def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged data line loads under its table's layout."""
-    return tsv.check_all(_lines(spark, data_dir)).select("file", "line_no", "loaded")
+    return tsv.judge_all(_lines(spark, data_dir)).select("file", "line_no", "loaded")
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected staged lines with the first failing field and the kind of fault."""
-    return tsv.check_all(_lines(spark, data_dir)).where(~F.col("loaded")).select(
+    return tsv.judge_all(_lines(spark, data_dir)).where(~F.col("loaded")).select(
         "file", "line_no", "line", "kind", "column", "position")
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinestar.operators import audits, dashboards, prepare, star
 from cinestar.plans.inputs import prepared_staging, table, tables
 from cinestar.plans.prepare_jobs import PREPARED_TITLE_HEADER
 from cinestar.sources import staging, tsv
-from cinestar.sources.catalog import drop_staging, publish, work_folder
+from cinestar.sources.catalog import drop_staging, publish, register, work_folder, write_version
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,17 @@ def _expected_fact_rows(s: star.StagingTables) -> DataFrame:
 
 
 def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, DataFrame]:
-    """Build, check and publish the nine star tables (dimensions first)."""
+    """Build, check and then publish the nine star tables (dimensions first).
+
+    The tables go live only after all of them are written and have passed the
+    key checks; a failed check leaves the previous star in place.
+    """
+    spark = s.titles.sparkSession
     builder = star.StarBuilder(s)
-    published = {}
-    for name in star.STAR_TABLES:
-        published[name] = publish(builder.table(name), namespace, name)
-    audits.assert_star_valid(audits.star_key_check(published, _expected_fact_rows(s)))
-    return published
+    written = {name: write_version(builder.table(name), namespace, name) for name in star.STAR_TABLES}
+    candidate = {name: spark.read.parquet(path) for name, path in written.items()}
+    audits.assert_star_valid(audits.star_key_check(candidate, _expected_fact_rows(s)))
+    return {name: register(spark, namespace, name, path) for name, path in written.items()}
 
 
 def _row_counts(spark: SparkSession, named: dict[str, DataFrame], label: str) -> DataFrame:
@@ -138,3 +143,39 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, stage_dir: str | None
         log.info("%s.%s: %d rows", *r)
     return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint")
 
+
+def star_refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a full star refresh put in quarantine, read back after staging is dropped."""
+    refresh_from_lines(table(spark, data_dir, "staged_lines"))
+    return spark.table(f"`{STAGING_NS}`.`{staging.REJECTS_TABLE}`").select("file", "line_no", "line", "kind", "column")
+
+
+#: Per dashboard: the columns read back as item, average and amount.
+READ_BACK = {
+    "avg_rating_by_release_year": ("release_year", "avg_rating", None),
+    "hourly_activity": ("hour", "avg_ratings_per_minute", None),
+    "top_regional_series": ("title", "avg_rating", None),
+    "series_by_episode_count": ("series_title", "avg_rating", "episode_count"),
+    "most_prolific_actors": ("nconst", "avg_rating", "title_count"),
+    "longest_movie": ("title", "avg_runtime", "max_runtime"),
+    "top_directors": ("director", "avg_rating", "vote_count"),
+}
+
+
+def dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, run the seven dashboards on it, publish them and read them back in row order.
+
+    Each published dashboard is one file of at most a row per release year,
+    so its rows are numbered as they stand in the file.
+    """
+    publish_star(prepared_staging(spark, data_dir))
+    stored = {name: spark.table(f"`{STAR_NS}`.`{name}`") for name in star.STAR_TABLES}
+    out = None
+    for name, df in publish_dashboards(stored).items():
+        item, average, amount = READ_BACK[name]
+        rows = df.select(
+            F.lit(name).alias("dashboard"), (F.monotonically_increasing_id() + 1).alias("position"),
+            F.col(item).cast("string").alias("item"), F.col(average).cast("double").alias("average"),
+            (F.col(amount) if amount else F.lit(None)).cast("long").alias("amount"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -42,8 +42,19 @@ def new_version(spark: SparkSession, namespace: str, name: str,
 
 
 def register(spark: SparkSession, namespace: str, name: str, location: str) -> DataFrame:
-    """Point table ``namespace.name`` at the Parquet folder ``location``."""
+    """Point table ``namespace.name`` at the Parquet folder ``location``.
+
+    A table whose columns stay the same is never missing: only its location
+    changes.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    if table_exists(spark, namespace, name):
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}"))
+        if not partitioned and spark.table(_quoted(namespace, name)).schema == spark.read.parquet(location).schema:
+            place = location.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {_quoted(namespace, name)} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(f"{namespace}.{name}")
+            return spark.table(_quoted(namespace, name))
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(namespace, name)}")
     spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}")):
@@ -51,16 +62,20 @@ def register(spark: SparkSession, namespace: str, name: str, location: str) -> D
     return spark.table(_quoted(namespace, name))
 
 
+def write_version(df: DataFrame, namespace: str, name: str, base_dir: str | None = None) -> str:
+    """Write ``df`` as a new version of ``namespace.name`` that isn't live yet; returns its folder."""
+    location = new_version(df.sparkSession, namespace, name, base_dir)
+    df.write.mode("errorifexists").parquet(location)
+    return location
+
+
 def publish(df: DataFrame, namespace: str, name: str, base_dir: str | None = None) -> DataFrame:
     """Write ``df`` as table ``namespace.name``, creating the namespace if missing.
 
     The rows go to a new version folder; the table is re-pointed only after
     the write succeeded.  Returns the published table.
     """
-    spark = df.sparkSession
-    location = new_version(spark, namespace, name, base_dir)
-    df.write.mode("errorifexists").parquet(location)
-    return register(spark, namespace, name, location)
+    return register(df.sparkSession, namespace, name, write_version(df, namespace, name, base_dir))
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:

@@ -47,10 +47,11 @@ def load_table(lines: DataFrame, table: str, namespace: str = "staging",
     row per file) and is returned as a local frame.
     """
     spark = lines.sparkSession
-    checked = check_lines(lines_of_table(lines, table), table).persist(StorageLevel.MEMORY_AND_DISK)
+    own = lines_of_table(lines, table)
+    checked = check_lines(own, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = publish(accepted_rows(checked, table), namespace, table)
-        report_rows = load_report(checked, table).collect()
+        report_rows = load_report(checked, own, table).collect()
         rejects = rejected_lines(checked)
         if rejects_folder is not None:
             part = f"{rejects_folder}/table_name={table}"

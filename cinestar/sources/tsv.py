@@ -187,6 +187,11 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
         *[f"CASE WHEN loaded THEN _t{i + 1} END AS `{f.name}`" for i, f in enumerate(layout)])
 
 
+_TABLE_OF_FILE = "CASE " + " ".join(
+    f"WHEN startswith(file, {_sql_text(prefix)}) THEN '{table}'"
+    for prefix, table in FILE_KINDS.items()) + " END"
+
+
 def judge_all(lines: DataFrame) -> DataFrame:
     """Judge the lines of every staged file kind in one pass.
 
@@ -195,10 +200,7 @@ def judge_all(lines: DataFrame) -> DataFrame:
     each line is chosen by its file kind, so the staged lines are scanned
     once whatever the number of kinds.
     """
-    kind_of = "CASE " + " ".join(
-        f"WHEN startswith(file, {_sql_text(prefix)}) THEN '{table}'"
-        for prefix, table in FILE_KINDS.items()) + " END"
-    known = lines.selectExpr("file", "line_no", "line", f"{kind_of} AS table_name").where(
+    known = lines.selectExpr("file", "line_no", "line", f"{_TABLE_OF_FILE} AS table_name").where(
         F.col("table_name").isNotNull())
     values = _with_values(known, _MAX_FIELDS)
     faults, names = [], []
@@ -243,18 +245,23 @@ def _first_error_message() -> Column:
                         F.col("_e.position")))
 
 
-def load_report(checked: DataFrame, table: str | None = None) -> DataFrame:
+def load_report(checked: DataFrame, lines: DataFrame, table: str | None = None) -> DataFrame:
     """Per file: status, lines parsed and loaded, errors, and the first error's place.
 
     ``checked`` are judged lines of one table (named by ``table``) or of
-    several, carrying ``table_name``.  One small aggregate: a row per file.
+    several, carrying ``table_name``; ``lines`` are the staged lines they come
+    from, whose headers stand for files without data lines.  One small
+    aggregate: a row per file.
     """
     if table is not None:
         checked = checked.withColumn("table_name", F.lit(table))
+    headers = lines.where(F.col("line_no") == 1).selectExpr("file", f"{_TABLE_OF_FILE} AS table_name")
+    checked = checked.select("file", "table_name", "line_no", "loaded", "kind", "column", "position", "character").unionByName(
+        headers.where(F.col("table_name").isNotNull()), allowMissingColumns=True)
     first_error = F.min(F.when(~F.col("loaded"), F.struct(
         "line_no", "kind", "column", "position", "character")))
     g = checked.groupBy("file", "table_name").agg(
-        F.count(F.lit(1)).alias("rows_parsed"),
+        F.count("loaded").alias("rows_parsed"),
         F.count_if(F.col("loaded")).alias("rows_loaded"),
         first_error.alias("_e"),
     )
@@ -277,14 +284,9 @@ def load_report(checked: DataFrame, table: str | None = None) -> DataFrame:
     )
 
 
-def check_all(lines: DataFrame) -> DataFrame:
-    """Verdict for every data line of every staged file kind (``judge_all``)."""
-    return judge_all(lines)
-
-
 def load_report_all(lines: DataFrame) -> DataFrame:
     """``load_report`` for every staged file of every kind, from one pass over the lines."""
-    return load_report(judge_all(lines))
+    return load_report(judge_all(lines), lines)
 
 
 def tsv_lines(df: DataFrame) -> DataFrame:
@@ -311,9 +313,9 @@ def tsv_lines(df: DataFrame) -> DataFrame:
 def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``df`` as one new folder of tab-separated text with a single header line.
 
-    The header is its own one-line part (partition 0, so it is the first file
-    of the folder); data rows are written in parallel by their own tasks, with
-    no quoting, escaping or trimming.  ``path`` must not exist yet.
+    The header is the first line of the folder's first file; data rows are
+    written in parallel by their own tasks, with no quoting, escaping or
+    trimming.  ``path`` must not exist yet.
     """
     spark = df.sparkSession
     header = spark.createDataFrame([("\t".join(df.columns),)], "value string").coalesce(1)
@@ -324,13 +326,6 @@ def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
 
 
 def read_tsv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a folder written by ``write_tsv``: line, is_header.
-
-    ``write_tsv`` puts the header alone in the folder's first file (by name),
-    so a line is the header exactly when it comes from that file.
-    """
-    rows = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("_f"), F.col("value").alias("line"))
-    first = rows.agg(F.min("_f").alias("_f")).select("_f", F.lit(True).alias("_h"))
-    return rows.join(F.broadcast(first), "_f", "left").select(
-        "line", F.coalesce(F.col("_h"), F.lit(False)).alias("is_header"))
+    """Lines of a folder written by ``write_tsv``: line, is_header (the folder's first line)."""
+    return read_staged_files(spark, path, whole_folders=True).select(
+        "line", (F.col("line_no") == 1).alias("is_header"))

@@ -49,7 +49,7 @@ def test_salted_join_equals_plain_join(spark):
     lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(0, 3000, 2)]
                                    + [("k0", "again")], "k string, label string")
     assert hot_keys(big, "k", hot_share=0.1, sample_fraction=1.0, min_sampled_rows=10).count() == 1
-    assert hot_keys(big.limit(5), "k", sample_fraction=1.0) is None
+    assert hot_keys(big.limit(5), "k", sample_fraction=1.0).count() == 0
     for how in ("inner", "left"):
         salted = lookup_join(big, lookup, "k", how, hot_share=0.1, sample_fraction=1.0,
                              min_sampled_rows=10)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestar.sources.tsv import check_lines, judge_all, load_report, scan_tsv
+from cinestar.sources.tsv import check_lines, judge_all, load_report, load_report_all, scan_tsv
 
 TAB = "\t"
 ACCENTED_255 = "é" * 255
@@ -74,7 +74,7 @@ def test_single_pass_judge_agrees(judged):
 
 def test_report_points_at_first_error(judged):
     _, df = judged
-    report = load_report(check_lines(df, "title_basics"), "title_basics").collect()[0]
+    report = load_report(check_lines(df, "title_basics"), df, "title_basics").collect()[0]
     assert report["status"] == "PARTIALLY_LOADED"
     assert (report["rows_parsed"], report["errors_seen"]) == (len(CASES), sum(not c[1] for c in CASES))
     assert report["first_error_line"] == 3
@@ -82,6 +82,14 @@ def test_report_points_at_first_error(judged):
     assert report["first_error_column_name"] == '"TITLE_BASICS"["PRIMARYTITLE":3]'
 
 
+def test_report_lists_files_without_data_lines(spark):
+    df = spark.createDataFrame([("title.crew-1", 1, "h"), ("title.crew-2", 1, "h"), ("title.crew-2", 2, "tt1\t\\N\t\\N")],
+                               "file string, line_no bigint, line string")
+    got = {r["file"]: (r["status"], r["rows_parsed"], r["errors_seen"], r["first_error_line"])
+           for r in load_report_all(df).collect()}
+    assert got == {"title.crew-1": ("LOADED", 0, 0, None), "title.crew-2": ("LOADED", 1, 0, None)}
+
+
 def test_scan_keeps_empty_fields(spark):
     df = spark.createDataFrame([("f", 1, "h"), ("f", 2, "a\t\t\\N"), ("f", 3, "")],
                                "file string, line_no bigint, line string")

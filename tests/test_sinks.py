@@ -29,6 +29,16 @@ def test_tsv_round_trip(spark):
     assert data == ["tt1\t7.0\t2020-01-02T03:04:05", "tt2\t7.33\t\\N", "tt3\t\\N\t\\N"]
 
 
+def test_one_header_however_the_rows_are_partitioned(spark):
+    df = spark.range(40).selectExpr("concat('tt', id) AS tconst", "id AS n")
+    for frame in (df.coalesce(1), df.orderBy("n").limit(5), df.repartition(4), df.where("n < 0")):
+        out = os.path.join(scratch(), "rows")
+        tsv.write_tsv(frame, out)
+        lines = tsv.read_tsv_folder(spark, out).collect()
+        assert [r["line"] for r in lines if r["is_header"]] == ["tconst\tn"]
+        assert len(lines) == frame.count() + 1
+
+
 def test_staged_files_are_numbered_per_file_and_folder(spark):
     df = spark.createDataFrame([(f"tt{i}", float(i), None) for i in range(50)],
                                "tconst string, rating double, timestamp timestamp_ntz").repartition(4)
