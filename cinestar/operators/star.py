@@ -109,8 +109,16 @@ def dim_title_start_date(titles: DataFrame) -> DataFrame:
 def title_rows(titles: DataFrame, episodes: DataFrame, series_titles: bool = True) -> DataFrame:
     """Titles of the title dimension with their attributes, before keying.
 
-    Movies and series, plus episodes that have an episode row.  Besides the
-    dimension's columns it carries what the fact needs: ``runtimeMinutes``,
+    These are movies and series, plus episodes that have an episode row.
+    ``series_titles`` is explained at ``described_titles``.
+    """
+    return described_titles(titles, episodes, series_titles).where("in_dimension").drop("in_dimension")
+
+
+def described_titles(titles: DataFrame, episodes: DataFrame, series_titles: bool = True) -> DataFrame:
+    """Every title with its attributes, and whether it is ``in_dimension``.
+
+    Besides the dimension's columns it carries what the fact needs: ``runtimeMinutes``,
     ``startDate`` and, for episodes, ``seasonNumber``/``episodeNumber``.
 
     Series are looked up for the episodes alone, so titles without a parent
@@ -128,11 +136,8 @@ def title_rows(titles: DataFrame, episodes: DataFrame, series_titles: bool = Tru
     else:
         e = e.withColumn("_parent_title", F.lit(None).cast("string"))
     has_ep = F.col("_has_episode").isNotNull()
-    kept = t.join(e, "tconst", "left").where(
-        F.col("titleType").isin(*DIM_TITLE_TYPES) | ((F.col("titleType") == EPISODE_TYPE) & has_ep)
-    )
     is_episode_type = F.col("titleType") == EPISODE_TYPE
-    return kept.select(
+    return t.join(e, "tconst", "left").select(
         "tconst", "titleType", "originalTitle", "genres",
         F.when(F.col("isAdult"), F.lit("18+")).otherwise(F.lit("PG")).alias("rating"),
         F.when(has_ep, F.concat(F.lit("S"), F.col("seasonNumber").cast("string"),
@@ -141,6 +146,7 @@ def title_rows(titles: DataFrame, episodes: DataFrame, series_titles: bool = Tru
         "runtimeMinutes", "startDate",
         F.when(is_episode_type, F.col("seasonNumber")).cast("long").alias("seasonNumber"),
         F.when(is_episode_type, F.col("episodeNumber")).cast("long").alias("episodeNumber"),
+        (F.col("titleType").isin(*DIM_TITLE_TYPES) | (is_episode_type & has_ep)).alias("in_dimension"),
     )
 
 

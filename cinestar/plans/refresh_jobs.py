@@ -13,11 +13,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.operators import audits, dashboards, prepare, star
+from cinestar.operators import audits, dashboards, prepare, star, title_update
+from cinestar.operators.keys import materialize
 from cinestar.plans.inputs import prepared_staging, table, tables
 from cinestar.plans.prepare_jobs import PREPARED_TITLE_HEADER
 from cinestar.sources import staging, tsv
 from cinestar.sources.catalog import drop_staging, publish, register, work_folder, write_version
+from cinestar.sources.downloads import judge_download, load_downloads, loaded_rows
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,38 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(spark, published, "table_name")
 
 
+def download_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folder of downloaded (gzip) files -> staging -> star; line counts per file.
+
+    ``data_dir`` holds the files themselves, several per kind; they stay as they are.
+    """
+    report = load_downloads(spark, data_dir, STAGING_NS)
+    publish_star(_staging_tables(staging.read_staging(spark, STAGING_NS)))
+    drop_staging(spark, STAGING_NS)
+    return report
+
+
+def apply_title_download(published: DataFrame, titles: DataFrame, episodes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Update a published title dimension with downloaded title and episode ``lines``.
+
+    ``titles`` (with years) and ``episodes`` are the rows that the dimension was built from.
+    """
+    judged = lambda name: materialize(judge_download(tsv.lines_of_table(lines, name), name))
+    newer = lambda name: title_update.newest_rows(loaded_rows(judged(name), name, "file", "line_no"), "tconst")
+    return title_update.update_titles(
+        published, prepare.enrich_titles(title_update.replace_rows(titles, newer("title_basics"), "tconst")),
+        title_update.replace_rows(episodes, newer("title_episode"), "tconst"))
+
+
+def title_dimension_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply newer title and episode files to the published title dimension, keeping every key."""
+    t = tables(spark, data_dir, "title_basics", "title_episode", "raw_lines")
+    published = publish(star.dim_titles(prepare.enrich_titles(t["title_basics"]), t["title_episode"]), STAR_NS, "dim_titles")
+    updated = apply_title_download(published, t["title_basics"], t["title_episode"], t["raw_lines"])
+    publish(updated.drop("change"), STAR_NS, "dim_titles")
+    return updated
+
+
 def publish_dashboards(star_tables: dict[str, DataFrame],
                        namespace: str = DASHBOARD_NS) -> dict[str, DataFrame]:
     """Run the seven dashboards over a published star and publish each result.

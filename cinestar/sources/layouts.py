@@ -79,3 +79,13 @@ def file_prefix(table: str) -> str:
             return prefix
     raise KeyError(f"unknown staging table {table!r}")
 
+
+#: Layouts of the files as downloaded.  Titles have years instead of dates and no last update, and
+#: ratings have one mean per title; the other files are staged as they come.
+DOWNLOAD_LAYOUTS: dict[str, list[Field]] = LAYOUTS | {
+    "title_basics": [
+        *LAYOUTS["title_basics"][:5], Field("startYear", BIGINT), Field("endYear", BIGINT),
+        Field("runtimeMinutes", BIGINT), _t("genres", 255),
+    ],
+    "title_ratings": [_t("tconst", 15), Field("averageRating", DOUBLE), _t("numVotes")],
+}

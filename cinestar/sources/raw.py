@@ -22,4 +22,5 @@ RAW_SCHEMAS: dict[str, str] = {
     "name_basics": "nconst string, primaryName string, birthYear bigint, deathYear bigint, "
                    "primaryProfession string, knownForTitles string",
     "staged_lines": "file string, line_no bigint, line string",
+    "raw_lines": "file string, line_no bigint, line string",
 }

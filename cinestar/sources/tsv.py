@@ -42,7 +42,7 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TOO_LONG, BAD_VALUE, FIELD_COUNT = "too_long", "bad_value", "field_count"
 
 
-def read_staged_files(spark: SparkSession, path: str, whole_folders: bool = False) -> DataFrame:
+def read_staged_files(spark: SparkSession, path: str, whole_folders: bool = False, names: str = "*") -> DataFrame:
     """Read staged text files (plain or gzip) into ``(file, line_no, line)`` rows.
 
     ``path`` is a file, a folder of files, or a folder of folders.  By
@@ -50,7 +50,7 @@ def read_staged_files(spark: SparkSession, path: str, whole_folders: bool = Fals
     ``whole_folders`` each folder is one staged file, named by the folder,
     whose lines run through its part files in name order; this reads folders
     written by Spark (``write_tsv``), where only the first part holds the
-    header.
+    header.  Only files whose names match the pattern ``names`` are read.
 
     Line numbers come from the scan itself: each split of a file is read in
     order, so ``monotonically_increasing_id`` counts lines within a split.
@@ -60,7 +60,7 @@ def read_staged_files(spark: SparkSession, path: str, whole_folders: bool = Fals
     checkpoint_dir(spark)
     path_parts = F.split(F.col("_metadata.file_path"), "/")
     name = F.element_at(path_parts, -2) if whole_folders else F.col("_metadata.file_name")
-    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(path)
             .select(
                 F.col("_metadata.file_path").alias("_path"),
                 name.alias("file"),
@@ -152,7 +152,7 @@ _VERDICT = [
 ]
 
 
-def check_lines(lines: DataFrame, table: str) -> DataFrame:
+def check_lines(lines: DataFrame, table: str, layouts: dict[str, list[Field]] = LAYOUTS) -> DataFrame:
     """Judge every data line of ``lines`` against the layout of ``table``.
 
     ``lines`` are the staged lines of that table's files (see
@@ -167,7 +167,7 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
     per field, then typed values and faults, then the verdict), so every
     field is parsed once.
     """
-    layout = LAYOUTS[table]
+    layout = layouts[table]
     n = len(layout)
     values = _with_values(lines.select("file", "line_no", "line"), n)
     typed = values.selectExpr(
