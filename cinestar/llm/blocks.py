@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 ENTRIES = "range long, block long, keys array<long>, vals array<long>"
+SLOT_ENTRIES = "range long, block long, keys array<int>, vals array<long>"
 ANSWERS = "block long, keys array<long>, vals array<long>"
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
@@ -39,9 +41,9 @@ def in_blocks(docs: DataFrame, count: int) -> DataFrame:
 
 
 def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Arrow lists of 64-bit integers, cut at ``ends`` (the first list starts at 0)."""
+    """Arrow lists of signed integers as wide as ``values``, cut at ``ends`` (the first list starts at 0)."""
     offsets = np.concatenate([[0], ends]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(f"i{values.itemsize}")))
 
 
 def range_of(keys: np.ndarray, count: int) -> np.ndarray:
@@ -49,6 +51,23 @@ def range_of(keys: np.ndarray, count: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
 
 
+def slots_of(keys: np.ndarray, count: int) -> np.ndarray:
+    """Round keys, in their order, to 2**32 slots in each of ``count`` ranges; the upper half is the range.
+
+    Keys rarely share a slot, at any ``count``, as ranges hold about as many keys each.
+    """
+    wide = (keys >> np.uint64(32)) * np.uint64(count)
+    inside = (wide & _LOW) + ((keys & _LOW) * np.uint64(count) >> np.uint64(32))
+    return wide & ~_LOW | np.minimum(inside, _LOW)
+
+
+def slot_entries(block: int, slots: np.ndarray, vals: np.ndarray, count: int) -> pa.Table:
+    """As ``entries``, for sorted distinct slots, which travel in half the bytes of keys."""
+    ends = np.searchsorted((slots >> np.uint64(32)).astype(np.int64), np.arange(count), side="right")
+    return pa.table({"range": np.arange(count), "block": np.full(count, block),
+                     "keys": lists((slots & _LOW).astype(np.uint32), ends), "vals": lists(vals, ends)})
+
+
 def entries(block: int, keys: np.ndarray, vals: np.ndarray | None, count: int) -> pa.Table:
     """A block's sorted distinct ``keys`` with ``vals``, if any; one row per range of the key space."""
     ends = np.searchsorted(range_of(keys, count), np.arange(count), side="right")
@@ -68,11 +87,14 @@ def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray], tuple[np
 
     ``combine(keys, vals)`` gets all entries of a range ordered by key (no
     ``vals`` if the blocks sent none) and returns a mask of the entries to answer
-    and the values for all entries, or None to answer with the keys alone.
+    and the values for all entries, or None to answer with the keys alone.  Blocks
+    that sent slots are answered with whole slots.
     """
 
     def reply(table: pa.Table) -> pa.Table:
         keys, vals = flat(table["keys"], np.uint64), flat(table["vals"])
+        if table.schema.field("keys").type.value_type == pa.int32():
+            keys = keys & _LOW | np.uint64(table["range"][0].as_py() << 32)
         blocks = table["block"].to_numpy()
         sizes = np.concatenate([[0], *(np.diff(c.offsets.to_numpy()) for c in table["keys"].chunks)])[1:].astype(np.int64)
         senders = np.repeat(blocks, sizes)

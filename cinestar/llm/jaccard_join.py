@@ -8,6 +8,8 @@ n inverted lists.
 2. Blocks of documents learn how long the inverted list of each of their shingles is.  A partner
    must occur in one of the n - T + 1 shortest lists, so most documents, whose shingles are mostly
    their own, are done.  The short lists tell the others in which blocks a partner may be.
+   Shingles that share a slot (``blocks.slots_of``) count as one list here; any lengths that all
+   documents agree on lead to the same links.
 3. There, DivideSkip finds the partners: lists other than the longest are merged, documents that
    occur in enough of them are probed by binary search in the longest, and those that reach the
    required overlap are linked.
@@ -140,8 +142,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
     def lengths(key: tuple[pa.Scalar, ...], table: pa.Table, notes: pa.Table) -> pa.Table:
         _, sets = read(table, notes)
-        keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        return B.entries(key[0].as_py(), keys, counts, count)
+        slots, counts = np.unique(B.slots_of(np.concatenate([np.empty(0, np.uint64), *sets]), count), return_counts=True)
+        return B.slot_entries(key[0].as_py(), slots, counts, count)
 
     def shared(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = B.runs(keys)
@@ -153,7 +155,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
         keys, vals = B.lookup(notes.filter(pa.array(notes["kind"].to_numpy(zero_copy_only=False) == "length")))
         rows = [np.empty((0, 4), np.int64)]
         for doc_id, own in zip(ids, sets):
-            at, there = B.find(keys, own)
+            at, there = B.find(keys, B.slots_of(own, count))
             length = np.where(there, vals[at] if len(vals) else 1, 1)
             order = np.lexsort((own, length))[:len(own) - _needed(len(own), percent) + 1]
             place = np.flatnonzero(length[order] > 1)
@@ -208,7 +210,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
         return pa.table({"a": a, "b": b})
 
     by_block = lambda notes: groups.cogroup(notes.groupBy("block"))
-    found = B.answer(by_block(chosen).applyInArrow(lengths, B.ENTRIES), shared)
+    found = B.answer(by_block(chosen).applyInArrow(lengths, B.SLOT_ENTRIES), shared)
     notes = found.select("block", "keys", "vals", F.lit("length").alias("kind")).unionByName(chosen)
     postings = by_block(notes).applyInArrow(short_lists, "range long, token long, doc_id long, block long, n long, place long")
     visits = postings.groupBy("range").applyInArrow(routes, "doc_id long, target long").distinct()

@@ -1,5 +1,7 @@
 """Passage dedup, near-duplicate groups and components against brute force."""
 
+import numpy as np
+
 from cinestar.llm import blocks
 from cinestar.llm.components import components
 from cinestar.llm.jaccard_join import link_documents
@@ -41,6 +43,15 @@ def test_groups_match_brute_force(docs, rows, monkeypatch):
     assert any(i != g for i, g in group.items())
 
 
+def test_slots_keep_order_and_range():
+    rng = np.random.default_rng(3)
+    keys = np.sort(np.concatenate([rng.integers(0, 1 << 64, 100_000, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)]))
+    for count in (1, 7, 64, 1_000_003):
+        slots = blocks.slots_of(keys, count)
+        assert (slots[1:] >= slots[:-1]).all() and len(np.unique(slots)) > 0.999 * len(keys)
+        assert ((slots >> np.uint64(32)).astype(np.int64) == blocks.range_of(keys, count)).all()
+
+
 def test_repeated_rows_share_a_group(spark):
     docs = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f")], "doc_id long, text string")
     assert {r.component_id for r in link_documents(docs).collect()} == {7}
