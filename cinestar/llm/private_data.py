@@ -1,14 +1,15 @@
 """Find personal data, and the words that give it away, by their co-occurrence in the corpus.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  These are the protected
-entities.  A word near an entity gives it away to the degree that it narrows down which entity stands there:
-with D documents that hold entities, a word t and an entity e near each other in n of them,
+entities.  A word in the same document gives an entity away to the degree that it narrows down which entity
+stands there: with D documents, a word t and an entity e together in n of them,
 
     disclosed(t, e) = log(n * D / (docs(t) * docs(e))) / log(D / docs(e)),
 
 1 if the word stands only beside that entity and 0 if it stands beside it no more often than by chance.
-Words that disclose ``threshold`` or more, in at least ``support`` documents, are marked as well and replaced
-in the sanitised text.  Counts cover all documents.
+An entity that stands in one document is judged like any other: there, the rarer a word is in the corpus,
+the more it tells.  Words that disclose ``threshold`` or more are marked wherever they stand in a document
+that holds the entity, and replaced in the sanitised text.  All counts cover all documents.
 
 Cases: null and empty texts hold nothing; spans count code points, their end is exclusive; rows that share
 a doc_id are told apart by their text; an empty table gives an empty result.
@@ -17,6 +18,7 @@ a doc_id are told apart by their text; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,8 +28,6 @@ from pyspark.sql import functions as F
 from cinestar.operators.keys import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Code points on either side of an entity in which words count as near.
-NEAR = 60
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -35,8 +35,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 _SPAN = "struct<kind:string,start:long,end:long>"
-_NEAR_TYPE = "array<struct<entity:string,term:string,start:long,end:long>>"
-FOUND = f"doc_id long, text_key long, spans array<{_SPAN}>, near {_NEAR_TYPE}"
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+#: Distinct words that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 500_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,55 +76,110 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _near(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Each entity with the words near it that aren't part of an entity."""
-    out = []
-    for kind, start, end in spans:
-        entity = f"{kind}:{text[start:end].lower()}"
-        for low, high in ((max(0, start - NEAR), start), (end, min(len(text), end + NEAR))):
-            for word in _TERM.finditer(text, low, high):
-                a, b = word.span()
-                whole = (a > low or a == 0 or not text[a - 1].isalnum()) and (b < high or b == len(text) or not text[b].isalnum())
-                if whole and not any(a < e and s < b for _, s, e in spans):
-                    out.append((entity, word[0].lower(), a, b))
-    return out
+def _tuples(spans: list[dict]) -> list[tuple[str, int, int]]:
+    return [(s["kind"], s["start"], s["end"]) for s in spans]
+
+
+def _without(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with zeros in place of its entities, so that only words outside them are found."""
+    out, done = [], 0
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], "0" * (end - start)]
+            done = end
+    return "".join(out) + text[done:]
+
+
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """The distinct words outside entities, in lower case."""
+    return {w.lower() for w in set(_TERM.findall(_without(text, spans)))}
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Entities and the words near them for every document."""
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    """Entities of every document, and the text of those that have any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            spans = [entities(t) for t in texts]
+            texts = batch["text"].to_pylist()
+            spans = [entities(t or "") for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(spans, span),
-                 pa.array([_near(t, s) if s else [] for t, s in zip(texts, spans)], near)], ["doc_id", "text_key", "spans", "near"])
+                [batch["doc_id"], batch["text_key"], batch["row"], pa.array(spans, _SPANS),
+                 pa.array([t if s else None for t, s in zip(texts, spans)], pa.string())], ["doc_id", "text_key", "row", "spans", "text"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
+        run, f"doc_id long, text_key long, row long, spans array<{_SPAN}>, text string")
+
+
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """How many documents hold each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        passed = lambda: pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                if text:
+                    counts.update(_terms(text, entities(text)))
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield passed()
+                    counts.clear()
+        yield passed()
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, FOUND)
+    return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
 
 
-def find_private_data(docs: DataFrame, threshold: float = 0.5, support: int = 3) -> DataFrame:
+def _held(found: DataFrame) -> DataFrame:
+    """The distinct entities and words of each document that holds entities."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = [(t, _tuples(s)) for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+            names = [list({f"{k}:{t[a:b].lower()}" for k, a, b in s}) for t, s in both]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names, pa.list_(pa.string())),
+                                              pa.array([list(_terms(t, s)) for t, s in both], pa.list_(pa.string()))],
+                                             ["row", "entities", "terms"])
+
+    return found.where("text is not null").select("row", "text", "spans").mapInArrow(
+        run, "row long, entities array<string>, terms array<string>")
+
+
+def _telling(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """``row`` and the words that give one of its entities away.
+
+    Entities that stand in the same documents are given away by the same words, so they count as one: a
+    document with thousands of addresses of its own doesn't pair each of them with each word.
+    """
+    total, held = float(found.count()), _held(found)
+    named = held.select("row", F.explode(F.transform("entities", lambda e: F.xxhash64(e))).alias("entity"))
+    places = named.groupBy("entity").agg(F.count("*").alias("with_entity"), F.sum(F.col("row").cast("decimal(20,0)")).alias("rows"))
+    alike = named.join(places, "entity").select("row", "with_entity", F.xxhash64("with_entity", "rows").alias("alike")).distinct()
+    beside = held.select("row", F.explode("terms").alias("term")).join(alike, "row")
+    pairs = beside.groupBy("alike", "with_entity", "term").agg(F.count("*").alias("both"))
+    bits = F.log(F.lit(total) / F.col("with_entity"))
+    gained = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
+    telling = pairs.join(_document_counts(docs), "term").where((bits > 0) & (gained >= threshold * bits)).select("alike", "term")
+    return beside.join(telling, ["alike", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+
+
+def find_private_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text) and ``spans`` of every document.
 
     A span has a kind (one of ``KINDS``, or ``term`` for a word that gives an entity away), start and end.
     """
     found = materialize(_scan(docs))
-    near = found.where(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    beside = near.select("doc_id", "entity", "term").distinct()
-    total = beside.agg(F.countDistinct("doc_id")).first()[0]
-    pairs = beside.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= support)
-    of_entity = beside.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    of_term = beside.groupBy("term").agg(F.countDistinct("doc_id").alias("with_term"))
-    bits = F.log(F.lit(float(total)) / F.col("with_entity"))
-    gained = F.log(F.col("both") * float(total) / (F.col("with_term") * F.col("with_entity")))
-    telling = pairs.join(of_entity, "entity").join(of_term, "term").where((bits > 0) & (gained >= threshold * bits)).select("entity", "term")
-    marked = (near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_key")
-              .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms")))
-    return found.join(marked, ["doc_id", "text_key"], "left").select(
-        "doc_id", "text_key", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, spans, terms in zip(*(batch[c].to_pylist() for c in ("text", "spans", "terms"))):
+                spans, terms = _tuples(spans), set(terms or ())
+                words = _TERM.finditer(_without(text, spans)) if terms else ()
+                out.append(spans + [("term", *w.span()) for w in words if w[0].lower() in terms])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(out, _SPANS)], ["doc_id", "text_key", "spans"])
+
+    return found.join(_telling(docs, found, threshold), "row", "left").select("doc_id", "text_key", "text", "spans", "terms").mapInArrow(
+        mark, f"doc_id long, text_key long, spans array<{_SPAN}>")
 
 
 def sanitised(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -144,7 +200,7 @@ def sanitise(docs: DataFrame, **settings) -> DataFrame:
     spans = find_private_data(docs, **settings).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
     columns = docs.columns
-    both = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    both = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

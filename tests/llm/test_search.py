@@ -31,6 +31,15 @@ def test_words_that_give_an_entity_away(spark, no_docs):
     assert find_private_data(no_docs).collect() == [] and sanitise(no_docs).collect() == []
 
 
+def test_words_are_judged_by_all_documents(spark):
+    """Invented texts: a name far from an address that stands once, and a word that is common away from addresses."""
+    far = "so it goes on " * 20
+    texts = [f"Quentin {far} write to q@example.com today, Quentin", *["so it goes on today"] * 30, "write it on"]
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    clean = [r.text for r in sanitise(docs).collect() if "EMAIL" in r.text]
+    assert clean == [f"[TERM] {far} [TERM] to [EMAIL] today, [TERM]"]
+
+
 def test_leaks_survive_replaced_words(spark, no_docs):
     item = [f"w{i}" for i in range(20)]
     changed = item[:6] + ["other"] + item[7:14] + ["new"] + item[15:]
