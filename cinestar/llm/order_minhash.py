@@ -54,10 +54,9 @@ def sketch(text: str) -> np.ndarray:
         grams *= _STEP
         grams += codes[j:n + j]
     grams = mix(grams)
-    # Sorting the hash with the position in its low bits brings equal k-mers together in text order.
-    mask = np.uint64((1 << n.bit_length()) - 1)
-    packed = np.sort((grams & ~mask) | np.arange(n, dtype=np.uint64))
-    at, kind = (packed & mask).astype(np.int64), packed & ~mask
+    # A stable sort brings equal k-mers together in text order.
+    at = np.argsort(grams, kind="stable")
+    kind = grams[at]
     new = np.ones(n, bool)
     new[1:] = kind[1:] != kind[:-1]
     index = np.arange(n)

@@ -1,5 +1,6 @@
 """Private data, benchmark leaks and fingerprints."""
 
+import random
 import re
 
 from cinestar.llm.decontaminate import find_leaks
@@ -63,3 +64,8 @@ def test_fingerprints_follow_the_next_document(docs, rows, no_docs):
     assert got[65].fingerprint == got[3].fingerprint and fingerprint_with_edits(no_docs).collect() == []
     base = "the quick brown fox jumps over the lazy dog and runs far away from here " * 3
     assert likeness(sketch(base), sketch(base.replace("lazy", "tired", 1))) > likeness(sketch(base), sketch(base[::-1]))
+
+
+def test_fingerprints_do_not_depend_on_the_length():
+    text = "".join(random.Random(4).choices("abcdefgh ", k=1030))
+    assert likeness(sketch(text), sketch(text + "x")) > 0.9
