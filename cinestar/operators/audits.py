@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestar.operators.star import credit_counts
+from cinestar.operators.star import StagingTables, credit_counts, title_rows
 
 # Declared primary keys of the staging layout.
 DECLARED_KEYS = [
@@ -110,6 +110,22 @@ def eligible_fact_titles(title_rows_df: DataFrame, principals: DataFrame) -> Dat
             .select("tconst").join(credit_counts(principals), "tconst"))
 
 
+def expected_fact_rows(s: StagingTables) -> DataFrame:
+    """``fact_rows`` per title id: the product of how often the id stands in each table that the fact joins.
+
+    Timestamped ratings, credits, title rows with a runtime and a start date, rows of
+    the title dimension, and episode rows, if there are any.
+    """
+    rows_of = lambda df, name: df.groupBy("tconst").agg(F.count(F.lit(1)).alias(name))
+    dated = s.titles.where(F.col("runtimeMinutes").isNotNull() & F.col("startDate").isNotNull())
+    counted = (rows_of(s.ratings.where(F.col("timestamp").isNotNull()), "_ratings")
+               .join(rows_of(s.principals, "_credits"), "tconst").join(rows_of(dated, "_titles"), "tconst")
+               .join(rows_of(title_rows(s.titles, s.episodes), "_dims"), "tconst")
+               .join(rows_of(s.episodes, "_episodes"), "tconst", "left"))
+    return counted.select("tconst", (F.col("_ratings") * F.col("_credits") * F.col("_titles") * F.col("_dims")
+                                     * F.coalesce("_episodes", F.lit(1))).alias("fact_rows"))
+
+
 # ---------------------------------------------------------------------------
 # Star checks
 # ---------------------------------------------------------------------------
@@ -143,20 +159,28 @@ def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: r["rows"] for r in _union(parts).collect()}
 
 
-def dense_violations(table: DataFrame, key: str, name: str, rows: int | None = None) -> DataFrame:
-    """Keys missing from 1..N plus repeated keys (0 when the key is exactly 1..N).
+def key_violations(table: DataFrame, name: str, rows: int, key: str | None, resolved: dict[str, int]) -> DataFrame:
+    """Checks of one table in one scan: its own dense ``key``, and foreign keys that must lie in ``1..resolved[column]``.
 
-    N, the row count, is a single number (fetched first unless given); the
-    check itself is one aggregate over the distinct keys.
+    Each row sets a bit in a bitmap of the 32,768 keys around its own.  Tasks combine
+    their bitmaps before the shuffle, so a table stored in key order sends four
+    kilobytes per 32,768 rows.  A dense key is charged with the keys missing from 1..N
+    and with the repeated ones; a foreign key with each row that lies outside its range.
     """
-    if rows is None:
-        rows = table.count()
-    per_key = table.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    k, n = F.col("_k"), F.col("_n")
-    return per_key.agg(
-        F.lit(f"dense:{name}").alias("check"),
-        (F.lit(rows) - F.count_if(k.isNotNull() & (k >= 1) & (k <= rows))
-         + F.coalesce(F.sum(n - 1), F.lit(0))).cast("long").alias("violations"))
+    outside = [F.count_if(F.col(c).isNull() | (F.col(c) < 1) | (F.col(c) > top)).alias(f"resolves:{name}.{c}")
+               for c, top in resolved.items()]
+    if key is None:
+        found = table.agg(*outside)
+    else:
+        k = F.col(key)
+        per_range = table.groupBy(F.bitmap_bucket_number(k).alias("_range"), k.between(1, rows).alias("_inside")).agg(
+            F.bitmap_count(F.bitmap_construct_agg(F.coalesce(F.bitmap_bit_position(k), F.lit(0)))).alias("_keys"), *outside)
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        missing, repeated = rows - total(F.when(F.col("_inside"), F.col("_keys"))), rows - total("_keys")
+        found = per_range.agg((missing + repeated).alias(f"dense:{name}"),
+                              *(total(f"`resolves:{name}.{c}`").alias(f"resolves:{name}.{c}") for c in resolved))
+    named = [F.struct(F.lit(c).alias("check"), F.col(f"`{c}`").cast("long").alias("violations")) for c in found.columns]
+    return found.select(F.inline(F.array(*named)))
 
 
 def resolve_violations(child: DataFrame, child_name: str, col: str, parent: DataFrame) -> DataFrame:
@@ -169,16 +193,29 @@ def resolve_violations(child: DataFrame, child_name: str, col: str, parent: Data
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
 
 
-def star_key_check(star: dict[str, DataFrame], expected_fact_rows: DataFrame) -> DataFrame:
-    """The 16 star checks; ``expected_fact_rows`` has one column ``fact_rows`` per title."""
-    counts = row_counts({t: star[t] for t, _ in DENSE_KEYS})
-    parts = [dense_violations(star[t], k, t, counts[t]) for t, k in DENSE_KEYS]
-    parts += [resolve_violations(star[c], c, col, star[p]) for c, col, p in RESOLVING_KEYS]
-    actual = counts["fact_ratings"]
-    expected = expected_fact_rows.agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("_e"))
+def star_key_check(star: dict[str, DataFrame], expected_facts: DataFrame) -> DataFrame:
+    """The 16 star checks; ``expected_facts`` has one column ``fact_rows`` per title.
+
+    Dimensions are checked first.  A key of a dimension that holds exactly 1..N
+    resolves if it lies in that range, so facts and bridges are then checked without
+    a join, each in one scan; only the keys of a faulty dimension are looked up.
+    """
+    own_key, counts = dict(DENSE_KEYS), row_counts({t: star[t] for t, _ in DENSE_KEYS})
+    dims = [t for t in own_key if t != "fact_ratings"]
+    checked = _union([key_violations(star[t], t, counts[t], own_key[t], {}) for t in dims]).collect()
+    sound = {t for t in dims if (f"dense:{t}", 0) in map(tuple, checked)}
+    parts = [star["dim_titles"].sparkSession.createDataFrame(checked, "check string, violations bigint")]
+    for child in ("fact_ratings", "bridge_title_akas", "bridge_title_names"):
+        keys = {col: parent for c, col, parent in RESOLVING_KEYS if c == child}
+        in_range = {col: counts[parent] for col, parent in keys.items() if parent in sound}
+        if child in own_key or in_range:
+            parts.append(key_violations(star[child], child, counts.get(child, 0), own_key.get(child), in_range))
+        parts += [resolve_violations(star[child], child, col, star[parent])
+                  for col, parent in keys.items() if parent not in sound]
+    expected = expected_facts.agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("_e"))
     parts.append(expected.select(
         F.lit("fact_count").alias("check"),
-        F.abs(F.lit(actual) - F.col("_e")).cast("long").alias("violations")))
+        F.abs(F.lit(counts["fact_ratings"]) - F.col("_e")).cast("long").alias("violations")))
     return _union(parts)
 
 

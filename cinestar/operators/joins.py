@@ -26,8 +26,11 @@ key misjudged by the sample costs balance, not correctness.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SAMPLE_FRACTION = 0.01
@@ -49,13 +52,52 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
     can qualify, whatever the size of ``df``.  The list is computed once and
     returned as stored rows, so all its readers see the same keys.
     """
-    sampled = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    total = sampled.count()
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNotNull())
-    per_bucket = max(total * hot_share, 1.0)
-    found = counts.where((F.col("_n") >= per_bucket) & (F.col("_n") >= min_sampled_rows)).select(
-        key, F.ceil(F.col("_n") / F.lit(per_bucket)).cast("int").alias(_BUCKETS))
-    return df.sparkSession.createDataFrame(found.collect(), found.schema)
+    counts = df.select(key).sample(fraction=sample_fraction, seed=seed).rollup(key).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping(key).alias("is_total"))
+    top = counts.orderBy(F.desc("n")).limit(int(1 / hot_share) + 2).collect()
+    per_bucket = max(sum(r["n"] for r in top if r["is_total"]) * hot_share, 1.0)
+    found = [(r[key], math.ceil(r["n"] / per_bucket)) for r in top
+             if not r["is_total"] and r[key] is not None and r["n"] >= max(per_bucket, min_sampled_rows)]
+    schema = StructType([df.select(key).schema[0], StructField(_BUCKETS, IntegerType())])
+    return df.sparkSession.createDataFrame(found, schema)
+
+
+def _hot_keys_by_settings(df: DataFrame, key: str, hot_share: float | None = None, sample_fraction: float | None = None,
+                          min_sampled_rows: int | None = None) -> DataFrame:
+    """``hot_keys`` with thresholds that aren't given taken from the session settings, else from the defaults."""
+    conf = df.sparkSession.conf
+    if hot_share is None:
+        hot_share = float(conf.get(HOT_SHARE_CONF, str(DEFAULT_HOT_SHARE)))
+    if sample_fraction is None:
+        sample_fraction = float(conf.get(SAMPLE_FRACTION_CONF, str(DEFAULT_SAMPLE_FRACTION)))
+    if min_sampled_rows is None:
+        min_sampled_rows = int(conf.get(MIN_SAMPLED_ROWS_CONF, str(MIN_SAMPLED_ROWS)))
+    return hot_keys(df, key, hot_share, sample_fraction, min_sampled_rows=min_sampled_rows)
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, left_heat: DataFrame | None = None,
+                right_heat: DataFrame | None = None) -> DataFrame:
+    """Inner join of two tables that may both repeat a key, with hot keys of either side cut into a grid.
+
+    A key that is hot on the left gets rows of tasks, one that is hot on the right
+    gets columns of tasks.  A left row goes to one row of the grid and is repeated
+    for each of its columns, a right row the other way round, so every pair of rows
+    meets in exactly one task.  A key repeats a row at most as often as the key has
+    buckets on the other side, which is less than the pairs that the row is part of.
+    Key shares are estimated on the ``_heat`` frames, where given (see ``lookup_join``).
+    """
+    rows, columns = "_grid_row", "_grid_column"
+    hot = [_hot_keys_by_settings((heat if heat is not None else side).select(key), key).withColumnRenamed(_BUCKETS, name)
+           for side, heat, name in ((left, left_heat, rows), (right, right_heat, columns))]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in side.columns])
+        known = side.join(F.broadcast(hot[0]), key, "left").join(F.broadcast(hot[1]), key, "left")
+        return known.select(*[F.col(f"`{c}`") for c in side.columns],
+                            F.pmod(row_hash, F.coalesce(own, F.lit(1))).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other))
+
+    return dealt(left, rows, columns).join(dealt(right, columns, rows), [key, rows, columns]).drop(rows, columns)
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
@@ -75,15 +117,8 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    conf = big.sparkSession.conf
-    if hot_share is None:
-        hot_share = float(conf.get(HOT_SHARE_CONF, str(DEFAULT_HOT_SHARE)))
-    if sample_fraction is None:
-        sample_fraction = float(conf.get(SAMPLE_FRACTION_CONF, str(DEFAULT_SAMPLE_FRACTION)))
-    if min_sampled_rows is None:
-        min_sampled_rows = int(conf.get(MIN_SAMPLED_ROWS_CONF, str(MIN_SAMPLED_ROWS)))
     source = (heat if heat is not None else big).select(key)
-    found = hot_keys(source, key, hot_share, sample_fraction, min_sampled_rows=min_sampled_rows)
+    found = _hot_keys_by_settings(source, key, hot_share, sample_fraction, min_sampled_rows)
     hot = F.broadcast(found)
     buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])

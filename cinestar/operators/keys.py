@@ -4,23 +4,25 @@
 one task.  ``with_surrogate_key`` gives the same numbers with the work spread
 over the cluster:
 
-1. Range-partition and sort on the order (``orderBy``).  A random salt is the
-   last sort column, so a run of rows tied on every sort column (such rows are
-   identical in the output, so their mutual order is irrelevant) can still be
-   split over several range partitions instead of landing in one task.
-2. Cut the lineage with a reliable checkpoint in the shared checkpoint folder.
-   Range bounds are sampled and the salt is random, so the sorted layout must
-   be fixed before it is read twice; a checkpoint also keeps every partition
-   and its row order, and survives the loss of executors.
-3. Count rows per partition (a tiny aggregate, one row per partition), turn
-   the counts into running offsets, and broadcast them; the size of that table
-   is bounded by the number of partitions, not by the data.
-4. Key = offset of the partition + position of the row in the partition.
-
-With ``weight`` each input row stands for ``weight`` identical output rows:
-the rows are expanded after the checkpoint and numbered consecutively, which
-lets a fan-out (for example one rating repeated once per credit) be shuffled
-and sorted at its smaller, unexpanded size.
+1. Rows that are equal in every column become one row with their number, its
+   weight.  Copies are combined before the shuffle, so a row that makes up a
+   third of the table costs one row per task.  Weights over ``COPIES`` are cut
+   into numbered parts, so no task repeats one row without end.
+2. Range-partition and sort on the order and then on all other columns
+   (``orderBy``).  As no two rows are equal any more, the order is total: a
+   task that is run again puts every row in the same place.
+3. Repeat each row by its weight and store the rows, with the place of each in
+   its partition, as Parquet in the shared checkpoint folder.  The sort runs
+   once, its layout survives the loss of executors, and later steps read only
+   the columns they need.  Equal rows lie side by side and take next to no room.
+4. Count the stored rows per partition (one row per partition), turn the counts
+   into running offsets, and broadcast them; the size of that table is bounded
+   by the number of partitions, not by the data.
+5. Key = offset of the partition + place of the row in the partition.
+
+A table may bring its own ``weight`` column, which lets a fan-out (for example
+one rating repeated once per credit) be shuffled and sorted at its smaller,
+unexpanded size.
 
 ``small_dense_key`` is the single-task form for sets bounded by the calendar
 (distinct dates, distinct times of day).
@@ -34,70 +36,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestar.session import checkpoint_dir
+from cinestar.sources.catalog import work_folder
 
-_PID, _POS, _OFF, _SALT, _CNT, _REP = "_sk_pid", "_sk_pos", "_sk_off", "_sk_salt", "_sk_cnt", "_sk_rep"
+COPIES = 100_000
+_PID, _PLACE, _OFF, _WEIGHT, _PART, _REP = "_sk_pid", "_sk_place", "_sk_off", "_sk_weight", "_sk_part", "_sk_rep"
 
 
-def _sort_columns(order_by: Sequence) -> list[Column]:
-    cols = []
-    for c in order_by:
-        cols.append(F.col(c).asc_nulls_last() if isinstance(c, str) else c)
-    return cols
+def _sort_columns(order_by: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in order_by]
 
 
-def with_surrogate_key(df: DataFrame, order_by: Sequence, name: str,
-                       weight: str | None = None, seed: int = 7,
-                       keep: Sequence[str] | None = None) -> DataFrame:
-    """Add column ``name`` numbering rows 1..N in ``order_by`` order.
+def with_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
+                       weight: str | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add column ``name`` numbering rows 1..N by ``order_by``, then by all other columns.
 
-    ``order_by`` items are column names (ascending, nulls last) or sort
-    columns.  When ``weight`` names a positive integer column, each row is
-    repeated that many times and every copy gets its own key; the weight
-    column is dropped from the result.  The result has the input's columns
-    (or only ``keep``, which spares storing sort-only columns) followed by
-    ``name``.
+    All columns sort ascending with nulls last.  When ``weight`` names a positive
+    integer column, each row is repeated that many times and every copy gets its own
+    key; such rows are taken as they come, so a row that makes up a large share of
+    them should be combined beforehand.
+    The result has the input's columns without the weight (or only ``keep``, which
+    spares storing sort-only columns) followed by ``name``.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    out_cols = [c for c in (keep or df.columns) if c != weight]
-    stored = out_cols + ([weight] if weight else [])
-
-    ordered = (
-        df.withColumn(_SALT, F.rand(seed))
-        .orderBy(*_sort_columns(order_by), F.col(_SALT))
-        .select(*stored)
-    )
-    fixed = ordered.checkpoint(eager=True)
-
-    pid = F.spark_partition_id()
-    if weight is None:
-        sized = fixed.withColumn(_CNT, F.lit(1).cast("long"))
-        expanded = fixed
-    else:
-        sized = fixed.withColumn(_CNT, F.col(weight).cast("long"))
-        expanded = fixed.withColumn(
-            _REP, F.explode(F.sequence(F.lit(1), F.col(weight).cast("int")))
-        ).drop(_REP)
-
-    counts = sized.groupBy(pid.alias(_PID)).agg(F.sum(_CNT).alias(_CNT))
-    offsets = counts.select(
-        _PID,
-        F.coalesce(
-            F.sum(_CNT).over(
-                Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(_OFF),
-    )
-
-    positioned = expanded.select(
-        *out_cols,
-        pid.alias(_PID),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
-    )
-    return positioned.join(F.broadcast(offsets), _PID).select(
-        *out_cols, (F.col(_OFF) + F.col(_POS) + 1).alias(name)
-    )
+    columns = [c for c in df.columns if c != weight]
+    out_cols = list(keep or columns)
+    distinct = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_WEIGHT)) if weight is None
+                else df.withColumnRenamed(weight, _WEIGHT))
+    parts = distinct.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.floor((F.col(_WEIGHT) - 1) / COPIES))))
+    size = F.least(F.lit(COPIES), F.col(_WEIGHT) - F.col(_PART) * COPIES).cast("int")
+    total_order = [*order_by, *(c for c in columns if c not in order_by), _PART]
+    placed = stored(parts.orderBy(*_sort_columns(total_order))
+                    .select(*out_cols, F.explode(F.sequence(F.lit(1), size)).alias(_REP))
+                    .select(*out_cols, F.monotonically_increasing_id().alias(_PLACE)))
+
+    # The id holds the number of the partition above its lower 33 bits, and the place in it below.
+    pid = F.shiftright(_PLACE, 33)
+    sizes = placed.groupBy(pid.alias(_PID)).agg(F.count(F.lit(1)).alias(_OFF))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PID, F.coalesce(F.sum(_OFF).over(before), F.lit(0)).alias(_OFF))
+    return placed.withColumn(_PID, pid).join(F.broadcast(offsets), _PID).select(
+        *out_cols, (F.col(_OFF) + F.col(_PLACE) - F.shiftleft(_PID, 33) + 1).alias(name))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet files in the shared checkpoint folder and read it from there."""
+    folder = work_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ Semantics kept on purpose:
   alone, so a title with r ratings and p credits gives r * p identical facts
   and a title without credits gives none.  Counts and means over the fact are
   therefore weighted by credits.
+- Staged files may repeat an id for different rows.  Nothing is deduplicated:
+  every join takes all rows of an id, so one rating of a title with two title
+  rows and two dimension rows gives four facts per credit.
 - Keys follow their natural orders (``tconst``; ``nconst``; six alias
   columns; ``timestamp, tconst, rating``), ascending with NULLs last, and
-  then the remaining output columns: staged files may repeat an id for
-  different rows, and the extra sort columns keep the numbering
-  reproducible even then (rows tied on the whole order are identical).
+  then the remaining columns, which keeps the numbering reproducible.
 
 Plan shape: credits are reduced to one ``(tconst, p)`` row per title before
 any join (partial aggregation absorbs hot titles), every join runs at rating
@@ -32,8 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.functions.calendar import month_abbrev, seconds_of_day
-from cinestar.operators.joins import lookup_join
-from cinestar.operators.keys import materialize, small_dense_key, with_surrogate_key
+from cinestar.operators.joins import lookup_join, spread_join
+from cinestar.operators.keys import small_dense_key, stored, with_surrogate_key
 
 DIM_TITLE_TYPES = ("movie", "tvSeries")
 EPISODE_TYPE = "tvEpisode"
@@ -154,24 +155,17 @@ DIM_TITLE_COLUMNS = ["dim_title_id", "tconst", "titleType", "originalTitle", "ge
                      "rating", "episodeTitle", "seriesTitle"]
 
 
-TITLE_ROW_ORDER = ["tconst", "titleType", "originalTitle", "genres", "rating", "episodeTitle",
-                   "seriesTitle", "runtimeMinutes", "startDate", "seasonNumber", "episodeNumber"]
-
-
-def keyed_title_rows(titles: DataFrame, episodes: DataFrame) -> DataFrame:
-    """``title_rows`` with ``dim_title_id`` in tconst order (all columns kept)."""
-    return with_surrogate_key(title_rows(titles, episodes), TITLE_ROW_ORDER, "dim_title_id")
-
-
 def dim_titles(titles: DataFrame, episodes: DataFrame) -> DataFrame:
-    return keyed_title_rows(titles, episodes).select(*DIM_TITLE_COLUMNS)
+    """``title_rows`` keyed in tconst order."""
+    rows = title_rows(titles, episodes).select(*DIM_TITLE_COLUMNS[1:])
+    return with_surrogate_key(rows, ["tconst"], "dim_title_id").select(*DIM_TITLE_COLUMNS)
 
 
 def dim_akas(akas: DataFrame) -> DataFrame:
     """Every alias row keyed by (titleId, ordering, title, region, language, types)."""
     order = ["titleId", "ordering", "title", "region", "language", "types"]
-    keyed = with_surrogate_key(akas.select(*order), order, "dim_akas_id")
-    return keyed.select("dim_akas_id", "titleId", "title", "region", "language", "types")
+    return with_surrogate_key(akas.select(*order), order, "dim_akas_id").select(
+        "dim_akas_id", *(c for c in order if c != "ordering"))
 
 
 def bridge_title_akas(dim_titles_df: DataFrame, dim_akas_df: DataFrame) -> DataFrame:
@@ -185,21 +179,11 @@ NAME_COLUMNS = ["dim_name_id", "nconst", "primaryName", "birthYear", "deathYear"
                 "primaryProfession"]
 
 
-def keyed_name_rows(names: DataFrame) -> DataFrame:
-    """Every person row keyed in nconst order, with its ``knownForTitles`` kept for the bridge."""
-    base = names.select(
-        "nconst", "primaryName",
-        F.col("birthYear").cast("string").alias("birthYear"),
-        F.col("deathYear").cast("string").alias("deathYear"),
-        "primaryProfession", "knownForTitles",
-    )
-    order = ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"]
-    return with_surrogate_key(base, order, "dim_name_id")
-
-
 def dim_names(names: DataFrame) -> DataFrame:
-    """Every person keyed in nconst order; birth and death years as text."""
-    return keyed_name_rows(names).select(*NAME_COLUMNS)
+    """Every person row keyed in nconst order; birth and death years as text."""
+    rows = names.select("nconst", "primaryName", F.col("birthYear").cast("string").alias("birthYear"),
+                        F.col("deathYear").cast("string").alias("deathYear"), "primaryProfession")
+    return with_surrogate_key(rows, ["nconst"], "dim_name_id").select(*NAME_COLUMNS)
 
 
 def known_for_pieces(names: DataFrame, *extra: str) -> DataFrame:
@@ -224,16 +208,16 @@ def known_for_pairs(names: DataFrame, *extra: str) -> DataFrame:
     return known_for_pieces(names, *extra).distinct()
 
 
-def bridge_title_names(keyed_names: DataFrame, dim_titles_df: DataFrame) -> DataFrame:
+def bridge_title_names(names: DataFrame, dim_names_df: DataFrame, dim_titles_df: DataFrame) -> DataFrame:
     """(dim_name_id, dim_title_id) for known-for titles found in the title dimension.
 
-    ``keyed_names`` comes from ``keyed_name_rows``: each person row's own list
-    is split, so its key travels with its own pieces.
+    The known-for lists of all rows of a person id are pooled; every person row of
+    that id links to every title row of each listed id.
     """
-    pieces = known_for_pieces(keyed_names, "dim_name_id")
-    pairs = pieces.select("dim_name_id", "tconst").distinct()
-    return lookup_join(pairs, dim_titles_df.select("tconst", "dim_title_id"), "tconst",
-                       heat=pieces.select("tconst")).select("dim_name_id", "dim_title_id")
+    people = spread_join(known_for_pairs(names), dim_names_df.select("nconst", "dim_name_id"), "nconst",
+                         left_heat=names, right_heat=names)
+    return spread_join(people.drop("nconst"), dim_titles_df.select("tconst", "dim_title_id"), "tconst",
+                       left_heat=known_for_pieces(names)).select("dim_name_id", "dim_title_id")
 
 
 def credit_counts(principals: DataFrame) -> DataFrame:
@@ -241,16 +225,27 @@ def credit_counts(principals: DataFrame) -> DataFrame:
     return principals.groupBy("tconst").agg(F.count(F.lit(1)).alias("p"))
 
 
-def fact_titles(keyed_titles: DataFrame, principals: DataFrame,
+def fact_titles(titles: DataFrame, episodes: DataFrame, dim_titles_df: DataFrame, principals: DataFrame,
                 start_dates: DataFrame) -> DataFrame:
-    """Title-grain fact attributes: titles with a runtime, a start date and credits."""
+    """What a title adds to each of its ratings, with the number ``p`` of facts per rating.
+
+    Every title row with a runtime and a start date combines with every episode row,
+    credit and title-dimension row of its id; equal combinations become one row with
+    their number.  Where ids are unique, that is one row per title and ``p`` its credits.
+    """
     start_lookup = checked_broadcast(
         start_dates.select(F.col("date").alias("startDate"), "dim_titleStartDate_id"),
         start_dates.count())
-    return (keyed_titles.where(F.col("runtimeMinutes").isNotNull() & F.col("startDate").isNotNull())
-            .select("tconst", "dim_title_id", "runtimeMinutes", "startDate", "seasonNumber",
-                    "episodeNumber")
-            .join(credit_counts(principals), "tconst")
+    is_episode = F.col("titleType") == EPISODE_TYPE
+    combined = (titles.where(F.col("runtimeMinutes").isNotNull() & F.col("startDate").isNotNull())
+                .select("tconst", "titleType", "runtimeMinutes", "startDate")
+                .join(episodes.select("tconst", "seasonNumber", "episodeNumber"), "tconst", "left")
+                .groupBy("tconst", "runtimeMinutes", "startDate",
+                         F.when(is_episode, F.col("seasonNumber")).cast("long").alias("seasonNumber"),
+                         F.when(is_episode, F.col("episodeNumber")).cast("long").alias("episodeNumber"))
+                .agg(F.count(F.lit(1)).alias("_rows")))
+    return (combined.join(credit_counts(principals), "tconst").withColumn("p", F.col("p") * F.col("_rows")).drop("_rows")
+            .join(dim_titles_df.select("tconst", "dim_title_id"), "tconst")
             .join(start_lookup, "startDate"))
 
 
@@ -283,8 +278,7 @@ def fact_ratings(ratings: DataFrame, fact_title_rows: DataFrame, time_lookup: Da
     )
     columns = ["rating", "titleRuntimeMinutes", "episodeNumber", "seasonNumber", "dim_title_id",
                "dim_postedTime_id", "dim_postedDate_id", "dim_titleStartDate_id"]
-    keyed = with_surrogate_key(rows, ["timestamp", "tconst", *columns], "fact_rating_id",
-                               weight="p", keep=columns)
+    keyed = with_surrogate_key(rows, ["timestamp", "tconst", "rating"], "fact_rating_id", weight="p", keep=columns)
     return keyed.select("fact_rating_id", *columns)
 
 
@@ -312,11 +306,11 @@ class StarBuilder:
 
     @cached_property
     def dim_postedDate(self) -> DataFrame:
-        return materialize(dim_posted_date(self.staging.ratings))
+        return stored(dim_posted_date(self.staging.ratings))
 
     @cached_property
     def posted_time_lookup(self) -> DataFrame:
-        return materialize(posted_time_lookup(self.staging.ratings))
+        return stored(posted_time_lookup(self.staging.ratings))
 
     @cached_property
     def dim_postedTime(self) -> DataFrame:
@@ -324,15 +318,11 @@ class StarBuilder:
 
     @cached_property
     def dim_titleStartDate(self) -> DataFrame:
-        return materialize(dim_title_start_date(self.staging.titles))
-
-    @cached_property
-    def keyed_titles(self) -> DataFrame:
-        return keyed_title_rows(self.staging.titles, self.staging.episodes)
+        return stored(dim_title_start_date(self.staging.titles))
 
     @cached_property
     def dim_titles(self) -> DataFrame:
-        return self.keyed_titles.select(*DIM_TITLE_COLUMNS)
+        return dim_titles(self.staging.titles, self.staging.episodes)
 
     @cached_property
     def dim_akas(self) -> DataFrame:
@@ -342,22 +332,18 @@ class StarBuilder:
     def bridge_title_akas(self) -> DataFrame:
         return bridge_title_akas(self.dim_titles, self.dim_akas)
 
-    @cached_property
-    def keyed_names(self) -> DataFrame:
-        return keyed_name_rows(self.staging.names)
-
     @cached_property
     def dim_names(self) -> DataFrame:
-        return self.keyed_names.select(*NAME_COLUMNS)
+        return dim_names(self.staging.names)
 
     @cached_property
     def bridge_title_names(self) -> DataFrame:
-        return bridge_title_names(self.keyed_names, self.dim_titles)
+        return bridge_title_names(self.staging.names, self.dim_names, self.dim_titles)
 
     @cached_property
     def fact_ratings(self) -> DataFrame:
         s = self.staging
-        return fact_ratings(s.ratings, fact_titles(self.keyed_titles, s.principals, self.dim_titleStartDate),
+        return fact_ratings(s.ratings, fact_titles(s.titles, s.episodes, self.dim_titles, s.principals, self.dim_titleStartDate),
                             self.posted_time_lookup, self.dim_postedDate)
 
     def table(self, name: str) -> DataFrame:

@@ -32,11 +32,6 @@ def _staging_tables(t: dict[str, DataFrame]) -> star.StagingTables:
                               principals=t["title_principals"], names=t["name_basics"])
 
 
-def _expected_fact_rows(s: star.StagingTables) -> DataFrame:
-    rows = star.title_rows(s.titles, s.episodes)
-    return audits.fact_fanout(audits.eligible_fact_titles(rows, s.principals), s.ratings)
-
-
 def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, DataFrame]:
     """Build, check and then publish the nine star tables (dimensions first).
 
@@ -47,7 +42,7 @@ def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, D
     builder = star.StarBuilder(s)
     written = {name: write_version(builder.table(name), namespace, name) for name in star.STAR_TABLES}
     candidate = {name: spark.read.parquet(path) for name, path in written.items()}
-    audits.assert_star_valid(audits.star_key_check(candidate, _expected_fact_rows(s)))
+    audits.assert_star_valid(audits.star_key_check(candidate, audits.expected_fact_rows(s)))
     return {name: register(spark, namespace, name, path) for name, path in written.items()}
 
 

@@ -68,21 +68,17 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("surrogate_key", "tconst", "rating", "timestamp")
 
 
-def _expected_fact_rows(s: star.StagingTables) -> DataFrame:
-    rows = star.title_rows(s.titles, s.episodes)
-    return audits.fact_fanout(audits.eligible_fact_titles(rows, s.principals), s.ratings)
-
-
 def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and check dense keys, resolvable keys and the fact count."""
     s = prepared_staging(spark, data_dir)
     built = star.build_star(s)
-    return audits.star_key_check(built, _expected_fact_rows(s))
+    return audits.star_key_check(built, audits.expected_fact_rows(s))
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title with facts: rating rows, credit rows and fact rows."""
-    return _expected_fact_rows(prepared_staging(spark, data_dir))
+    s = prepared_staging(spark, data_dir)
+    return audits.fact_fanout(audits.eligible_fact_titles(star.title_rows(s.titles, s.episodes), s.principals), s.ratings)
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

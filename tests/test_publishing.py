@@ -9,10 +9,11 @@ from cinestar.plans import refresh_jobs
 from cinestar.plans.inputs import prepared_staging
 
 BREAKS = {
-    "a missing title": ("dim_titles", lambda df: df.where("dim_title_id <> 1")),
-    "a repeated person": ("dim_names", lambda df: df.union(df.where("dim_name_id = 1"))),
-    "a fact without its title": ("fact_ratings", lambda df: df.withColumn("dim_title_id", df["dim_title_id"] + 10**9)),
-    "too few facts": ("fact_ratings", lambda df: df.limit(5)),
+    "a missing title": ("dim_titles", lambda df: df.where("dim_title_id <> 1"), "dense:dim_titles=1"),
+    "a repeated person": ("dim_names", lambda df: df.union(df.where("dim_name_id = 1")), "dense:dim_names=2"),
+    "a fact without its title": ("fact_ratings", lambda df: df.withColumn("dim_title_id", df["dim_title_id"] + 10**9),
+                                 "resolves:fact_ratings.dim_title_id="),
+    "too few facts": ("fact_ratings", lambda df: df.where("fact_rating_id <= 5"), "checks: fact_count="),
 }
 
 
@@ -24,9 +25,9 @@ def published(spark, sf0001):
 
 @pytest.mark.parametrize("fault", BREAKS)
 def test_failed_check_leaves_the_previous_star(spark, sf0001, published, fault, monkeypatch):
-    broken, change = BREAKS[fault]
+    broken, change, message = BREAKS[fault]
     build = star.StarBuilder.table
     monkeypatch.setattr(star.StarBuilder, "table", lambda self, name: change(build(self, name)) if name == broken else build(self, name))
-    with pytest.raises(Exception, match="(?i)star"):
+    with pytest.raises(Exception, match=message):
         refresh_jobs.publish_star(prepared_staging(spark, sf0001), "checked_star")
     assert {name: spark.table(f"checked_star.{name}").count() for name in published} == published
