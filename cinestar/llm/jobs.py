@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.llm import (bpe, context_tree, decontaminate, jaccard_join, order_minhash, private_data, quality,
-                          substring_dedup, token_counts, toxicity)
+from cinestar.llm import (bpe, context_tree, conversation_trie, decontaminate, html_blocks, jaccard_join, order_minhash,
+                          private_data, quality, substring_dedup, token_alignment, token_counts, toxicity)
 from cinestar.session import read_table
 
 
@@ -90,3 +90,19 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = order_minhash.fingerprint_with_edits(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the tokens of two public vocabularies in every text, and weigh each match by how often it occurs."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"),
+                                            tokenizer("piece_bpe_32k.model"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, branched from common starts, with what sharing prefixes saves."""
+    return conversation_trie.build_trie(*conversation_trie.branch_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_blocks.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
