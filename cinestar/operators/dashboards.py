@@ -18,8 +18,10 @@ facts* (hour, minute, fact_rows, rated) instead.
 ``title_facts_from_staging`` builds title facts straight from the staging
 tables: ratings are pre-aggregated per title before any join (partial
 aggregation absorbs a title holding a large share of all ratings), then
-multiplied by the title's credit count.  ``title_facts_from_star`` builds the
-same frame from published star tables.  Both feed the same dashboards.
+multiplied by the title's credit count.  ``inputs_from_star`` builds the same
+frames from published star tables, in one scan of the fact whose small result
+is stored for all dashboards.  Titles are known by ``title_key``: their id in
+staging tables, their surrogate key in a star.
 
 Ties in every ranking are broken by the group key ascending, NULLs last.
 """
@@ -34,22 +36,23 @@ from pyspark.sql import functions as F
 
 from cinestar.functions.calendar import seconds_of_day
 from cinestar.operators.joins import lookup_join
+from cinestar.operators.keys import stored
 from cinestar.operators.star import credit_counts, known_for_pairs, known_for_pieces, title_rows
 
-MOVIE, SERIES, EPISODE = "movie", "tvSeries", "tvEpisode"
+MOVIE, SERIES = "movie", "tvSeries"
 
 
 @dataclass
 class DashboardInputs:
     """Everything the dashboards read, at title (or minute) grain.
 
-    title_facts:  tconst, titleType, originalTitle, seriesTitle, genres, runtimeMinutes,
+    title_facts:  title_key, titleType, originalTitle, seriesTitle, genres, runtimeMinutes,
                   episodeNumber, release_year, fact_rows, rated, rating_sum
     minute_facts: hour, minute, fact_rows, rated
     quarter_facts: year, quarter (of the posting date), fact_rows, rated, rating_sum
-    people:       nconst, primaryName, primaryProfession, tconst (known-for pairs)
-    aliases:      tconst, title, region (one row per alias row)
-    people_heat:  a cheap frame with the key distribution of ``people.tconst``,
+    people:       nconst, primaryName, primaryProfession, title_key (known-for pairs)
+    aliases:      title_key, title, region (one row per alias row)
+    people_heat:  a cheap frame with the key distribution of ``people.title_key``,
                   used to find hot titles before joining people to titles
     """
 
@@ -99,7 +102,7 @@ def title_facts_from_staging(titles: DataFrame, episodes: DataFrame, ratings: Da
     )
     p = F.col("p")
     title_facts = attrs.join(per_title, "tconst").select(
-        "tconst", "titleType", "originalTitle", "seriesTitle", "genres", "runtimeMinutes",
+        F.col("tconst").alias("title_key"), "titleType", "originalTitle", "seriesTitle", "genres", "runtimeMinutes",
         "episodeNumber", "release_year",
         (F.col("_rows") * p).alias("fact_rows"),
         (F.col("_rated") * p).alias("rated"),
@@ -147,55 +150,43 @@ def inputs_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFra
         titles, episodes, ratings, principals, series_titles, minutes)
     people = heat = None
     if names is not None:
-        people = known_for_pairs(names, "primaryName", "primaryProfession")
-        heat = known_for_pieces(names)
-    aliases = (akas.select(F.col("titleId").alias("tconst"), "title", "region")
+        people = known_for_pairs(names, "primaryName", "primaryProfession").withColumnRenamed("tconst", "title_key")
+        heat = known_for_pieces(names).withColumnRenamed("tconst", "title_key")
+    aliases = (akas.select(F.col("titleId").alias("title_key"), "title", "region")
                if akas is not None else None)
     return DashboardInputs(title_facts, minute_facts, people, aliases, heat, quarter_facts)
 
 
 def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
-    """Dashboard inputs computed from published star tables."""
-    fact = star["fact_ratings"]
-    titles = star["dim_titles"]
-    per_title = fact.groupBy("dim_title_id", "titleRuntimeMinutes", "episodeNumber",
-                             "dim_titleStartDate_id").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count("rating").alias("rated"),
-        F.sum("rating").alias("rating_sum"),
-    )
-    start = star["dim_titleStartDate"].select("dim_titleStartDate_id",
-                                              F.col("year").alias("release_year"))
-    title_facts = (per_title.join(titles, "dim_title_id").join(start, "dim_titleStartDate_id")
-                   .select("tconst", "titleType", "originalTitle", "seriesTitle", "genres",
+    """Dashboard inputs computed from published star tables.
+
+    One scan of the fact sums it up per title, per time of day and per day; the
+    sums are stored, so that no dashboard reads the fact again.
+    """
+    per_title = ["dim_title_id", "titleRuntimeMinutes", "episodeNumber", "dim_titleStartDate_id"]
+    by = [per_title, ["dim_postedTime_id"], ["dim_postedDate_id"]]
+    columns = [c for group in by for c in group]
+    sums = stored(star["fact_ratings"].groupingSets(by, *columns).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"),
+        F.sum("rating").alias("rating_sum")))
+    # The grouping id has a set bit for each column that a set leaves out.
+    of_set = lambda group: sums.where(F.col("_set") == sum(2 ** (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in group))
+    totals = lambda df, *keys: df.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("fact_rows", "rated", "rating_sum")))
+    start = star["dim_titleStartDate"].select("dim_titleStartDate_id", F.col("year").alias("release_year"))
+    title_facts = (of_set(per_title).join(star["dim_titles"], "dim_title_id").join(start, "dim_titleStartDate_id")
+                   .select(F.col("dim_title_id").alias("title_key"), "titleType", "originalTitle", "seriesTitle", "genres",
                            F.col("titleRuntimeMinutes").alias("runtimeMinutes"),
                            "episodeNumber", "release_year", "fact_rows", "rated", "rating_sum"))
     times = star["dim_postedTime"].select("dim_postedTime_id", "hour", "minute")
-    minute_facts = (fact.groupBy("dim_postedTime_id")
-                    .agg(F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"))
-                    .join(times, "dim_postedTime_id")
-                    .groupBy("hour", "minute")
-                    .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("rated").alias("rated")))
-    title_keys = titles.select("dim_title_id", "tconst")
-    people = (star["bridge_title_names"]
-              .join(star["dim_names"].select("dim_name_id", "nconst", "primaryName",
-                                             "primaryProfession"), "dim_name_id")
-              .join(title_keys, "dim_title_id")
-              .select("nconst", "primaryName", "primaryProfession", "tconst"))
-    aliases = (star["bridge_title_akas"]
-               .join(star["dim_akas"].select("dim_akas_id", "title", "region"), "dim_akas_id")
-               .join(title_keys, "dim_title_id")
-               .select("tconst", "title", "region"))
-    heat = star["bridge_title_names"].join(title_keys, "dim_title_id").select("tconst")
+    minute_facts = totals(of_set(["dim_postedTime_id"]).join(times, "dim_postedTime_id"), "hour", "minute")
     dates = star["dim_postedDate"].select("dim_postedDate_id", "year", "quarter")
-    quarter_facts = (fact.groupBy("dim_postedDate_id")
-                     .agg(F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"),
-                          F.sum("rating").alias("rating_sum"))
-                     .join(dates, "dim_postedDate_id")
-                     .groupBy("year", "quarter")
-                     .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("rated").alias("rated"),
-                          F.sum("rating_sum").alias("rating_sum")))
-    return DashboardInputs(title_facts, minute_facts, people, aliases, heat, quarter_facts)
+    quarter_facts = totals(of_set(["dim_postedDate_id"]).join(dates, "dim_postedDate_id"), "year", "quarter")
+    known_for = star["bridge_title_names"].withColumnRenamed("dim_title_id", "title_key")
+    people = known_for.join(star["dim_names"].select("dim_name_id", "nconst", "primaryName", "primaryProfession"), "dim_name_id")
+    aliases = star["bridge_title_akas"].join(star["dim_akas"].select("dim_akas_id", "title", "region"), "dim_akas_id")
+    return DashboardInputs(title_facts, minute_facts, people.drop("dim_name_id"),
+                           aliases.select(F.col("dim_title_id").alias("title_key"), "title", "region"),
+                           known_for, quarter_facts)
 
 
 # ---------------------------------------------------------------------------
@@ -228,9 +219,9 @@ def top_regional_series(inputs: DashboardInputs, region: str = "SK", k: int = 50
     """
     series = inputs.title_facts.where(F.col("titleType") == SERIES)
     matches = (inputs.aliases.where(F.col("region") == region)
-               .groupBy(F.col("tconst").alias("_atconst"), F.col("title").alias("_atitle"))
+               .groupBy(F.col("title_key").alias("_akey"), F.col("title").alias("_atitle"))
                .agg(F.count(F.lit(1)).alias("_a")))
-    paired = series.join(matches, (F.col("tconst") == F.col("_atconst"))
+    paired = series.join(matches, (F.col("title_key") == F.col("_akey"))
                          & (F.col("originalTitle") == F.col("_atitle")))
     g = paired.groupBy(F.col("originalTitle").alias("title")).agg(
         F.sum(F.col("rating_sum") * F.col("_a")).alias("s"),
@@ -241,8 +232,7 @@ def top_regional_series(inputs: DashboardInputs, region: str = "SK", k: int = 50
 
 def series_by_episode_count(inputs: DashboardInputs, k: int = 50) -> DataFrame:
     """Series titles by largest episode number among episodes with facts, then mean rating."""
-    eps = inputs.title_facts.where((F.col("titleType") == EPISODE)
-                                   & F.col("episodeNumber").isNotNull())
+    eps = inputs.title_facts.where(F.col("episodeNumber").isNotNull())
     g = eps.groupBy(F.col("seriesTitle").alias("series_title")).agg(
         F.max("episodeNumber").cast("long").alias("episode_count"),
         F.sum("rating_sum").alias("s"), F.sum("rated").alias("n"))
@@ -254,8 +244,8 @@ def series_by_episode_count(inputs: DashboardInputs, k: int = 50) -> DataFrame:
 
 def _movie_people(inputs: DashboardInputs, people: DataFrame) -> DataFrame:
     movies = inputs.title_facts.where(F.col("titleType") == MOVIE).select(
-        "tconst", "fact_rows", "rated", "rating_sum")
-    return lookup_join(people, movies, "tconst", heat=inputs.people_heat)
+        "title_key", "fact_rows", "rated", "rating_sum")
+    return lookup_join(people, movies, "title_key", heat=inputs.people_heat)
 
 
 def most_prolific_actors(inputs: DashboardInputs,
@@ -269,7 +259,7 @@ def most_prolific_actors(inputs: DashboardInputs,
     return g.select("nconst", F.col("primaryName").alias("name"),
                     _round2(_mean(F.col("s"), F.col("n"))).alias("avg_rating"),
                     F.col("title_count").cast("long").alias("title_count")).orderBy(
-        F.col("title_count").desc_nulls_last(), F.col("nconst").asc_nulls_last()).limit(k)
+        F.col("title_count").desc_nulls_last(), F.col("nconst").asc_nulls_last(), F.col("name").asc_nulls_last()).limit(k)
 
 
 def longest_movie(inputs: DashboardInputs, k: int = 1) -> DataFrame:
@@ -351,9 +341,9 @@ DASHBOARDS = {
 
 def ratings_by_region(inputs: DashboardInputs) -> DataFrame:
     """Titles, rated facts and mean rating per region in which a title has an alias."""
-    places = inputs.aliases.where(F.col("region").isNotNull()).select("tconst", "region").distinct()
-    g = places.join(inputs.title_facts, "tconst").groupBy("region").agg(
-        F.countDistinct("tconst").alias("titles"), F.sum("rated").alias("rating_count"), F.sum("rating_sum").alias("_sum"))
+    places = inputs.aliases.where(F.col("region").isNotNull()).select("title_key", "region").distinct()
+    g = places.join(inputs.title_facts, "title_key").groupBy("region").agg(
+        F.countDistinct("title_key").alias("titles"), F.sum("rated").alias("rating_count"), F.sum("rating_sum").alias("_sum"))
     return g.select("region", "titles", "rating_count", _round2(_mean(F.col("_sum"), F.col("rating_count"))).alias("avg_rating"))
 
 

@@ -18,7 +18,7 @@ from cinestar.operators.keys import materialize
 from cinestar.plans.inputs import prepared_staging, table, tables
 from cinestar.plans.prepare_jobs import PREPARED_TITLE_HEADER
 from cinestar.sources import staging, tsv
-from cinestar.sources.catalog import drop_staging, publish, register, work_folder, write_version
+from cinestar.sources.catalog import drop_staging, publish, publish_together, work_folder, write_version
 from cinestar.sources.downloads import judge_download, load_downloads, loaded_rows
 
 log = logging.getLogger(__name__)
@@ -35,15 +35,15 @@ def _staging_tables(t: dict[str, DataFrame]) -> star.StagingTables:
 def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, DataFrame]:
     """Build, check and then publish the nine star tables (dimensions first).
 
-    The tables go live only after all of them are written and have passed the
-    key checks; a failed check leaves the previous star in place.
+    The tables go live together, in one step, after all of them are written and have
+    passed the key checks; a failed check or a stop leaves the previous star in place.
     """
     spark = s.titles.sparkSession
     builder = star.StarBuilder(s)
     written = {name: write_version(builder.table(name), namespace, name) for name in star.STAR_TABLES}
     candidate = {name: spark.read.parquet(path) for name, path in written.items()}
     audits.assert_star_valid(audits.star_key_check(candidate, audits.expected_fact_rows(s)))
-    return {name: register(spark, namespace, name, path) for name, path in written.items()}
+    return publish_together(spark, namespace, written)
 
 
 def _row_counts(spark: SparkSession, named: dict[str, DataFrame], label: str) -> DataFrame:
@@ -97,9 +97,10 @@ def apply_title_download(published: DataFrame, titles: DataFrame, episodes: Data
 def title_dimension_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply newer title and episode files to the published title dimension, keeping every key."""
     t = tables(spark, data_dir, "title_basics", "title_episode", "raw_lines")
-    published = publish(star.dim_titles(prepare.enrich_titles(t["title_basics"]), t["title_episode"]), STAR_NS, "dim_titles")
+    replace = lambda df: publish_together(spark, STAR_NS, {"dim_titles": write_version(df, STAR_NS, "dim_titles")})["dim_titles"]
+    published = replace(star.dim_titles(prepare.enrich_titles(t["title_basics"]), t["title_episode"]))
     updated = apply_title_download(published, t["title_basics"], t["title_episode"], t["raw_lines"])
-    publish(updated.drop("change"), STAR_NS, "dim_titles")
+    replace(updated.drop("change"))
     return updated
 
 
@@ -191,16 +192,14 @@ READ_BACK = {
 }
 
 
-def dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star, run the seven dashboards on it, publish them and read them back in row order.
+def _read_back(published: dict[str, DataFrame]) -> DataFrame:
+    """Published dashboards as one table, numbered in their row order.
 
     Each published dashboard is one file of at most a row per release year,
     so its rows are numbered as they stand in the file.
     """
-    publish_star(prepared_staging(spark, data_dir))
-    stored = {name: spark.table(f"`{STAR_NS}`.`{name}`") for name in star.STAR_TABLES}
     out = None
-    for name, df in publish_dashboards(stored).items():
+    for name, df in published.items():
         item, average, amount = READ_BACK[name]
         rows = df.select(
             F.lit(name).alias("dashboard"), (F.monotonically_increasing_id() + 1).alias("position"),
@@ -208,3 +207,17 @@ def dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col(amount) if amount else F.lit(None)).cast("long").alias("amount"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def stored_star_dashboards(spark: SparkSession, namespace: str = STAR_NS) -> DataFrame:
+    """Run the seven dashboards on the star that the last refresh published, publish them, and read them back.
+
+    Nothing is loaded or rebuilt, and the star's tables stay as they are.
+    """
+    return _read_back(publish_dashboards({name: spark.table(f"`{namespace}`.`{name}`") for name in star.STAR_TABLES}))
+
+
+def dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, run the seven dashboards on it, publish them and read them back in row order."""
+    publish_star(prepared_staging(spark, data_dir))
+    return stored_star_dashboards(spark)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cinestar.operators import audits, star
+from cinestar.operators import audits, dashboards, star
 from cinestar.operators.joins import HOT_SHARE_CONF, MIN_SAMPLED_ROWS_CONF, SAMPLE_FRACTION_CONF, spread_join
 from cinestar.operators.keys import COPIES, with_surrogate_key
 
@@ -61,6 +61,14 @@ def test_every_match_counts(built, staging):
     assert len(checks) == 16 and not any(checks.values())
 
 
+def test_dashboards_take_every_match(built):
+    inputs = dashboards.inputs_from_star(built)
+    # Each dimension row of t2 has a fact per episode row, whatever series it names.
+    assert [tuple(r) for r in dashboards.series_by_episode_count(inputs).collect()] == [
+        ("A", 5, 9.0), ("B", 5, 9.0), ("C", 5, 9.0), (None, 5, 9.0)]
+    assert [tuple(r) for r in dashboards.most_prolific_actors(inputs).collect()] == [("n1", "X", 7.5, 16), ("n1", "Y", 7.5, 16)]
+
+
 def test_check_counts_each_fault(spark, built, staging):
     """Keys are removed, repeated or changed, and the checks must count exactly those."""
     titles, names, facts = built["dim_titles"], built["dim_names"], built["fact_ratings"]

@@ -163,7 +163,7 @@ def test_ties_break_on_group_key(spark):
     facts = spark.createDataFrame(
         [("a", "movie", "Zeta", None, None, 100, None, 2000, 1, 1, 5.0),
          ("b", "movie", "Alpha", None, None, 100, None, 2000, 1, 1, 5.0)],
-        "tconst string, titleType string, originalTitle string, seriesTitle string, "
+        "title_key string, titleType string, originalTitle string, seriesTitle string, "
         "genres string, runtimeMinutes bigint, episodeNumber bigint, release_year bigint, fact_rows bigint, "
         "rated bigint, rating_sum double")
     inputs = dashboards.DashboardInputs(facts, None, None, None)
