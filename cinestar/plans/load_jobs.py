@@ -82,10 +82,7 @@ def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seven staging tables (with rejects and reports); counts per table."""
-    loads = staging.load_all(_lines(spark, data_dir))
-    counts = staging.load_counts(loads).collect()
-    return spark.createDataFrame(
-        counts, "table_name string, rows_parsed bigint, rows_loaded bigint, rows_rejected bigint")
+    return staging.load_counts(staging.load_all(_lines(spark, data_dir)))
 
 
 def tsv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

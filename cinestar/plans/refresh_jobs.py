@@ -161,8 +161,8 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, stage_dir: str | None
     stage = stage_dir or work_folder(spark, "stage")
     stage_raw_files(spark, data_dir, stage)
     lines = tsv.read_staged_files(spark, stage, whole_folders=True)
-    loads = staging.load_all(lines, STAGING_NS)
-    staged_counts = [("staging", t, ld.rows.count()) for t, ld in loads.items()]
+    counts = staging.load_counts(staging.load_all(lines, STAGING_NS)).collect()
+    staged_counts = [("staging", r["table_name"], r["rows_loaded"]) for r in counts]
     published = publish_star(_staging_tables(staging.read_staging(spark, STAGING_NS)))
     drop_staging(spark, STAGING_NS)
     results = publish_dashboards(published)

@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinestar.session import checkpoint_dir
 from cinestar.sources.layouts import STAGING_TABLES
@@ -47,22 +48,22 @@ def new_version(spark: SparkSession, namespace: str, name: str,
     return f"{table_location(spark, namespace, name, base_dir)}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def register(spark: SparkSession, namespace: str, name: str, location: str) -> DataFrame:
+def register(spark: SparkSession, namespace: str, name: str, location: str, schema: StructType | None = None) -> DataFrame:
     """Point table ``namespace.name`` at the Parquet folder ``location``.
 
     A table whose columns stay the same is never missing: only its location
-    changes.
+    changes.  With ``schema``, the table shows only these of the files' columns.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     if table_exists(spark, namespace, name):
         partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}"))
-        if not partitioned and spark.table(_quoted(namespace, name)).schema == spark.read.parquet(location).schema:
+        if not partitioned and spark.table(_quoted(namespace, name)).schema == (schema or spark.read.parquet(location).schema):
             place = location.replace("'", "\\'")
             spark.sql(f"ALTER TABLE {_quoted(namespace, name)} SET LOCATION '{place}'")
             spark.catalog.refreshTable(f"{namespace}.{name}")
             return spark.table(_quoted(namespace, name))
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(namespace, name)}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet", schema=schema)
     if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}")):
         spark.catalog.recoverPartitions(f"{namespace}.{name}")
     return spark.table(_quoted(namespace, name))

@@ -1,29 +1,28 @@
 """Loading staged lines into the seven typed staging tables.
 
-A load judges each line once (``tsv.check_lines``), keeps the judged lines
-for the three results it feeds (the typed table, the quarantined rejects and
-the per-file report), and publishes each as a catalog table.  Judged lines
-are persisted for the duration of the load only; if an executor is lost
-they are recomputed from the staged lines, which are never modified.
+``load_all`` loads everything in one pass: each line is judged and typed once
+and written to the folder of its table and outcome.  The typed tables, the
+rejects and the per-file report are then read from these folders.
+
+``load_table`` loads the files of one table alone, and keeps its judged lines
+for the duration of the load only; if an executor is lost they are recomputed
+from the staged lines, which are never modified.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.sources.catalog import new_version, publish, register
-from cinestar.sources.layouts import STAGING_TABLES
+from cinestar.sources.catalog import drop_tables, new_version, publish, register
+from cinestar.sources.layouts import LAYOUTS, STAGING_TABLES
 from cinestar.sources.tsv import (
-    accepted_rows, check_lines, lines_of_table, load_report, rejected_lines,
+    accepted_rows, check_lines, judge_all, lines_of_table, load_report, rejected_lines,
 )
 
-log = logging.getLogger(__name__)
-
 REJECTS_TABLE = "load_rejects"
 REPORT_TABLE = "load_report"
 
@@ -36,35 +35,21 @@ class TableLoad:
     report: DataFrame
 
 
-def load_table(lines: DataFrame, table: str, namespace: str = "staging",
-               rejects_folder: str | None = None) -> TableLoad:
+def load_table(lines: DataFrame, table: str, namespace: str = "staging") -> TableLoad:
     """Load the staged lines of ``table``'s files and publish the typed rows.
 
     Rejected lines are skipped and counted; the load carries on past them.
-    The judged lines are computed once (persisted while the three outputs
-    are written).  With ``rejects_folder`` the rejected lines are written
-    into its ``table_name=<table>`` part.  The per-file report is small (one
-    row per file) and is returned as a local frame.
+    The per-file report is small (one row per file) and is returned as a local frame.
     """
     spark = lines.sparkSession
     own = lines_of_table(lines, table)
     checked = check_lines(own, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = publish(accepted_rows(checked, table), namespace, table)
-        report_rows = load_report(checked, own, table).collect()
-        rejects = rejected_lines(checked)
-        if rejects_folder is not None:
-            part = f"{rejects_folder}/table_name={table}"
-            rejects.write.mode("errorifexists").parquet(part)
-            rejects = spark.read.parquet(part)
-        rejects = rejects.withColumn("table_name", F.lit(table))
+        report = spark.createDataFrame(load_report(checked, own, table).collect(), REPORT_SCHEMA)
     finally:
         checked.unpersist()
-    for r in report_rows:
-        log.info("%s: %s, %d parsed, %d loaded, %d rejected", r["file"], r["status"],
-                 r["rows_parsed"], r["rows_loaded"], r["errors_seen"])
-    report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
-    return TableLoad(table, rows, rejects, report)
+    return TableLoad(table, rows, rejected_lines(checked).withColumn("table_name", F.lit(table)), report)
 
 
 REPORT_SCHEMA = ("file string, status string, rows_parsed bigint, rows_loaded bigint, "
@@ -72,38 +57,47 @@ REPORT_SCHEMA = ("file string, status string, rows_parsed bigint, rows_loaded bi
                  "first_error_character bigint, first_error_column_name string")
 
 
-def load_all(lines: DataFrame, namespace: str = "staging") -> dict[str, TableLoad]:
-    """Load every staging table; publish rejects and per-file reports beside them.
+LOADED, REJECTED, HEADER = "loaded", "rejected", "header"
+REJECT_COLUMNS = "file string, line_no bigint, line string, kind string, `column` string, position bigint"
 
-    Rejects of all tables form one table, ``load_rejects``, with one part
-    folder per staging table; it is registered once every load is written.
-    """
-    spark = lines.sparkSession
-    rejects_folder = new_version(spark, namespace, REJECTS_TABLE)
-    loads = {t: load_table(lines, t, namespace, rejects_folder) for t in STAGING_TABLES}
-    register(spark, namespace, REJECTS_TABLE, rejects_folder)
-    reports = _union([ld.report.withColumn("table_name", F.lit(t)) for t, ld in loads.items()])
-    publish(reports, namespace, REPORT_TABLE)
-    return loads
 
+def load_all(lines: DataFrame, namespace: str = "staging") -> DataFrame:
+    """Load every staging table in one pass over the lines; publish rejects and per-file reports beside them.
 
-def load_counts(loads: dict[str, TableLoad]) -> DataFrame:
-    """table_name, rows_parsed, rows_loaded, rows_rejected per staging table."""
-    parts = [ld.report.agg(
-        F.lit(t).alias("table_name"),
-        F.coalesce(F.sum("rows_parsed"), F.lit(0)).cast("long").alias("rows_parsed"),
-        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded"),
-        F.coalesce(F.sum("errors_seen"), F.lit(0)).cast("long").alias("rows_rejected"),
-    ) for t, ld in loads.items()]
-    return _union(parts)
+    The lines are written once, into a folder per outcome and table, and each
+    staging table is registered on its own folder with its own columns.  Returns
+    the published report (a row per file, with its ``table_name``).
+    """
+    spark = lines.sparkSession
+    folder = new_version(spark, namespace, "loads")
+    judged = judge_all(lines, typed=True)
+    outcome = F.when(F.col("loaded"), LOADED).when(~F.col("loaded"), REJECTED).otherwise(HEADER)
+    judged.withColumn("line", F.when(~F.col("loaded"), F.col("line"))).withColumn("outcome", outcome).write.partitionBy(
+        "outcome", "table_name").parquet(folder)
+    written = spark.read.schema(judged.withColumn("outcome", outcome).schema).parquet(folder)
+    table_of_file = written.select("file", "table_name").distinct()
+    report = publish(load_report(written).join(table_of_file, "file"), namespace, REPORT_TABLE)
+    for table in STAGING_TABLES:
+        schema = judged.select(*(f.name for f in LAYOUTS[table])).schema
+        register(spark, namespace, table, f"{folder}/outcome={LOADED}/table_name={table}", schema)
+    drop_tables(spark, namespace, [REJECTS_TABLE])
+    place = f"{folder}/outcome={REJECTED}".replace("'", "\\'")
+    rejects = f"`{namespace}`.`{REJECTS_TABLE}`"
+    spark.sql(f"CREATE TABLE {rejects} ({REJECT_COLUMNS}, table_name string) USING parquet PARTITIONED BY (table_name) LOCATION '{place}'")
+    for row in load_counts(report).where("rows_rejected > 0").collect():
+        spark.sql(f"ALTER TABLE {rejects} ADD PARTITION (table_name = '{row['table_name']}')")
+    return report
+
+
+def load_counts(report: DataFrame) -> DataFrame:
+    """table_name, rows_parsed, rows_loaded, rows_rejected of all seven staging tables."""
+    tables = report.sparkSession.createDataFrame([(t,) for t in STAGING_TABLES], "table_name string")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return tables.join(report, "table_name", "left").groupBy("table_name").agg(
+        total("rows_parsed").alias("rows_parsed"), total("rows_loaded").alias("rows_loaded"),
+        total("errors_seen").alias("rows_rejected"))
 
 
 def read_staging(spark: SparkSession, namespace: str = "staging") -> dict[str, DataFrame]:
     return {t: spark.table(f"`{namespace}`.`{t}`") for t in STAGING_TABLES}
 
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -124,10 +124,10 @@ def _fault_sql(field: Field, v: str, t: str) -> str:
 _MAX_FIELDS = max(len(layout) for layout in LAYOUTS.values())
 
 
-def _with_values(lines: DataFrame, count: int) -> DataFrame:
+def _with_values(lines: DataFrame, count: int, headers: bool = False) -> DataFrame:
     """Data lines with ``_f`` (raw split fields), ``_nf`` and ``_v1.._v<count>`` (NULL for \\N or empty)."""
     keep = [f"`{c}`" for c in lines.columns if c != "line_no"]
-    split = lines.where(F.col("line_no") != 1).selectExpr(
+    split = (lines if headers else lines.where(F.col("line_no") != 1)).selectExpr(
         *keep, "CAST(line_no AS BIGINT) AS line_no", "split(line, '\\t', -1) AS _f")
     values = [f"CASE WHEN get(_f, {i}) NOT IN ({_sql_text(NULL_MARK)}, '') THEN get(_f, {i}) END AS _v{i + 1}"
               for i in range(count)]
@@ -192,36 +192,46 @@ _TABLE_OF_FILE = "CASE " + " ".join(
     for prefix, table in FILE_KINDS.items()) + " END"
 
 
-def judge_all(lines: DataFrame) -> DataFrame:
+def judge_all(lines: DataFrame, typed: bool = False) -> DataFrame:
     """Judge the lines of every staged file kind in one pass.
 
     Returns ``file, line_no, line, table_name, loaded, kind, column, position,
     character`` for the data lines of files of a known kind.  The layout of
     each line is chosen by its file kind, so the staged lines are scanned
-    once whatever the number of kinds.
+    once whatever the number of kinds.  ``typed`` adds the columns of all
+    staging tables, of which a line fills those of its own table, and keeps
+    the header lines, with a NULL ``loaded``.
     """
     known = lines.selectExpr("file", "line_no", "line", f"{_TABLE_OF_FILE} AS table_name").where(
         F.col("table_name").isNotNull())
-    values = _with_values(known, _MAX_FIELDS)
+    base = ["file", "line_no", "line", "table_name", "_f"]
+    # Columns of one name have one type in all layouts.
+    value_of, text_of = {}, {}
+    for t, layout in LAYOUTS.items():
+        for i, field in enumerate(layout):
+            value_of.setdefault(field.name, []).append(f"WHEN '{t}' THEN {_parse_sql(field, f'_v{i + 1}')}")
+            text_of[field.name] = field.kind == TEXT
+    columns = list(value_of) if typed else [c for c in value_of if not text_of[c]]
+    values = _with_values(known, _MAX_FIELDS, headers=typed).selectExpr(
+        "*", *[f"CASE table_name {' '.join(value_of[c])} END AS `_t_{c}`" for c in columns])
     faults, names = [], []
     for i in range(_MAX_FIELDS):
-        fault_cases, name_cases = [], []
-        for t, layout in LAYOUTS.items():
-            if i < len(layout):
-                field, v = layout[i], f"_v{i + 1}"
-                fault_cases.append(
-                    f"WHEN '{t}' THEN {_fault_sql(field, v, '(' + _parse_sql(field, v) + ')')}")
-                name_cases.append(f"WHEN '{t}' THEN {_sql_text(field.name)}")
+        own = {t: layout[i] for t, layout in LAYOUTS.items() if i < len(layout)}
+        fault_cases = [f"WHEN '{t}' THEN {_fault_sql(f, f'_v{i + 1}', f'`_t_{f.name}`')}" for t, f in own.items()]
+        name_cases = [f"WHEN '{t}' THEN {_sql_text(f.name)}" for t, f in own.items()]
         faults.append(f"CASE table_name {' '.join(fault_cases)} END AS _e{i + 1}")
         names.append(f"CASE table_name {' '.join(name_cases)} END")
     expected = "CASE table_name " + " ".join(
         f"WHEN '{t}' THEN {len(layout)}" for t, layout in LAYOUTS.items()) + " END"
-    judged = values.selectExpr("file", "line_no", "line", "table_name", "_f",
-                               f"_nf = {expected} AS _count_ok", *faults)
-    first = judged.selectExpr(
-        "file", "line_no", "line", "table_name", "_f", "_count_ok",
-        f"{_first_fault_sql([f'_e{i + 1}' for i in range(_MAX_FIELDS)], names)} AS _first")
-    return first.selectExpr("file", "line_no", "line", "table_name", *_VERDICT)
+    staged = [f"`_t_{c}`" for c in columns] if typed else []
+    judged = values.selectExpr(*base, *staged, f"_nf = {expected} AS _count_ok", *faults)
+    first = judged.selectExpr(*base, *staged, "_count_ok",
+                              f"{_first_fault_sql([f'_e{i + 1}' for i in range(_MAX_FIELDS)], names)} AS _first")
+    verdict = first.selectExpr("file", "line_no", "line", "table_name", *staged, *_VERDICT)
+    if not typed:
+        return verdict
+    return verdict.selectExpr("file", "line_no", "line", "table_name", "CASE WHEN line_no <> 1 THEN loaded END AS loaded",
+                              "kind", "column", "position", "character", *[f"`_t_{c}` AS `{c}`" for c in columns])
 
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
@@ -245,19 +255,20 @@ def _first_error_message() -> Column:
                         F.col("_e.position")))
 
 
-def load_report(checked: DataFrame, lines: DataFrame, table: str | None = None) -> DataFrame:
+def load_report(checked: DataFrame, lines: DataFrame | None = None, table: str | None = None) -> DataFrame:
     """Per file: status, lines parsed and loaded, errors, and the first error's place.
 
     ``checked`` are judged lines of one table (named by ``table``) or of
     several, carrying ``table_name``; ``lines`` are the staged lines they come
-    from, whose headers stand for files without data lines.  One small
-    aggregate: a row per file.
+    from, whose headers stand for files without data lines, unless ``checked``
+    holds the headers itself.  One small aggregate: a row per file.
     """
     if table is not None:
         checked = checked.withColumn("table_name", F.lit(table))
-    headers = lines.where(F.col("line_no") == 1).selectExpr("file", f"{_TABLE_OF_FILE} AS table_name")
-    checked = checked.select("file", "table_name", "line_no", "loaded", "kind", "column", "position", "character").unionByName(
-        headers.where(F.col("table_name").isNotNull()), allowMissingColumns=True)
+    if lines is not None:
+        headers = lines.where(F.col("line_no") == 1).selectExpr("file", f"{_TABLE_OF_FILE} AS table_name")
+        checked = checked.select("file", "table_name", "line_no", "loaded", "kind", "column", "position", "character").unionByName(
+            headers.where(F.col("table_name").isNotNull()), allowMissingColumns=True)
     first_error = F.min(F.when(~F.col("loaded"), F.struct(
         "line_no", "kind", "column", "position", "character")))
     g = checked.groupBy("file", "table_name").agg(

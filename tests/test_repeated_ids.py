@@ -35,7 +35,7 @@ def staging(spark):
                    ).selectExpr("*", "1950L AS birthYear", "NULL AS deathYear", "'actor' AS primaryProfession"))
 
 
-@pytest.fixture(params=["plain", "hot keys"])
+@pytest.fixture(scope="module", params=["plain", "hot keys"])
 def built(request, spark, staging):
     """The star, also with every repeated id treated as a hot key."""
     settings = {HOT_SHARE_CONF: "0.3", SAMPLE_FRACTION_CONF: "1.0", MIN_SAMPLED_ROWS_CONF: "2"} if request.param == "hot keys" else {}
