@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinestar.plans.inputs import table
 from cinestar.sources import staging, tsv
 from cinestar.sources.catalog import publish, work_folder
+from cinestar.sources.downloads import report_downloads
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,11 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.load_counts(staging.load_all(_lines(spark, data_dir)))
 
 
+def download_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per downloaded file: load status, lines loaded and rejected, and the place of the first error."""
+    return report_downloads(table(spark, data_dir, "raw_lines"))
+
+
 def tsv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ratings as a tab-separated folder and read it back as lines."""
     path = out_dir or work_folder(spark, "ratings-tsv")

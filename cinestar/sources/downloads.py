@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from cinestar.operators.keys import materialize
 from cinestar.operators.prepare import enrich_titles, expand_ratings
 from cinestar.sources.catalog import new_version, publish, register
-from cinestar.sources.layouts import DOWNLOAD_LAYOUTS, FILE_KINDS
+from cinestar.sources.layouts import DOWNLOAD_LAYOUTS, FILE_KINDS, LAYOUTS
 from cinestar.sources.staging import REJECTS_TABLE
-from cinestar.sources.tsv import BAD_VALUE, FIELD_COUNT, NULL_MARK, check_lines, read_staged_files
+from cinestar.sources.tsv import BAD_VALUE, FIELD_COUNT, NULL_MARK, check_lines, lines_of_table, load_report, read_staged_files
 
 LOADED, REJECTED, DROPPED = "loaded", "rejected", "dropped"
 #: Title and rating files lose white space, tabs included, at both ends of a line.
 TRIMMED = ("title_basics", "title_ratings")
-_OUTER_BLANKS = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+_LEADING_BLANKS = r"(?U)\A[\s\x1c-\x1f]+"
+_OUTER_BLANKS = _LEADING_BLANKS + r"|[\s\x1c-\x1f]+\z"
 
 
 def _title_outcome(checked: Column) -> Column:
@@ -71,6 +72,35 @@ def count_outcomes(judged: DataFrame, lines: DataFrame) -> DataFrame:
         of(REJECTED).alias("rows_rejected"), of(LOADED).alias("rows_loaded"))
 
 
+def report_downloads(lines: DataFrame) -> DataFrame:
+    """Per downloaded file: whether it loads, its lines loaded and rejected, and where the first error is.
+
+    ``lines`` are the downloaded lines of all files.  Dropped titles take no part.  The first error is named
+    by the staging column that the field feeds, and by its place in the line as downloaded.
+    """
+    return reduce(DataFrame.unionByName, (_report_table(lines_of_table(lines, t), t) for t in FILE_KINDS.values()))
+
+
+def _report_table(lines: DataFrame, table: str) -> DataFrame:
+    as_downloaded = lines.select("file", "line_no", "line", F.col("line").alias("downloaded"))
+    fields = F.split("line", "\t", -1)
+    position = F.col("position")
+    if table == "title_basics":
+        # Years that no date can have pass the load rules, but are rejected as titles.
+        outside = lambda at: ~F.coalesce(F.get(fields, F.lit(at - 1)).try_cast("long").between(0, 9999), F.lit(True))
+        year = F.when(F.col("kind").eqNullSafe(FIELD_COUNT), None).when(outside(6), 6).when(outside(7), 7)
+        position = F.least(position, year.cast("long"))
+    judged = judge_download(as_downloaded, table).where(F.col("outcome") != DROPPED).withColumn("position", position)
+    blanks = F.length("downloaded") - F.length(F.regexp_replace("downloaded", _LEADING_BLANKS, "")) if table in TRIMMED else F.lit(0)
+    before = F.when(position > 1, F.length(F.array_join(F.slice(fields, F.lit(1), (F.col("position") - 1).cast("int")), "\t")) + 1)
+    names = F.array(*(F.lit(f.name) for f in LAYOUTS[table]))
+    checked = judged.select(
+        "file", "line_no", (F.col("outcome") == LOADED).alias("loaded"), F.coalesce("kind", F.lit(BAD_VALUE)).alias("kind"),
+        F.get(names, (F.col("position") - 1).cast("int")).alias("column"), "position",
+        F.when(F.col("position").isNotNull(), blanks + F.coalesce(before, F.lit(0)) + 1).cast("long").alias("character"))
+    return load_report(checked, lines, table)
+
+
 def load_downloads(spark: SparkSession, folder: str, namespace: str = "staging") -> DataFrame:
     """Load all files of ``folder`` into the seven staging tables; returns ``count_outcomes`` of every file.
 

@@ -157,8 +157,8 @@ def check_lines(lines: DataFrame, table: str, layouts: dict[str, list[Field]] =
 
     ``lines`` are the staged lines of that table's files (see
     ``lines_of_table``); line 1 of every file is skipped as its header.
-    Returns ``file, line_no, line, loaded, kind, column, position, character``
-    followed by the typed staging columns (NULL on rejected lines).  ``kind``
+    Returns ``file, line_no, line`` and further columns of ``lines``, then
+    ``loaded, kind, column, position, character`` followed by the typed staging columns (NULL on rejected lines).  ``kind``
     is ``field_count``, ``too_long`` or ``bad_value`` for the first fault in
     field order; ``column`` and ``position`` (1-based) name the failing field
     and ``character`` is the 1-based offset where it starts in the line.
@@ -169,21 +169,22 @@ def check_lines(lines: DataFrame, table: str, layouts: dict[str, list[Field]] =
     """
     layout = layouts[table]
     n = len(layout)
-    values = _with_values(lines.select("file", "line_no", "line"), n)
+    base = ["file", "line_no", "line", *(c for c in lines.columns if c not in ("file", "line_no", "line"))]
+    values = _with_values(lines.select(*base), n)
     typed = values.selectExpr(
-        "file", "line_no", "line", "_f", "_nf", *[f"_v{i + 1}" for i in range(n)],
+        *base, "_f", "_nf", *[f"_v{i + 1}" for i in range(n)],
         *[f"{_parse_sql(f, f'_v{i + 1}')} AS _t{i + 1}" for i, f in enumerate(layout)])
     faults = [f"_e{i + 1}" for i in range(n)]
     judged = typed.selectExpr(
-        "file", "line_no", "line", "_f", *[f"_t{i + 1}" for i in range(n)],
+        *base, "_f", *[f"_t{i + 1}" for i in range(n)],
         f"_nf = {n} AS _count_ok",
         *[f"{_fault_sql(f, f'_v{i + 1}', f'_t{i + 1}')} AS _e{i + 1}" for i, f in enumerate(layout)])
     first = judged.selectExpr(
-        "file", "line_no", "line", "_f", "_count_ok", *[f"_t{i + 1}" for i in range(n)],
+        *base, "_f", "_count_ok", *[f"_t{i + 1}" for i in range(n)],
         f"{_first_fault_sql(faults, [_sql_text(f.name) for f in layout])} AS _first")
-    verdict = first.selectExpr("file", "line_no", "line", *[f"_t{i + 1}" for i in range(n)], *_VERDICT)
+    verdict = first.selectExpr(*base, *[f"_t{i + 1}" for i in range(n)], *_VERDICT)
     return verdict.selectExpr(
-        "file", "line_no", "line", "loaded", "kind", "column", "position", "character",
+        *base, "loaded", "kind", "column", "position", "character",
         *[f"CASE WHEN loaded THEN _t{i + 1} END AS `{f.name}`" for i, f in enumerate(layout)])
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import gzip
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cinestar.operators.star import dim_titles
 from cinestar.operators.prepare import enrich_titles
 from cinestar.plans.refresh_jobs import apply_title_download, download_refresh
-from cinestar.sources.downloads import judge_download
+from cinestar.sources.downloads import judge_download, report_downloads
 
 TITLE = "tt1\tmovie\tA\tA\t0\t{}\t{}\t90\tDrama"
 OUTCOMES = [
@@ -37,6 +39,24 @@ def test_outcome_of_title_lines(spark):
     assert [r.outcome for r in judged.orderBy("line_no").collect()] == [o for _, o in OUTCOMES]
 
 
+def test_report_points_into_the_line_as_downloaded(spark):
+    files = {
+        "title.basics-0": [TITLE.format(1999, "soon"), TITLE.format(1999, 1998), "  " + TITLE.format("7.5", r"\N").replace("\t0\t", "\tmaybe\t")],
+        "title.basics-1": [" " + TITLE.format(12345, r"\N"), TITLE.format(1999, r"\N")], "title.basics-2": [TITLE.format(r"\N", 1)],
+        "title.ratings-0": ["\ttt1\tgood\t3", "tt1\t7.0\t12"], "title.crew-0": [], "name.basics-0": ["nm1"],
+    }
+    lines = reduce(DataFrame.union, (as_lines(spark, name, texts) for name, texts in files.items()))
+    got = {r.file: (r.status, r.rows_parsed, r.errors_seen, r.first_error_line, r.first_error_character, r.first_error_column_name)
+           for r in report_downloads(lines).collect()}
+    # The id, type and two titles of TITLE take 14 characters with their tabs; "0" and its tab two more.
+    assert got == {
+        "title.basics-0": ("LOAD_FAILED", 2, 2, 2, 22, '"TITLE_BASICS"["ENDDATE":7]'),
+        "title.basics-1": ("PARTIALLY_LOADED", 2, 1, 2, 18, '"TITLE_BASICS"["STARTDATE":6]'),
+        "title.basics-2": ("LOADED", 0, 0, None, None, None),
+        "title.ratings-0": ("PARTIALLY_LOADED", 2, 1, 2, 6, '"TITLE_RATINGS"["RATING":2]'),
+        "title.crew-0": ("LOADED", 0, 0, None, None, None), "name.basics-0": ("LOAD_FAILED", 1, 1, 2, None, None)}
+
+
 def test_refresh_from_a_folder_of_gzip_files(spark, tmp_path):
     files = {
         "title.basics-0.tsv.gz": [t for t, _ in OUTCOMES],
