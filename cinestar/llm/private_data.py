@@ -6,10 +6,13 @@ stands there: with D documents, a word t and an entity e together in n of them,
 
     disclosed(t, e) = log(n * D / (docs(t) * docs(e))) / log(D / docs(e)),
 
-1 if the word stands only beside that entity and 0 if it stands beside it no more often than by chance.
-An entity that stands in one document is judged like any other: there, the rarer a word is in the corpus,
-the more it tells.  Words that disclose ``threshold`` or more are marked wherever they stand in a document
-that holds the entity, and replaced in the sanitised text.  All counts cover all documents.
+1 if the word stands only with that entity and 0 if it stands with it no more often than by chance.  Words
+that disclose ``threshold`` or more are marked wherever they stand in a document that holds the entity, and
+replaced in the sanitised text.  All counts cover all documents.
+
+Most entities stand in one document, where each rare word would seem to tell them.  So a word needs further
+evidence: it stands among the ``NEAR`` words on either side of an entity, like a name before its address, or in
+the entity's own text, like the name in an e-mail address, or it meets the entity in ``SUPPORT`` documents or more.
 
 Cases: null and empty texts hold nothing; spans count code points, their end is exclusive; rows that share
 a doc_id are told apart by their text; an empty table gives an empty result.
@@ -18,6 +21,7 @@ a doc_id are told apart by their text; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,6 +40,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 _SPAN = "struct<kind:string,start:long,end:long>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+NEAR, SUPPORT = 2, 3
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 500_000
 
@@ -96,6 +101,17 @@ def _terms(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
     return {w.lower() for w in set(_TERM.findall(_without(text, spans)))}
 
 
+def _close(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """The words, in lower case, that stand next to an entity or in its own text."""
+    words = [(w.start(), w[0].lower()) for w in _TERM.finditer(_without(text, spans))]
+    found = set()
+    for _, start, end in spans:
+        before, after = bisect_left(words, (start,)), bisect_left(words, (end,))
+        found.update(w for _, w in words[max(0, before - NEAR):before] + words[after:after + NEAR])
+        found.update(w.lower() for w in _TERM.findall(text[start:end]))
+    return found
+
+
 def _scan(docs: DataFrame) -> DataFrame:
     """Entities of every document, and the text of those that have any."""
 
@@ -130,18 +146,19 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 
 
 def _held(found: DataFrame) -> DataFrame:
-    """The distinct entities and words of each document that holds entities."""
+    """The distinct entities and words of each document that holds entities; ``close`` words stand by themselves too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = [(t, _tuples(s)) for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
             names = [list({f"{k}:{t[a:b].lower()}" for k, a, b in s}) for t, s in both]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names, pa.list_(pa.string())),
-                                              pa.array([list(_terms(t, s)) for t, s in both], pa.list_(pa.string()))],
-                                             ["row", "entities", "terms"])
+                                              pa.array([list(_terms(t, s)) for t, s in both], pa.list_(pa.string())),
+                                              pa.array([list(_close(t, s)) for t, s in both], pa.list_(pa.string()))],
+                                             ["row", "entities", "terms", "close"])
 
     return found.where("text is not null").select("row", "text", "spans").mapInArrow(
-        run, "row long, entities array<string>, terms array<string>")
+        run, "row long, entities array<string>, terms array<string>, close array<string>")
 
 
 def _telling(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
@@ -154,8 +171,11 @@ def _telling(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     named = held.select("row", F.explode(F.transform("entities", lambda e: F.xxhash64(e))).alias("entity"))
     places = named.groupBy("entity").agg(F.count("*").alias("with_entity"), F.sum(F.col("row").cast("decimal(20,0)")).alias("rows"))
     alike = named.join(places, "entity").select("row", "with_entity", F.xxhash64("with_entity", "rows").alias("alike")).distinct()
-    beside = held.select("row", F.explode("terms").alias("term")).join(alike, "row")
-    pairs = beside.groupBy("alike", "with_entity", "term").agg(F.count("*").alias("both"))
+    close = held.select("row", F.explode("close").alias("term"), F.lit(True).alias("close"))
+    terms = held.select("row", F.explode("terms").alias("term")).join(close, ["row", "term"], "left")
+    beside = terms.join(alike, "row")
+    pairs = beside.groupBy("alike", "with_entity", "term").agg(F.count("*").alias("both"), F.max("close").alias("close"))
+    pairs = pairs.where(F.col("close") | (F.col("both") >= SUPPORT))
     bits = F.log(F.lit(total) / F.col("with_entity"))
     gained = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     telling = pairs.join(_document_counts(docs), "term").where((bits > 0) & (gained >= threshold * bits)).select("alike", "term")

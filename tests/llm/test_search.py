@@ -1,5 +1,6 @@
 """Private data, benchmark leaks and fingerprints."""
 
+import math
 import random
 import re
 
@@ -41,6 +42,47 @@ def test_words_are_judged_by_all_documents(spark):
     assert clean == [f"[TERM] {far} [TERM] to [EMAIL] today, [TERM]"]
 
 
+def telling_words(texts, threshold=0.5):
+    """Words that give an entity away, per text, one word and entity at a time; for texts of letters and e-mail addresses."""
+    split = [re.findall(r"\S+", t) for t in texts]
+    words_of = [{w.lower() for w in ws if "@" not in w and len(w) > 2} for ws in split]
+    mails_of = [{w.lower() for w in ws if "@" in w} for ws in split]
+    found = [set() for _ in texts]
+    for mail in set().union(*mails_of):
+        holders = [i for i, m in enumerate(mails_of) if mail in m]
+        for word in set().union(*(words_of[i] for i in holders)):
+            both = [i for i in holders if word in words_of[i]]
+            close = False
+            for i in both:
+                plain = [w.lower() for w in split[i] if "@" in w or len(w) > 2]
+                for at in (k for k, w in enumerate(plain) if "@" in w):
+                    sides = [w for w in plain[:at] if "@" not in w][-2:] + [w for w in plain[at:] if "@" not in w][:2]
+                    close |= word in sides or word in re.split(r"[@.]", plain[at])
+            with_word = sum(word in w for w in words_of)
+            bits = math.log(len(texts) / len(holders))
+            told = math.log(len(both) * len(texts) / (with_word * len(holders)))
+            if bits > 0 and told >= threshold * bits and (close or len(both) >= 3):
+                for i in both:
+                    found[i].add(word)
+    return found
+
+
+def test_telling_words_match_the_definition(spark):
+    """Random texts over few words, made up for the test, where each holds at most one address."""
+    rng = random.Random(8)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 7))) for _ in range(60)]
+    texts = []
+    for _ in range(80):
+        words = [names[min(int(rng.expovariate(0.08)), 59)] for _ in range(rng.randrange(3, 25))]
+        if rng.random() < 0.6:
+            words.insert(rng.randrange(len(words)), f"{rng.choice(names[-25:])}@{rng.choice(['mail', 'post'])}.org")
+        texts.append(" ".join(words))
+    got = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    marked = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"} for r in got}
+    expected = telling_words(texts)
+    assert marked == dict(enumerate(expected)) and sum(map(bool, expected)) > 10
+
+
 def test_leaks_survive_replaced_words(spark, no_docs):
     item = [f"w{i}" for i in range(20)]
     changed = item[:6] + ["other"] + item[7:14] + ["new"] + item[15:]
