@@ -17,26 +17,26 @@ from cinestar.llm.jobs import fold_of, tokenizer
 from cinestar.session import checkpoint_dir, read_table
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents whose id is in ``verdicts``."""
-    return docs.join(verdicts.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose id isn't in ``rejected``; a document without id can't be named there and stays."""
+    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents that the toxicity classifier calls toxic."""
     scores = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), lambda doc_id: fold_of(doc_id, 3) != 1)
-    return _keep(docs, scores.where(F.col("score") < toxicity.REJECT))
+    return _without(docs, scores.where(F.col("score") >= toxicity.REJECT))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _keep(docs, jaccard_join.link_documents(docs).where("doc_id = component_id"))
+    return _without(docs, jaccard_join.link_documents(docs).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents that hold a benchmark passage."""
     leaks = decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return _keep(docs, leaks.where(F.size("leaks") == 0))
+    return _without(docs, leaks.where(F.size("leaks") > 0))
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,11 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages; each one's result is stored as Parquet beside the checkpoints and read by the next."""
+    """Apply all stages; each one's result is stored as Parquet beside the checkpoints and read by the next.
+
+    A stored result is removed once the next stage is written; the last one stays, as the returned table reads it.
+    """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for step, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{step}.parquet"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if step:
+            done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{step - 1}.parquet")
+            done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
     return docs
