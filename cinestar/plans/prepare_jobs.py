@@ -2,23 +2,20 @@
 
 The two ``prepare_*_file`` jobs also write the prepared tab-separated file
 (into ``out_dir``, by default a new folder under the shared checkpoint
-folder) and return the rows read back from it, so the file round trip is
-part of the result.
+folder) and return the rows that it holds.  What they wrote is counted during
+the write and published as the one-row tables ``staging.prepared_titles_report``
+and ``staging.prepared_ratings_report``.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.operators import prepare
 from cinestar.plans.inputs import table
-from cinestar.sources.catalog import work_folder
-from cinestar.sources.tsv import read_staged_files, write_tsv
-
-log = logging.getLogger(__name__)
+from cinestar.sources.catalog import publish, work_folder
+from cinestar.sources.tsv import write_tsv
 
 
 def valid_year_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +60,23 @@ PREPARED_TITLE_HEADER = ["tconst", "titleType", "primaryTitle", "originalTitle",
                          "startYear", "endYear", "runtimeMinutes", "genres", "lastUpdate"]
 
 
-def _count_written(spark: SparkSession, folder: str) -> int:
-    """Data lines in a written folder (its single header excluded)."""
-    return read_staged_files(spark, folder, whole_folders=True).where(F.col("line_no") != 1).count()
-
+def write_prepared_titles(titles: DataFrame, path: str) -> int:
+    """Write prepared titles as the staged title file (header keeps the year names); returns their number."""
+    written = Observation()
+    write_tsv(titles.toDF(*PREPARED_TITLE_HEADER).observe(written, F.count(F.lit(1)).alias("titles")), path)
+    return written.get["titles"]
 
-def write_prepared_titles(titles: DataFrame, path: str) -> None:
-    """Write prepared titles as the staged title file (header keeps the year names)."""
-    write_tsv(titles.toDF(*PREPARED_TITLE_HEADER), path)
 
+def write_prepared_ratings(means: DataFrame, path: str) -> dict[str, int]:
+    """Expand mean ratings into the staged rating file: tconst, rating, timestamp.
 
-def write_prepared_ratings(ratings: DataFrame, path: str) -> None:
-    """Write expanded ratings as the staged rating file: tconst, rating, timestamp."""
-    write_tsv(ratings.select("tconst", "rating", "timestamp"), path)
+    Returns how many ``titles`` were processed and how many ``fallbacks`` got one row only.
+    """
+    seen = Observation()
+    fallback = prepare.mean_in_tenths(F.col("averageRating")).isNull()
+    counted = means.observe(seen, F.count(F.lit(1)).alias("titles"), F.count_if(fallback).alias("fallbacks"))
+    write_tsv(prepare.expand_ratings(counted), path)
+    return seen.get
 
 
 def prepare_title_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,23 +84,18 @@ def prepare_title_file(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The draws are repeatable, so the returned frame equals the file's rows.
     """
-    raw = table(spark, data_dir, "title_basics")
     path = out_dir or work_folder(spark, "prepared-titles")
-    prepared = prepare.enrich_titles(raw)
-    write_prepared_titles(prepared, path)
-    log.info("prepared title file %s: %d titles written", path, _count_written(spark, path))
+    prepared = prepare.enrich_titles(table(spark, data_dir, "title_basics"))
+    report = [(path, write_prepared_titles(prepared, path))]
+    publish(spark.createDataFrame(report, "file string, titles_written long"), "staging", "prepared_titles_report")
     return prepared
 
 
 def prepare_rating_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the prepared rating file; return the rating rows that were written."""
-    means = table(spark, data_dir, "rating_means")
     path = out_dir or work_folder(spark, "prepared-ratings")
-    ratings = prepare.expand_ratings(means)
-    write_prepared_ratings(ratings, path)
-    counts = prepare.prep_counts(table(spark, data_dir, "title_basics"), means)
-    for row in counts.where(F.col("step") == "ratings").collect():
-        log.info("prepared rating file %s: %d titles processed, %d fell back to one rating, "
-                 "%d ratings written", path, row["rows_in"], row["fallbacks"],
-                 _count_written(spark, path))
-    return ratings
+    means = table(spark, data_dir, "rating_means")
+    counts = write_prepared_ratings(means, path)
+    report = [(path, counts["titles"], counts["fallbacks"])]
+    publish(spark.createDataFrame(report, "file string, titles_processed long, fallbacks long"), "staging", "prepared_ratings_report")
+    return prepare.expand_ratings(means)

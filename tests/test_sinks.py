@@ -82,3 +82,14 @@ def test_staging_load_publishes_rejects_and_reports(spark, sf0001):
     assert spark.table("load_ns.load_report").count() == 7
     load_all(lines, "load_ns")
     assert spark.table("load_ns.title_basics").count() == counts["title_basics"][1]
+
+
+def test_preparation_counts_what_it_writes(spark, tmp_path):
+    from cinestar.plans.prepare_jobs import write_prepared_ratings, write_prepared_titles
+    from cinestar.sources.tsv import read_tsv_folder
+    # Made-up means: two on the grid, one off it, one missing.
+    means = spark.createDataFrame([("t1", 7.0), ("t2", 5.5), ("t3", 7.33), ("t4", None)], "tconst string, averageRating double")
+    assert write_prepared_ratings(means, str(tmp_path / "ratings")) == {"titles": 4, "fallbacks": 2}
+    titles = spark.createDataFrame([(f"t{i}",) for i in range(3)], "tconst string").selectExpr("tconst", *["CAST(NULL AS STRING)"] * 9)
+    assert write_prepared_titles(titles, str(tmp_path / "titles")) == 3
+    assert read_tsv_folder(spark, str(tmp_path / "titles")).where("not is_header").count() == 3
