@@ -26,6 +26,7 @@ one row per day), and are broadcast only after their row count is checked.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -298,12 +299,21 @@ class StarBuilder:
     """Builds star tables on demand, sharing keyed intermediate results.
 
     Each table is computed the first time it is asked for, so a job that
-    needs only the fact does not key aliases or people.
+    needs only the fact does not key aliases or people.  Dimensions don't
+    depend on each other; ``compute`` runs their jobs at the same time, as
+    each alone would leave most of the cluster idle.
     """
 
+    FACT_DIMENSIONS = ("dim_postedDate", "posted_time_lookup", "dim_titleStartDate", "dim_titles")
+
     def __init__(self, staging: StagingTables):
         self.staging = staging
 
+    def compute(self, *names: str) -> None:
+        """Compute these dimensions side by side."""
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+
     @cached_property
     def dim_postedDate(self) -> DataFrame:
         return stored(dim_posted_date(self.staging.ratings))
@@ -338,11 +348,13 @@ class StarBuilder:
 
     @cached_property
     def bridge_title_names(self) -> DataFrame:
+        self.compute("dim_names", "dim_titles")
         return bridge_title_names(self.staging.names, self.dim_names, self.dim_titles)
 
     @cached_property
     def fact_ratings(self) -> DataFrame:
         s = self.staging
+        self.compute(*self.FACT_DIMENSIONS)
         return fact_ratings(s.ratings, fact_titles(s.titles, s.episodes, self.dim_titles, s.principals, self.dim_titleStartDate),
                             self.posted_time_lookup, self.dim_postedDate)
 
@@ -351,7 +363,12 @@ class StarBuilder:
             raise KeyError(name)
         return getattr(self, name)
 
+    def compute_all(self) -> None:
+        self.compute(*self.FACT_DIMENSIONS, "dim_akas", "dim_names")
+        self.compute("fact_ratings", "bridge_title_names")
+
     def tables(self) -> dict[str, DataFrame]:
+        self.compute_all()
         return {name: self.table(name) for name in STAR_TABLES}
 
 

@@ -40,6 +40,7 @@ def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, D
     """
     spark = s.titles.sparkSession
     builder = star.StarBuilder(s)
+    builder.compute_all()
     written = {name: write_version(builder.table(name), namespace, name) for name in star.STAR_TABLES}
     candidate = {name: spark.read.parquet(path) for name, path in written.items()}
     audits.assert_star_valid(audits.star_key_check(candidate, audits.expected_fact_rows(s)))
