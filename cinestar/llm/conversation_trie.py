@@ -62,11 +62,10 @@ def prefix_counts(turns: DataFrame) -> DataFrame:
     columns = turns.groupBy("conv_id", row.alias("row")).agg(
         F.min(F.when(place == 0, _node(F.col("node"), F.col("hash")))).alias("start"),
         *(F.min(F.when(place == i, F.col("hash"))).alias(name) for i, name in enumerate(names)))
-    columns.createOrReplaceTempView("conversation_columns")
-    rolled = columns.sparkSession.sql(f"""
-        SELECT row, start, {', '.join(names)}, grouping_id() AS left_out, min(conv_id) AS conv_id, count(*) AS n_convs
-        FROM conversation_columns GROUP BY row, start, ROLLUP ({', '.join(names)})""")
-    columns.sparkSession.catalog.dropTempView("conversation_columns")
+    listed = ", ".join(names)
+    rolled = columns.sparkSession.sql(
+        f"SELECT row, start, {listed}, grouping_id() AS left_out, min(conv_id) AS conv_id, count(*) AS n_convs "
+        f"FROM {{columns}} GROUP BY row, start, ROLLUP ({listed})", columns=columns)
     # The grouping id has a set bit for each column that a prefix leaves out.
     found = None
     for i, name in enumerate(names):
