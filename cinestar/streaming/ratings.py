@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinestar.functions.calendar import seconds_of_day
 from cinestar.operators import dashboards
+from cinestar.operators.joins import lookup_join
 from cinestar.operators.keys import materialize
 from cinestar.operators.star import credit_counts, title_rows
 from cinestar.sources.tsv import accepted_rows, check_lines, lines_of_table, rejected_lines
@@ -69,11 +70,15 @@ def eligible_credit_weights(titles: DataFrame, episodes: DataFrame,
     return rows.select("tconst").join(credit_counts(principals), "tconst")
 
 
-def minute_counts(ratings: DataFrame, weights: DataFrame) -> DataFrame:
-    """Streaming (hour, minute, fact_rows, rated) over the facts of arriving ratings."""
+def minute_counts(ratings: DataFrame, weights: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Streaming (hour, minute, fact_rows, rated) over the facts of arriving ratings.
+
+    Titles that are hot among the ``known`` ratings are spread over several tasks.
+    """
     ts = F.col("timestamp")
     sod = seconds_of_day(ts)
-    facts = ratings.where(ts.isNotNull()).join(weights, "tconst")
+    timed = ratings.where(ts.isNotNull())
+    facts = timed.join(weights, "tconst") if known is None else lookup_join(timed, weights, "tconst", heat=known)
     return facts.groupBy(
         F.floor(sod / 3600).cast("long").alias("hour"),
         F.floor((sod % 3600) / 60).cast("long").alias("minute"),
@@ -81,16 +86,21 @@ def minute_counts(ratings: DataFrame, weights: DataFrame) -> DataFrame:
           F.sum(F.when(F.col("rating").isNotNull(), F.col("p")).otherwise(F.lit(0))).alias("rated"))
 
 
-def start_hourly_activity(ratings: DataFrame, weights: DataFrame, result_path: str,
-                          checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_activity(ratings: DataFrame, weights: DataFrame, result_path: str, checkpoint_path: str,
+                          available_now: bool = True, known: DataFrame | None = None) -> StreamingQuery:
     """Maintain the hourly-activity dashboard at ``result_path`` as ratings stream in.
 
     ``weights`` (the fixed title side, ``eligible_credit_weights``) is
     computed once into the checkpoint folder when the stream starts, so
     micro-batches join against stored rows instead of recomputing the
     title and credit joins.
+
+    ``known`` is a stored table of ratings like those that will arrive, such as
+    the staging table or what has landed so far.  A stream cannot be sampled, so
+    its hot titles are looked up there at every start; without it, all
+    ratings of a title in a batch are joined by one task.
     """
-    counts = minute_counts(ratings, materialize(weights))
+    counts = minute_counts(ratings, materialize(weights), known)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         inputs = dashboards.DashboardInputs(None, batch, None, None)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from cinestar.operators import joins
 from cinestar.streaming.ratings import (
     RATING_SCHEMA, STAGED_LINE_SCHEMA, eligible_credit_weights, read_hourly_activity,
     start_hourly_activity, start_rating_line_load,
@@ -65,3 +66,33 @@ def test_hourly_stream_counts_each_rating_once(spark):
     got = [tuple(r) for r in read_hourly_activity(spark, result).collect()]
     # Hour 10 has minutes 0, 1, 2 with 2, 2 and 0 rated facts: mean 4/3 rounds to 1.
     assert got == [(10, 1.0)]
+
+
+def test_hot_titles_of_a_stream_are_spread(spark, monkeypatch):
+    """Made-up ratings of which one title holds two thirds, in several batches."""
+    monkeypatch.setattr(joins, "DEFAULT_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 1)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(run, "landing")
+    rows = [("hot" if i % 3 else f"t{i}", float(i % 11), dt.datetime(2020, 1, 1, i % 24, i % 60)) for i in range(600)]
+    weights = spark.createDataFrame([("hot", 3)] + [(f"t{i}", 2) for i in range(0, 600, 6)], "tconst string, p bigint")
+    found = []
+    for spread in (False, True):
+        result = os.path.join(run, f"result-{spread}")
+        for part in range(2):
+            if not spread:
+                spark.createDataFrame(rows[part::2], RATING_SCHEMA).write.mode("append").parquet(landing)
+            known = spark.read.schema(RATING_SCHEMA).parquet(landing) if spread else None
+            start_hourly_activity(spark.readStream.schema(RATING_SCHEMA).parquet(landing), weights, result,
+                                  os.path.join(run, f"checkpoint-{spread}"), known=known).awaitTermination()
+        found.append([tuple(r) for r in read_hourly_activity(spark, result).collect()])
+    assert joins.hot_keys(known, "tconst", hot_share=0.1, sample_fraction=1.0).collect() == [("hot", 7)]
+    facts = {}
+    for tconst, _, at in rows:
+        weight = 3 if tconst == "hot" else 2 if int(tconst[1:]) % 6 == 0 else 0
+        if weight:
+            minutes = facts.setdefault(at.hour, {})
+            minutes[at.minute] = minutes.get(at.minute, 0) + weight
+    means = {hour: sum(minutes.values()) / len(minutes) for hour, minutes in facts.items()}
+    assert found[0] == found[1] and {hour for hour, _ in found[0]} == set(means)
+    assert all(abs(value - means[hour]) <= 0.5 for hour, value in found[1])
