@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from cinestar.plans import dashboard_jobs, load_jobs, prepare_jobs, refresh_jobs, star_jobs
+from cinestar.plans import catalogue_jobs, dashboard_jobs, load_jobs, prepare_jobs, refresh_jobs, star_jobs
 from sql_check import compare
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "cinestar" / "plans"
-MODULES = [star_jobs, dashboard_jobs, prepare_jobs, load_jobs, refresh_jobs]
+MODULES = [star_jobs, dashboard_jobs, prepare_jobs, load_jobs, refresh_jobs, catalogue_jobs]
 
 
 def _job(name: str):
