@@ -23,7 +23,13 @@ def test_passages_match_brute_force(docs, rows, monkeypatch):
                 gone.update(range(i, i + 13))
         kept = b" ".join(w for i, w in enumerate(own) if i not in gone).decode()
         assert (got[doc_id].n_words, got[doc_id].n_removed, got[doc_id].kept_text) == (len(own), len(gone), kept)
-        assert all(f.length >= 13 and f.source < doc_id for f in got[doc_id].factors)
+        covered = set()
+        for f in got[doc_id].factors:
+            source = words(dict(rows)[f.source])
+            assert f.length >= 13 and f.source < doc_id
+            assert own[f.start:f.start + f.length] == source[f.source_start:f.source_start + f.length]
+            covered.update(range(f.start, f.start + f.length))
+        assert covered == gone
     assert len(got) == len(rows) and any(r.n_removed for r in got.values())
 
 
@@ -58,6 +64,14 @@ def test_repeated_rows_share_a_group(spark):
     assert [r.n_removed for r in remove_copied_passages(docs).collect()] == [0, 0, 0]
 
 
+def test_documents_without_id_are_no_source(spark):
+    """Invented passages: one that a document without id shares with another, and one that only such documents hold."""
+    shared, own = (" ".join(f"{mark}{i}" for i in range(15)) for mark in "ab")
+    docs = spark.createDataFrame([(None, f"{shared} {own}"), (4, shared), (None, own)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in remove_copied_passages(docs).collect()), key=str)
+    assert got == [(4, 15, 0), (None, 15, 0), (None, 30, 15)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(3, i) for i in range(50, 60)] + [(5, 5), (None, 1)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
