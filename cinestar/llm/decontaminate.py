@@ -4,14 +4,16 @@ A seed is a hash over ``SPAN`` neighbouring words of which a fixed mask leaves s
 leave out every choice of two of four groups of positions, so a stretch of ``SPAN`` words with up to two
 replaced words still has a seed in common with its source.  Seeds of documents are joined with those of
 the benchmark; each hit gives an alignment of a document with an item, and along it the longest run is
-kept in which words agree often enough.
+kept in which words agree often enough.  A hit that continues another one word further on gives the same
+alignment, so only first hits are listed; texts that repeat a few words over and over have few of them.
 
 The benchmark is cut into slices of at most ``slice_bytes`` of text.  Only one slice at a time travels to
 the tasks, and all documents are read once per slice, whatever the size of the benchmark; ordinary
 benchmarks are one slice.
 
 Cases: A-Z are lower-cased; null and empty texts leak nothing; items with fewer than ``SPAN`` words are
-too short to be told from chance and never match; repeated items are reported each.
+too short to be told from chance and never match; repeated items are reported each; repeated documents
+give a row each, whatever the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from cinestar.llm.words import chunks, hash_words, mix
 SPAN = 12
 _GROUPS = [range(i, SPAN, 4) for i in range(4)]
 MASKS = [sorted({*range(SPAN)} - {*_GROUPS[i], *_GROUPS[j]}) for i in range(4) for j in range(i)]
-LEAKS = "doc_id long, leaks array<struct<item_id:long,start:long,length:long,matched:long>>"
+LEAKS = "doc_id long, text_id long, leaks array<struct<item_id:long,start:long,length:long,matched:long>>"
 _LEAK_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "start", "length", "matched")]))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _FILTER_BITS = 22
@@ -52,14 +54,22 @@ class Benchmark:
         words = hash_words(texts, fold=True)
         self.ids, self.words, self.offsets = item_ids, words.hashes, words.offsets
         owner, inside = words.text_of(), np.flatnonzero(np.arange(len(words.hashes)) + SPAN <= words.last())
-        self.item = np.tile(owner[inside], len(MASKS))
-        self.place = np.tile(inside - words.offsets[owner[inside]], len(MASKS))
-        seeds = np.concatenate([_seeds(words.hashes, m)[inside] if len(inside) else np.empty(0, np.uint64) for m in MASKS])
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.place = seeds[order], self.item[order], self.place[order]
+        item, place = owner[inside], inside - words.offsets[owner[inside]]
+        found = [_seeds(words.hashes, m) if len(inside) else np.empty(0, np.uint64) for m in MASKS]
+        seeds = np.concatenate([s[inside] for s in found])
+        before = np.concatenate([s[np.maximum(inside - 1, 0)] for s in found])
+        self.seeds = np.unique(seeds)
+        # The number of a seed, then that of the seed one word before it in the item, or 0 at the item's start.
+        before = np.where(np.tile(place, len(MASKS)) > 0, np.searchsorted(self.seeds, before) + 1, 0)
+        pairs = np.searchsorted(self.seeds, seeds) * self._width() + before
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, self.item, self.place = pairs[order], np.tile(item, len(MASKS))[order], np.tile(place, len(MASKS))[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self._slot(self.seeds)] = True
 
+    def _width(self) -> int:
+        return len(self.seeds) + 1
+
     @staticmethod
     def _slot(seeds: np.ndarray) -> np.ndarray:
         return (mix(seeds) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
@@ -70,9 +80,16 @@ class Benchmark:
         for mask in MASKS:
             seeds = _seeds(hashes, mask)
             at = np.flatnonzero(self.maybe[self._slot(seeds)])
-            first, last = (np.searchsorted(self.seeds, seeds[at], side) for side in ("left", "right"))
-            count = last - first
-            hit = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            number, there = B.find(self.seeds, seeds[at])
+            at, number = at[there], number[there] * self._width()
+            first, last = np.searchsorted(self.pairs, number), np.searchsorted(self.pairs, number + self._width())
+            # Places whose seed before is the document's seed before continue an earlier hit.
+            before, follows = B.find(self.seeds, seeds[np.maximum(at - 1, 0)])
+            follows &= at > 0
+            skip, resume = (np.where(follows, np.searchsorted(self.pairs, number + before + 1, side), first) for side in ("left", "right"))
+            start, at = np.concatenate([first, resume]), np.tile(at, 2)
+            count = np.concatenate([skip, last]) - start
+            hit = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
             found.append(np.stack([self.item[hit], np.repeat(at, count) - self.place[hit]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
@@ -98,16 +115,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, slice
     ``share`` is how many of a passage's words have to agree.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text"))
     slices = max(1, -(-int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // slice_bytes))
     found = None
     for i in range(slices):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == i).toArrow()
         ids = np.array([-1 if x is None else x for x in rows["item_id"].to_pylist()], np.int64)
         index = docs.sparkSession.sparkContext.broadcast((ids, rows["text"].to_pylist()))
-        leaks = docs.mapInArrow(_searcher(index, share), LEAKS)
+        leaks = docs.mapInArrow(_searcher(index, share), LEAKS).withColumn("slice", F.lit(i))
         found = leaks if found is None else found.union(leaks)
-    return found if slices == 1 else found.groupBy("doc_id").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    if slices == 1:
+        return found.select("doc_id", "leaks")
+    # Equal rows have equal leaks in every slice; they are put together once and repeated.
+    by_start = lambda x: F.struct(x["start"], x["item_id"], x["length"], x["matched"])
+    restored = lambda x: F.struct(x["item_id"], x["start"], x["length"], x["matched"])
+    whole = F.flatten(F.transform(F.collect_set(F.struct("slice", "leaks")), lambda part: part["leaks"]))
+    rows = found.groupBy("doc_id", "text_id").agg(whole.alias("leaks"), (F.count("*") / slices).cast("int").alias("copies"))
+    return rows.select("doc_id", F.transform(F.array_sort(F.transform("leaks", by_start)), restored).alias("leaks"),
+                       F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "leaks")
 
 
 def _searcher(index, share: float):
@@ -130,5 +155,7 @@ def _searcher(index, share: float):
                         if run:
                             leaks[doc].append((int(items.ids[item]), *run))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), pa.array([sorted(set(x), key=lambda r: (r[1], r[0])) for x in leaks], _LEAK_TYPE)], ["doc_id", "leaks"])
+                    [batch["doc_id"].slice(a, b - a), batch["text_id"].slice(a, b - a),
+                     pa.array([sorted(set(x), key=lambda r: (r[1], r[0])) for x in leaks], _LEAK_TYPE)],
+                    ["doc_id", "text_id", "leaks"])
     return run

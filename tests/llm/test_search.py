@@ -4,9 +4,12 @@ import math
 import random
 import re
 
-from cinestar.llm.decontaminate import find_leaks
+import numpy as np
+
+from cinestar.llm.decontaminate import MASKS, SPAN, Benchmark, find_leaks
 from cinestar.llm.order_minhash import fingerprint_with_edits, likeness, sketch
 from cinestar.llm.private_data import entities, find_private_data, sanitise
+from cinestar.llm.words import hash_words
 
 #: Addresses and numbers made up for the test.
 MADE_UP = ("x a.b+c@mail.example.com, @no.de a@b c@d.e@f.g 1.2.3.4 999.1.1.1 1.2.3.4.5.6.7.8 or 4111 1111 1111 1111 or "
@@ -96,6 +99,28 @@ def test_leaks_survive_replaced_words(spark, no_docs):
     assert all(not r.leaks for r in find_leaks(docs, benchmark.where("item_id < 0")).collect())
 
 
+def test_alignments_match_brute_force():
+    """Random texts of very few words, and words repeated over and over, all made up for the test."""
+    rng = random.Random(6)
+    few = lambda n, kinds: [rng.choice("abcdefgh"[:kinds]) for _ in range(n)]
+    items = [few(40, 2), ["x"] * 30, ["x", "y"] * 12, few(30, 8), ["short"], few(12, 3)]
+    text = few(60, 2) + ["x"] * 50 + ["x", "y"] * 20 + items[3][5:25] + items[5]
+    expected = {(i, at - place) for i, item in enumerate(items) for place in range(len(item) - SPAN + 1)
+                for at in range(len(text) - SPAN + 1) for mask in MASKS if all(text[at + j] == item[place + j] for j in mask)}
+    index = Benchmark(np.arange(len(items)), [" ".join(item).encode() for item in items])
+    got = index.alignments(hash_words([" ".join(text).encode()]).hashes)
+    assert sorted(map(tuple, got.tolist())) == sorted(expected) and {i for i, _ in expected} == {0, 1, 2, 3, 5}
+
+
+def test_repeated_documents_leak_alike(spark):
+    """An invented passage in repeated rows, against one slice and several."""
+    passage = " ".join(f"p{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, passage), (1, passage), (1, "other"), (None, passage)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, passage) for i in range(3)] + [(9, "q " * 15)], "item_id long, text string")
+    found = [sorted((str(r) for r in find_leaks(docs, benchmark, slice_bytes=size).collect())) for size in (1 << 20, 50)]
+    assert found[0] == found[1] and len(found[0]) == 4
+
+
 def test_fingerprints_follow_the_next_document(docs, rows, no_docs):
     got = {r.doc_id: r for r in fingerprint_with_edits(docs).collect()}
     for (i, text), (_, after) in zip(rows, [*rows[1:], rows[0]]):
