@@ -102,3 +102,12 @@ def test_repeated_keys_all_load(spark):
     df = spark.createDataFrame([("title.episode-0", 1, "h"), ("title.episode-0", 2, line),
                                 ("title.episode-0", 3, line)], "file string, line_no bigint, line string")
     assert check_lines(df, "title_episode").where("loaded").count() == 2
+
+
+def test_headers_can_be_kept_without_a_verdict(spark):
+    # Made-up lines: a header, a good line and one with a field too many.
+    lines = [("title.ratings.tsv", 1, "tconst\trating\ttimestamp"), ("title.ratings.tsv", 2, "tt1\t7.0\t2020-01-02T03:04:05"),
+             ("title.ratings.tsv", 3, "tt1\t7.0\t2020-01-02T03:04:05\tmore")]
+    df = spark.createDataFrame(lines, "file string, line_no bigint, line string")
+    kept = check_lines(df, "title_ratings", headers=True).orderBy("line_no").collect()
+    assert [(r.loaded, r.tconst) for r in kept] == [(None, None), (True, "tt1"), (False, None)]
