@@ -11,14 +11,15 @@ over the cluster:
 2. Range-partition and sort on the order and then on all other columns
    (``orderBy``).  As no two rows are equal any more, the order is total: a
    task that is run again puts every row in the same place.
-3. Repeat each row by its weight and store the rows, with the place of each in
-   its partition, as Parquet in the shared checkpoint folder.  The sort runs
-   once, its layout survives the loss of executors, and later steps read only
-   the columns they need.  Equal rows lie side by side and take next to no room.
-4. Count the stored rows per partition (one row per partition), turn the counts
-   into running offsets, and broadcast them; the size of that table is bounded
-   by the number of partitions, not by the data.
-5. Key = offset of the partition + place of the row in the partition.
+3. Number the copies of each row within its partition, and store one row for all
+   of them, with its weight and the place of its first copy, as Parquet in the
+   shared checkpoint folder.  The sort runs once, its layout survives the loss of
+   executors, and later steps read only the columns they need.
+4. Add up the weights per partition (one row per partition), turn the sums into
+   running offsets, and broadcast them; the size of that table is bounded by the
+   number of partitions, not by the data.
+5. Repeat each stored row by its weight.  Key = offset of the partition + place of
+   the copy in the partition.
 
 A table may bring its own ``weight`` column, which lets a fan-out (for example
 one rating repeated once per credit) be shuffled and sorted at its smaller,
@@ -65,16 +66,18 @@ def with_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     size = F.least(F.lit(COPIES), F.col(_WEIGHT) - F.col(_PART) * COPIES).cast("int")
     total_order = [*order_by, *(c for c in columns if c not in order_by), _PART]
     placed = stored(parts.orderBy(*_sort_columns(total_order))
-                    .select(*out_cols, F.explode(F.sequence(F.lit(1), size)).alias(_REP))
-                    .select(*out_cols, F.monotonically_increasing_id().alias(_PLACE)))
+                    .select(*out_cols, size.alias(_WEIGHT), F.explode(F.sequence(F.lit(1), size)).alias(_REP))
+                    .select(*out_cols, _WEIGHT, _REP, F.monotonically_increasing_id().alias(_PLACE))
+                    .where(F.col(_REP) == 1).drop(_REP))
 
     # The id holds the number of the partition above its lower 33 bits, and the place in it below.
     pid = F.shiftright(_PLACE, 33)
-    sizes = placed.groupBy(pid.alias(_PID)).agg(F.count(F.lit(1)).alias(_OFF))
+    sizes = placed.groupBy(pid.alias(_PID)).agg(F.sum(_WEIGHT).alias(_OFF))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum(_OFF).over(before), F.lit(0)).alias(_OFF))
+    first = F.col(_OFF) + F.col(_PLACE) - F.shiftleft(_PID, 33) + 1
     return placed.withColumn(_PID, pid).join(F.broadcast(offsets), _PID).select(
-        *out_cols, (F.col(_OFF) + F.col(_PLACE) - F.shiftleft(_PID, 33) + 1).alias(name))
+        *out_cols, F.explode(F.sequence(first, first + F.col(_WEIGHT) - 1)).alias(name))
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ from cinestar.functions.calendar import month_abbrev, seconds_of_day
 from cinestar.operators.joins import lookup_join, spread_join
 from cinestar.operators.keys import small_dense_key, stored, with_surrogate_key
 
+# Columns of the prepared titles that the star is built from.
+TITLE_COLUMNS = ["tconst", "titleType", "originalTitle", "genres", "isAdult", "runtimeMinutes", "startDate"]
 DIM_TITLE_TYPES = ("movie", "tvSeries")
 EPISODE_TYPE = "tvEpisode"
 # Upper bound on rows of a calendar dimension that is broadcast to every task.
@@ -127,8 +129,7 @@ def described_titles(titles: DataFrame, episodes: DataFrame, series_titles: bool
     take no part in that join.  ``series_titles=False`` leaves ``seriesTitle``
     null and saves the join; use it where title ids are unique.
     """
-    t = titles.select("tconst", "titleType", "originalTitle", "genres", "isAdult",
-                      "runtimeMinutes", "startDate")
+    t = titles.select(*TITLE_COLUMNS)
     e = episodes.select("tconst", "parentTconst", "seasonNumber", "episodeNumber",
                         F.lit(True).alias("_has_episode"))
     if series_titles:
@@ -279,7 +280,8 @@ def fact_ratings(ratings: DataFrame, fact_title_rows: DataFrame, time_lookup: Da
     )
     columns = ["rating", "titleRuntimeMinutes", "episodeNumber", "seasonNumber", "dim_title_id",
                "dim_postedTime_id", "dim_postedDate_id", "dim_titleStartDate_id"]
-    keyed = with_surrogate_key(rows, ["timestamp", "tconst", "rating"], "fact_rating_id", weight="p", keep=columns)
+    # A range sort reads its input twice, first to find the ranges; stored rows spare it the second join.
+    keyed = with_surrogate_key(stored(rows), ["timestamp", "tconst", "rating"], "fact_rating_id", weight="p", keep=columns)
     return keyed.select("fact_rating_id", *columns)
 
 
@@ -352,11 +354,14 @@ class StarBuilder:
         return bridge_title_names(self.staging.names, self.dim_names, self.dim_titles)
 
     @cached_property
-    def fact_ratings(self) -> DataFrame:
+    def fact_titles(self) -> DataFrame:
         s = self.staging
+        return stored(fact_titles(s.titles, s.episodes, self.dim_titles, s.principals, self.dim_titleStartDate))
+
+    @cached_property
+    def fact_ratings(self) -> DataFrame:
         self.compute(*self.FACT_DIMENSIONS)
-        return fact_ratings(s.ratings, fact_titles(s.titles, s.episodes, self.dim_titles, s.principals, self.dim_titleStartDate),
-                            self.posted_time_lookup, self.dim_postedDate)
+        return fact_ratings(self.staging.ratings, self.fact_titles, self.posted_time_lookup, self.dim_postedDate)
 
     def table(self, name: str) -> DataFrame:
         if name not in STAR_TABLES:

@@ -20,13 +20,15 @@ from cinestar.plans.refresh_jobs import STAR_NS, publish_star
 from cinestar.sources.catalog import live_versions, publish_together, write_version
 
 BATCHES = "rating_batches"
+#: What each title adds to its ratings (``star.fact_titles``), kept from the first load for the batches that follow.
+RATED_TITLES = "rated_titles"
 BATCH_COLUMNS = "batch long, facts_added long, dates_added long, times_added long, last_fact_id long"
 SECONDS = "hour * 3600 + minute * 60 + int(substring(time, 7, 2))"
 
 
 def load_first_ratings(s: star.StagingTables, batch: int, namespace: str = STAR_NS) -> DataFrame:
     """Publish the star of staging tables whose ratings are the first batch; returns the list of loaded batches."""
-    spark, tables = s.titles.sparkSession, publish_star(s, namespace)
+    spark, tables = s.titles.sparkSession, publish_star(s, namespace, RATED_TITLES)
     row = [(batch, *(tables[t].count() for t in ("fact_ratings", "dim_postedDate", "dim_postedTime")), _highest(tables["fact_ratings"]))]
     batches = spark.createDataFrame(row, BATCH_COLUMNS)
     return publish_together(spark, namespace, {BATCHES: write_version(batches, namespace, BATCHES)})[BATCHES]
@@ -48,7 +50,8 @@ def _added(known: DataFrame, arriving: DataFrame, natural: str) -> DataFrame:
 def append_ratings(s: star.StagingTables, batch: int, namespace: str = STAR_NS) -> DataFrame:
     """Add the ratings of ``s`` to the published star as ``batch``; returns the list of loaded batches.
 
-    The other tables of ``s`` are the ones that the star was built from.
+    The other tables of ``s`` are the ones that the star was built from; what the facts
+    need of them was stored with the star.
     """
     spark = s.titles.sparkSession
     live = {name: spark.table(f"`{namespace}`.`{name}`") for name in live_versions(spark, namespace)}
@@ -57,9 +60,9 @@ def append_ratings(s: star.StagingTables, batch: int, namespace: str = STAR_NS)
     dates = _added(live["dim_postedDate"], star.dim_posted_date(s.ratings), "date")
     times = _added(live["dim_postedTime"], star.dim_posted_time(s.ratings), "time")
     lookup = live["dim_postedTime"].union(times).where("time is not null").withColumn("sod", F.expr(SECONDS))
-    titles = star.fact_titles(s.titles, s.episodes, live["dim_titles"], s.principals, live["dim_titleStartDate"])
-    last = _highest(live["fact_ratings"])
-    facts = star.fact_ratings(s.ratings, titles, lookup, live["dim_postedDate"].union(dates))
+    # Facts are numbered 1..N, so their number, which the files' footers give, is also their highest key.
+    last = live["fact_ratings"].count()
+    facts = star.fact_ratings(s.ratings, live[RATED_TITLES], lookup, live["dim_postedDate"].union(dates))
     added = {"fact_ratings": facts.withColumn("fact_rating_id", F.col("fact_rating_id") + last), "dim_postedDate": dates, "dim_postedTime": times}
     written = {name: write_version(df, namespace, name) for name, df in added.items()}
     counts = [spark.read.parquet(folder).count() for folder in written.values()]

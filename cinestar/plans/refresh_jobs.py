@@ -9,12 +9,13 @@ tables: keys and imputed values depend only on the data and the seed.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.operators import audits, dashboards, prepare, star, title_update
-from cinestar.operators.keys import materialize
+from cinestar.operators.keys import materialize, stored
 from cinestar.plans.inputs import prepared_staging, table, tables
 from cinestar.plans.prepare_jobs import PREPARED_TITLE_HEADER
 from cinestar.sources import staging, tsv
@@ -32,18 +33,23 @@ def _staging_tables(t: dict[str, DataFrame]) -> star.StagingTables:
                               principals=t["title_principals"], names=t["name_basics"])
 
 
-def publish_star(s: star.StagingTables, namespace: str = STAR_NS) -> dict[str, DataFrame]:
+def publish_star(s: star.StagingTables, namespace: str = STAR_NS, fact_titles: str | None = None) -> dict[str, DataFrame]:
     """Build, check and then publish the nine star tables (dimensions first).
 
     The tables go live together, in one step, after all of them are written and have
     passed the key checks; a failed check or a stop leaves the previous star in place.
+    ``fact_titles`` names a further table, of what each title adds to its ratings, that
+    goes live with them.  Titles are prepared once, for all tables and checks that read them.
     """
     spark = s.titles.sparkSession
+    s = replace(s, titles=stored(s.titles.select(*star.TITLE_COLUMNS)))
     builder = star.StarBuilder(s)
     builder.compute_all()
     written = {name: write_version(builder.table(name), namespace, name) for name in star.STAR_TABLES}
     candidate = {name: spark.read.parquet(path) for name, path in written.items()}
     audits.assert_star_valid(audits.star_key_check(candidate, audits.expected_fact_rows(s)))
+    if fact_titles:
+        written[fact_titles] = write_version(builder.fact_titles, namespace, fact_titles)
     return publish_together(spark, namespace, written)
 
 

@@ -56,3 +56,10 @@ def test_salted_join_equals_plain_join(spark):
         plain = big.join(lookup, "k", how)
         assert salted.columns == plain.columns
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_copies_are_stored_once(spark):
+    df = spark.createDataFrame([("a", 40), ("b", 2), ("c", 1)], "name string, n bigint")
+    keyed = with_surrogate_key(df, ["name"], "k", weight="n")
+    assert [r["k"] for r in keyed.orderBy("name", "k").collect()] == list(range(1, 44))
+    assert spark.read.parquet(*keyed.inputFiles()).count() == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from cinestar.operators import audits
@@ -33,3 +35,13 @@ def test_batches_add_up_to_a_full_build(spark, sf0001):
     full = named(fact_ratings(spark, sf0001), dim_posted_date(s.ratings), dim_posted_time(s.ratings))
     stepwise = named(*(tables()[n] for n in ("fact_ratings", "dim_postedDate", "dim_postedTime")))
     assert full.exceptAll(stepwise).isEmpty() and stepwise.exceptAll(full).isEmpty()
+
+
+def test_a_batch_needs_no_title_tables(spark, sf0001):
+    s = prepared_staging(spark, sf0001)
+    late = F.coalesce(F.col("timestamp") >= "2022-01-01", F.lit(False))
+    load_first_ratings(with_ratings(s, s.ratings.where(~late)), 0, "lean_star")
+    ratings_alone = replace(s, titles=s.titles.limit(0), episodes=s.episodes.limit(0), principals=s.principals.limit(0),
+                            ratings=s.ratings.where(late))
+    append_ratings(ratings_alone, 2022, "lean_star")
+    assert spark.table("lean_star.fact_ratings").count() == fact_ratings(spark, sf0001).count()
