@@ -19,8 +19,8 @@ facts* (hour, minute, fact_rows, rated) instead.
 tables: ratings are pre-aggregated per title before any join (partial
 aggregation absorbs a title holding a large share of all ratings), then
 multiplied by the title's credit count.  ``inputs_from_star`` builds the same
-frames from published star tables, in one scan of the fact whose small result
-is stored for all dashboards.  Titles are known by ``title_key``: their id in
+frames from published star tables, from sums of the fact that are stored for all
+dashboards.  Titles are known by ``title_key``: their id in
 staging tables, their surrogate key in a star.
 
 Ties in every ranking are broken by the group key ascending, NULLs last.
@@ -160,31 +160,26 @@ def inputs_from_staging(titles: DataFrame, episodes: DataFrame, ratings: DataFra
 def inputs_from_star(star: dict[str, DataFrame]) -> DashboardInputs:
     """Dashboard inputs computed from published star tables.
 
-    One scan of the fact sums it up per title, per time of day and per day; the
-    sums are stored, so that no dashboard reads the fact again.
+    The fact is summed up per title, per time of day and per day, each from the few
+    columns that it takes; the sums are stored, so that no dashboard reads the fact again.
     """
     per_title = ["dim_title_id", "titleRuntimeMinutes", "episodeNumber", "dim_titleStartDate_id"]
-    by = [per_title, ["dim_postedTime_id"], ["dim_postedDate_id"]]
-    columns = [c for group in by for c in group]
-    sums = stored(star["fact_ratings"].groupingSets(by, *columns).agg(
-        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"),
-        F.sum("rating").alias("rating_sum")))
-    # The grouping id has a set bit for each column that a set leaves out.
-    of_set = lambda group: sums.where(F.col("_set") == sum(2 ** (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in group))
+    sums = lambda keys: star["fact_ratings"].groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum"))
     totals = lambda df, *keys: df.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("fact_rows", "rated", "rating_sum")))
     start = star["dim_titleStartDate"].select("dim_titleStartDate_id", F.col("year").alias("release_year"))
-    title_facts = (of_set(per_title).join(star["dim_titles"], "dim_title_id").join(start, "dim_titleStartDate_id")
+    title_facts = (sums(per_title).join(star["dim_titles"], "dim_title_id").join(start, "dim_titleStartDate_id")
                    .select(F.col("dim_title_id").alias("title_key"), "titleType", "originalTitle", "seriesTitle", "genres",
                            F.col("titleRuntimeMinutes").alias("runtimeMinutes"),
                            "episodeNumber", "release_year", "fact_rows", "rated", "rating_sum"))
     times = star["dim_postedTime"].select("dim_postedTime_id", "hour", "minute")
-    minute_facts = totals(of_set(["dim_postedTime_id"]).join(times, "dim_postedTime_id"), "hour", "minute")
+    minute_facts = totals(sums(["dim_postedTime_id"]).join(times, "dim_postedTime_id"), "hour", "minute")
     dates = star["dim_postedDate"].select("dim_postedDate_id", "year", "quarter")
-    quarter_facts = totals(of_set(["dim_postedDate_id"]).join(dates, "dim_postedDate_id"), "year", "quarter")
+    quarter_facts = totals(sums(["dim_postedDate_id"]).join(dates, "dim_postedDate_id"), "year", "quarter")
     known_for = star["bridge_title_names"].withColumnRenamed("dim_title_id", "title_key")
     people = known_for.join(star["dim_names"].select("dim_name_id", "nconst", "primaryName", "primaryProfession"), "dim_name_id")
     aliases = star["bridge_title_akas"].join(star["dim_akas"].select("dim_akas_id", "title", "region"), "dim_akas_id")
-    return DashboardInputs(title_facts, minute_facts, people.drop("dim_name_id"),
+    return DashboardInputs(stored(title_facts), stored(minute_facts), people.drop("dim_name_id"),
                            aliases.select(F.col("dim_title_id").alias("title_key"), "title", "region"),
                            known_for, quarter_facts)
 

@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from cinestar.operators.dashboards import inputs_from_star
+from cinestar.operators.star import build_star
 from cinestar.plans import dashboard_jobs, load_jobs, prepare_jobs, star_jobs
+from cinestar.plans.inputs import prepared_staging
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -40,3 +43,9 @@ def test_dashboard_scans_prune_columns(spark, sf0001):
 def test_staged_lines_scanned_once_for_verdicts(spark, sf0001):
     text = plan_text(load_jobs.typed_load(spark, sf0001))
     assert text.count("staged_lines.parquet") == 1
+
+
+def test_dashboards_on_a_star_share_stored_title_sums(spark, sf0001):
+    built = build_star(prepared_staging(spark, sf0001))
+    text = plan_text(inputs_from_star(built).title_facts)
+    assert "Scan parquet" in text and "Join" not in text and "Aggregate" not in text
